@@ -14,8 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end of a text (spaces, tabs, no-break spaces).
-_EDGE_BLANKS = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return, space,
+# next line, no-break space, ogham space, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A finite decimal with optional sign, optional fraction and optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -26,8 +33,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_blanks(c: Column | str) -> Column:
-    """Remove white space of any kind from both ends of a text."""
-    return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    """Remove white space of any kind (see ``WHITE_SPACE``) from both ends of a text."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_if_blank(c: Column | str) -> Column:

@@ -17,6 +17,7 @@ from roastery.plans.tables import TableGraph
 from roastery.session import run_folder
 from roastery.sources.sinks import Warehouse, parquet_sink
 from roastery.sources.tables import RawSources
+from roastery.streaming import balance_stream
 
 
 def _graph(spark: SparkSession, sf_dir: str) -> TableGraph:
@@ -428,3 +429,47 @@ def warehouse_snapshot_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh_jobs.snapshot_export(wh, target)
     restored = _warehouse(spark, "restored", prefix="restored_")
     return wh_jobs.snapshot_restore(spark, target, restored)
+
+
+# streaming
+def _balance_path(sf_dir: str) -> str:
+    return sf_dir
+
+
+def stream_stage_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the balance as a stream; returns the staged rows after all input is processed."""
+    root = run_folder(spark, "stream-stage")
+    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    balance_stream.stream_stage_coffee(stream, f"{root}/staged", f"{root}/quarantine", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/staged")
+
+
+def stream_fact_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep the coffee fact current from the streamed balance; returns the fact table."""
+    root = run_folder(spark, "stream-fact")
+    g = _graph(spark, sf_dir)
+    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    balance_stream.stream_fact_coffee(stream, g.stage_crosswalk, g.dim_country, f"{root}/fact", f"{root}/checkpoint")
+    return balance_stream.read_year_partitioned(spark, f"{root}/fact", list(core.FACT_COFFEE_COLUMNS))
+
+
+def stream_unmatched_coffee_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running list of unmatched (code, name) pairs from the streamed balance."""
+    root = run_folder(spark, "stream-unmatched")
+    g = _graph(spark, sf_dir)
+    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    balance_stream.stream_unmatched_coffee_codes(
+        stream, g.stage_crosswalk, g.dim_country, f"{root}/pairs", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(f"{root}/pairs")
+
+
+def stream_revision_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Figures reported more than once, kept current from the streamed balance."""
+    root = run_folder(spark, "stream-conflicts")
+    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    balance_stream.stream_revision_conflicts(stream, f"{root}/conflicts", f"{root}/checkpoint")
+    return balance_stream.read_year_partitioned(
+        spark, f"{root}/conflicts",
+        ["usda_code", "year", "attribute", "n_rows", "n_values", "min_value_kg", "max_value_kg"],
+    )
