@@ -49,8 +49,13 @@ def normalize_code(c: Column | str) -> Column:
     return F.when(s != "", s)
 
 
-def _parse(stripped: Column) -> Column:
-    """Double of an already stripped text that matches the decimal pattern, finite only."""
+def parse_stripped(stripped: Column | str) -> Column:
+    """Double of an already stripped text that matches the decimal pattern, finite only.
+
+    Pass a column reference (not an expression) so the text is stripped once
+    in an earlier projection and referenced here.
+    """
+    stripped = _col(stripped)
     d = stripped.try_cast("double")
     ok = F.regexp_like(stripped, F.lit(_DECIMAL)) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return F.when(ok, d)
@@ -58,12 +63,12 @@ def _parse(stripped: Column) -> Column:
 
 def reads_as_number(c: Column | str) -> Column:
     """True when the text is a finite decimal (see the module doc); NULL text gives false."""
-    return _parse(strip_blanks(c)).isNotNull()
+    return parse_stripped(strip_blanks(c)).isNotNull()
 
 
 def to_number(c: Column | str) -> Column:
     """The text as a double when it reads as a number, else NULL."""
-    return _parse(strip_blanks(c))
+    return parse_stripped(strip_blanks(c))
 
 
 def to_whole(c: Column | str) -> Column:
@@ -73,7 +78,12 @@ def to_whole(c: Column | str) -> Column:
 
 def to_whole_year(c: Column | str) -> Column:
     """A year: the number when it reads as a number with zero fraction ('2020.0'), else NULL."""
-    d = to_number(c)
+    return whole_year_of(to_number(c))
+
+
+def whole_year_of(d: Column | str) -> Column:
+    """A parsed number as a year when its fraction is zero, else NULL."""
+    d = _col(d)
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 

@@ -33,7 +33,7 @@ from roastery.functions.measures import (
     weighted_score,
 )
 from roastery.operators.core import MEASURE_COLUMNS
-from roastery.operators.ranking import with_rank
+from roastery.operators.ranking import RankSpec, with_rank, with_ranks
 from roastery.session import cut_lineage
 
 PANEL_COLUMNS = (
@@ -148,15 +148,20 @@ def score_candidates(candidates: DataFrame, by: Sequence[str] = (),
     each group of ``by`` (none: all candidates together). The rank is taken on
     the unrounded composite, highest first.
     """
-    scored = with_rank(cut_lineage(candidates), "domestic_consumption_kg", "size_score", by=by, percent=True)
-    scored = with_rank(
-        scored, F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH)), "growth_score", by=by, percent=True
-    )
-    scored = scored.withColumn("_composite", weighted_score("size_score", "growth_score", *weights))
+    scored = with_ranks(cut_lineage(candidates), percentile_specs(), by=by)
+    scored = cut_lineage(scored.withColumn("_composite", weighted_score("size_score", "growth_score", *weights)))
     scored = with_rank(scored, "_composite", "market_rank", by=by, descending=True, dense=True)
     return scored.withColumn("composite_score", round_half_away("_composite", 4))
 
 
+def percentile_specs() -> list[RankSpec]:
+    """Size (latest consumption) and growth (five-year rate, missing as -999) percentile scores."""
+    return [
+        RankSpec("size_score", "domestic_consumption_kg", percent=True),
+        RankSpec("growth_score", F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH)), percent=True),
+    ]
+
+
 def market_candidates(panel: DataFrame) -> DataFrame:
     """Latest-year panel rows with positive consumption and population."""
     return panel.where(
@@ -211,10 +216,7 @@ def market_score_weight_grid(panel: DataFrame, growth: DataFrame,
     weighting with the same bucketed exact rank.
     """
     cand = market_candidates(panel).join(growth.select("country_id", "cagr_5y_pct"), "country_id", "left")
-    scored = with_rank(cut_lineage(cand), "domestic_consumption_kg", "size_score", percent=True)
-    scored = with_rank(
-        scored, F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH)), "growth_score", percent=True
-    )
+    scored = cut_lineage(with_ranks(cut_lineage(cand), percentile_specs()))
     spark = panel.sparkSession
     grid_df = spark.createDataFrame([(float(a), float(b)) for a, b in grid], "size_weight double, growth_weight double")
     combos = scored.select("country_id", "size_score", "growth_score").crossJoin(F.broadcast(grid_df))

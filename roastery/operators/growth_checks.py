@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.measures import cagr, pct_change
 from roastery.operators.analytics import consumption_series, latest_year
-from roastery.operators.ranking import _KEY, value_ranks
+from roastery.operators.ranking import _KEY, RankSpec, value_ranks
 
 
 def per_capita_quantiles(panel: DataFrame, quantiles: tuple[float, float] = (0.5, 0.9)) -> DataFrame:
@@ -20,7 +20,7 @@ def per_capita_quantiles(panel: DataFrame, quantiles: tuple[float, float] = (0.5
     at the two neighbouring positions are picked with a conditional ``max``.
     """
     rows = panel.where(F.col("per_capita_kg").isNotNull()).select("year", "per_capita_kg")
-    ranked = value_ranks(rows, "per_capita_kg", by=["year"])
+    ranked = value_ranks(rows, [RankSpec("per_capita", "per_capita_kg")], by=["year"])
     n = F.col("group_rows")
     first = F.col("rank")
     last = F.col("rank") + F.col("value_rows") - 1

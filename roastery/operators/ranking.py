@@ -28,99 +28,121 @@ from pyspark.sql import functions as F
 _KEY = "_rank_key"
 _N = "_rank_n"
 _BUCKET = "_rank_bucket"
+_METRIC = "_rank_metric"
 
 
-def _bounds_literal(values: Sequence[float]) -> Column:
-    if not values:
-        return F.array().cast("array<double>")
-    return F.array(*[F.lit(float(v)) for v in values])
+class RankSpec:
+    """One rank column: its name, the value it ranks and how.
 
+    ``descending`` ranks the greatest value first; ``dense`` gives gap-free
+    ranks (``dense_rank``); ``percent`` gives ``(rank - 1) / (n - 1)``, 0 for
+    a single row (``percent_rank``). The value must be numeric and non-NULL.
+    """
+
+    def __init__(self, out: str, value: Column | str, descending: bool = False, dense: bool = False,
+                 percent: bool = False):
+        self.out = out
+        self.value = F.col(value) if isinstance(value, str) else value
+        self.descending = descending
+        self.dense = dense
+        self.percent = percent
+
+    def key(self) -> Column:
+        return (-self.value if self.descending else self.value).cast("double")
 
-def value_ranks(df: DataFrame, value: Column | str, by: Sequence[str] = (), descending: bool = False,
-                dense: bool = False, buckets: int = 64) -> DataFrame:
-    """Rank of every distinct (group, value): ``1 +`` rows (or distinct values) strictly before it.
 
-    Returns columns ``by..., _rank_key, rank, value_rows, group_rows``: the
-    rank, the rows holding that value and the rows in the group. ``value`` must be non-NULL and numeric.
-    ``descending`` ranks the greatest value first.
+def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+    """Rank of every distinct (group, metric, value): ``1 +`` rows (or values) strictly before it.
+
+    All ``specs`` are ranked in one pass: their values are stacked as
+    (metric, value) pairs, so one count and one boundary sample serve every
+    metric. Returns ``by..., _metric, _rank_key, rank, value_rows, group_rows``.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    key = (-v if descending else v).cast("double")
     by = list(by)
-    counts = df.select(*by, key.alias(_KEY)).groupBy(*by, _KEY).agg(F.count(F.lit(1)).alias(_N))
-    counts = counts.withColumn("value_rows", F.col(_N))
-    if dense:
-        counts = counts.withColumn(_N, F.lit(1).cast("bigint"))
+    stacked = df.select(
+        *by,
+        F.explode(F.array(*[F.struct(F.lit(i).alias("m"), sp.key().alias("k")) for i, sp in enumerate(specs)])).alias(
+            "_s"
+        ),
+    ).select(*by, F.col("_s.m").alias(_METRIC), F.col("_s.k").alias(_KEY))
+    groups = [*by, _METRIC]
+    counts = stacked.groupBy(*groups, _KEY).agg(F.count(F.lit(1)).alias("value_rows"))
+    dense_ids = [i for i, sp in enumerate(specs) if sp.dense]
+    n_col = F.col("value_rows")
+    if dense_ids:
+        n_col = F.when(F.col(_METRIC).isin(*dense_ids), F.lit(1).cast("bigint")).otherwise(n_col)
+    counts = counts.withColumn(_N, n_col)
 
     fractions = [i / buckets for i in range(1, buckets)]
-    bound_rows = counts.groupBy(*by).agg(F.percentile_approx(_KEY, fractions, 10000).alias("b")).collect()
-    if by:
-        spark = df.sparkSession
-        schema = ", ".join([f"`{c}` {t}" for c, t in df.select(*by).dtypes]) + ", _bounds array<double>"
-        bounds_df = spark.createDataFrame(
-            [tuple(r[c] for c in by) + ([float(x) for x in sorted(set(r["b"] or []))],) for r in bound_rows],
-            schema,
-        )
-        keyed = counts.join(F.broadcast(bounds_df), by, "left")
-        bounds_col = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
-    else:
-        flat = sorted({float(x) for r in bound_rows for x in (r["b"] or [])})
-        keyed = counts
-        bounds_col = _bounds_literal(flat)
-
+    bound_rows = counts.groupBy(*groups).agg(F.percentile_approx(_KEY, fractions, 10000).alias("b")).collect()
+    spark = df.sparkSession
+    types = dict(df.select(*by).dtypes) if by else {}
+    schema = ", ".join([f"`{c}` {types[c]}" for c in by] + [f"{_METRIC} int", "_bounds array<double>"])
+    bounds_df = spark.createDataFrame(
+        [tuple(r[c] for c in groups) + (sorted({float(x) for x in (r["b"] or [])}),) for r in bound_rows],
+        schema,
+    )
+    keyed = counts.join(F.broadcast(bounds_df), groups, "left")
+    bounds_col = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
     bucketed = keyed.select(
-        *by, _KEY, _N, "value_rows", F.size(F.filter(bounds_col, lambda b: b < F.col(_KEY))).alias(_BUCKET)
+        *groups, _KEY, _N, "value_rows", F.size(F.filter(bounds_col, lambda b: b < F.col(_KEY))).alias(_BUCKET)
     )
-    per_bucket = bucketed.groupBy(*by, _BUCKET).agg(F.sum(_N).alias("_bucket_rows"))
+    per_bucket = bucketed.groupBy(*groups, _BUCKET).agg(F.sum(_N).alias("_bucket_n"), F.sum("value_rows").alias("_rows"))
     offsets = per_bucket.select(
-        *by,
+        *groups,
         _BUCKET,
         F.coalesce(
-            F.sum("_bucket_rows").over(
-                Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+            F.sum("_bucket_n").over(
+                Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_offset"),
-        F.sum("_bucket_rows").over(Window.partitionBy(*by)).alias("group_rows"),
+        F.sum("_rows").over(Window.partitionBy(*groups)).alias("group_rows"),
     )
     inside = bucketed.select(
-        *by,
+        *groups,
         _KEY,
         _BUCKET,
         "value_rows",
         F.coalesce(
             F.sum(_N).over(
-                Window.partitionBy(*by, _BUCKET).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*groups, _BUCKET).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_before"),
     )
-    ranked = inside.join(offsets, [*by, _BUCKET]).select(
-        *by, _KEY, (F.col("_offset") + F.col("_before") + F.lit(1)).cast("bigint").alias("rank"),
+    return inside.join(offsets, [*groups, _BUCKET]).select(
+        *groups, _KEY, (F.col("_offset") + F.col("_before") + F.lit(1)).cast("bigint").alias("rank"),
         "value_rows", "group_rows",
     )
-    return ranked
+
+
+def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+    """Add one exact rank column per spec, computed in a single pass (see :func:`value_ranks`)."""
+    by = list(by)
+    ranks = value_ranks(df, specs, by, buckets)
+    out = df
+    for i, sp in enumerate(specs):
+        key_col = f"_rank_key_{i}"
+        r = ranks.where(F.col(_METRIC) == i).select(
+            *by, F.col(_KEY).alias(key_col), F.col("rank").alias("_r"), F.col("group_rows").alias("_n")
+        )
+        out = out.withColumn(key_col, sp.key()).join(r, [*by, key_col], "left")
+        if sp.percent:
+            n = F.col("_n")
+            result = F.when(n > 1, (F.col("_r") - F.lit(1)).cast("double") / (n - F.lit(1)).cast("double")).otherwise(
+                F.lit(0.0)
+            )
+        else:
+            result = F.col("_r")
+        out = out.withColumn(sp.out, result).drop(key_col, "_r", "_n")
+    return out
 
 
 def with_rank(df: DataFrame, value: Column | str, out: str, by: Sequence[str] = (), descending: bool = False,
               dense: bool = False, percent: bool = False, buckets: int = 64) -> DataFrame:
-    """Add an exact rank column ``out`` to ``df`` (see :func:`value_ranks`).
-
-    ``percent`` gives ``(rank - 1) / (n - 1)``, 0 for a single row, as
-    ``percent_rank``; ``dense`` gives a gap-free rank as ``dense_rank``.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    key = (-v if descending else v).cast("double")
-    ranks = value_ranks(df, value, by, descending, dense, buckets)
-    joined = df.withColumn(_KEY, key).join(ranks, [*by, _KEY], "left")
-    if percent:
-        n = F.col("group_rows")
-        result = F.when(n > 1, (F.col("rank") - F.lit(1)).cast("double") / (n - F.lit(1)).cast("double")).otherwise(
-            F.lit(0.0)
-        )
-    else:
-        result = F.col("rank")
-    return joined.withColumn(out, result).drop(_KEY, "rank", "value_rows", "group_rows")
+    """Add one exact rank column ``out`` (see :class:`RankSpec`)."""
+    return with_ranks(df, [RankSpec(out, value, descending, dense, percent)], by, buckets)
 
 
 def with_approx_percent_rank(df: DataFrame, value: Column | str, out: str, resolution: int = 500,

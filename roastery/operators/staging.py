@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.measures import bags_to_kg
-from roastery.functions.parsing import normalize_code, split_point, strip_blanks, to_number, to_whole, to_whole_year
+from roastery.functions.parsing import (
+    normalize_code,
+    parse_stripped,
+    strip_blanks,
+    whole_year_of,
+)
 from roastery.sources.tables import INPUT_FILE, INPUT_ROW, POPULATION_FIRST_YEAR, POPULATION_LAST_YEAR
 
 # The four balance attributes the warehouse keeps, compared exactly (case and blanks count).
@@ -41,18 +46,29 @@ def stage_coffee(raw: DataFrame, keep_release: bool = False) -> DataFrame:
     revisions all stay. ``keep_release`` also keeps ``calendar_year`` and
     ``month`` of the release that reported the figure.
     """
-    value = to_number("value")
-    cols = [
+    release = ["calendar_year", "month"] if keep_release else []
+    parsed = _parsed_balance(raw, release)
+    return parsed.where(F.col("usda_code").isNotNull() & F.col("year").isNotNull()).select(
+        "usda_code", "usda_name", "year", "attribute", "value", bags_to_kg("value").alias("value_kg"), *release
+    )
+
+
+def _parsed_balance(raw: DataFrame, extra: list[str], keep_raw: bool = False) -> DataFrame:
+    """Kept-attribute rows with code, year and value parsed; texts are stripped once, then parsed."""
+    raw_cols = ["country_code", "market_year", "attribute_description", F.col("value").alias("_value_text")] if keep_raw else []
+    stripped = _kept(raw).select(
         normalize_code("country_code").alias("usda_code"),
         F.col("country_name").alias("usda_name"),
-        to_whole_year("market_year").alias("year"),
+        strip_blanks("market_year").alias("_year_text"),
         F.col("attribute_description").alias("attribute"),
-        value.alias("value"),
-        bags_to_kg(value).alias("value_kg"),
-    ]
-    if keep_release:
-        cols += [F.col("calendar_year"), F.col("month")]
-    return _kept(raw).select(*cols).where(F.col("usda_code").isNotNull() & F.col("year").isNotNull())
+        strip_blanks("value").alias("_value_stripped"),
+        *extra,
+        *raw_cols,
+    )
+    numbers = stripped.select(
+        "*", parse_stripped("_year_text").alias("_year_number"), parse_stripped("_value_stripped").alias("value")
+    )
+    return numbers.select("*", whole_year_of("_year_number").alias("year"))
 
 
 def coffee_rejected_rows(raw: DataFrame) -> DataFrame:
@@ -63,15 +79,15 @@ def coffee_rejected_rows(raw: DataFrame) -> DataFrame:
     of :func:`stage_coffee` account for every kept-attribute row exactly once.
     """
     reason = (
-        F.when(normalize_code("country_code").isNull(), F.lit("missing code"))
-        .when(to_whole_year("market_year").isNull(), F.lit("bad year"))
-        .when(to_number("value").isNull(), F.lit("bad value"))
-    )
-    return (
-        _kept(raw)
-        .select("country_code", "market_year", "attribute_description", "value", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        F.when(F.col("usda_code").isNull(), F.lit("missing code"))
+        .when(F.col("year").isNull(), F.lit("bad year"))
+        .when(F.col("value").isNull(), F.lit("bad value"))
     )
+    parsed = _parsed_balance(raw, [], keep_raw=True)
+    return parsed.select(
+        "country_code", "market_year", "attribute_description", F.col("_value_text").alias("value"),
+        reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
 
 
 def stage_crosswalk(raw: DataFrame) -> DataFrame:
@@ -104,22 +120,20 @@ def stage_population(raw: DataFrame) -> DataFrame:
     Aggregates (world, regions, income groups) stay; repeated input rows give
     repeated output rows. The unpivot is a narrow expand, so it never shuffles.
     """
-    return (
-        _population_cells(raw)
-        .select(
-            "iso3",
-            F.col("country_name").alias("country_name_src"),
-            "year",
-            to_whole("cell").alias("population"),
-        )
-        .where(F.col("population").isNotNull())
+    cells = _population_cells(raw).select(
+        "iso3", F.col("country_name").alias("country_name_src"), "year", strip_blanks("cell").alias("_cell")
     )
+    return cells.select(
+        "iso3", "country_name_src", "year", parse_stripped("_cell").try_cast("bigint").alias("population")
+    ).where(F.col("population").isNotNull())
 
 
 def population_rejected_cells(raw: DataFrame) -> DataFrame:
     """Population cells that hold text but no readable number ('..', empty, blank)."""
-    cells = _population_cells(raw)
-    return cells.where(F.col("cell").isNotNull() & to_number("cell").isNull()).select("iso3", "year", "cell")
+    cells = _population_cells(raw).where(F.col("cell").isNotNull()).select(
+        "iso3", "year", "cell", strip_blanks("cell").alias("_cell")
+    )
+    return cells.where(parse_stripped("_cell").isNull()).select("iso3", "year", "cell")
 
 
 def _registry_keyed(raw: DataFrame) -> DataFrame:
@@ -151,14 +165,19 @@ def stage_country_codes(raw: DataFrame) -> DataFrame:
             ).alias("first")
         )
     )
-    lat, lon = split_point("first.geo_point_2d")
-    return firsts.select(
+    point = F.col("first.geo_point_2d")
+    comma = F.instr(point, ",")
+    parts = firsts.select(
         normalize_code("first.iso2_code").alias("iso2"),
         "iso3",
         F.col("first.onu_code").alias("onu_code"),
         F.col("first.label_en").alias("country_name"),
-        lat.alias("lat"),
-        lon.alias("lon"),
+        strip_blanks(F.when(comma > 0, F.substring_index(point, ",", 1)).otherwise(point)).alias("_lat"),
+        strip_blanks(F.when(comma > 0, point.substr(comma + 1, F.length(point)))).alias("_lon"),
+    )
+    return parts.select(
+        "iso2", "iso3", "onu_code", "country_name",
+        parse_stripped("_lat").alias("lat"), parse_stripped("_lon").alias("lon"),
     )
 
 

@@ -28,8 +28,8 @@ def _warehouse(spark: SparkSession, label: str, prefix: str = "") -> Warehouse:
     return Warehouse(spark, run_folder(spark, label), prefix=prefix)
 
 
-def _replace(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
-    return _warehouse(spark, name).replace(df, layer, name)
+def _replace(spark: SparkSession, df: DataFrame, layer: str, name: str, key: list[str] | None = None) -> DataFrame:
+    return _warehouse(spark, name).replace(df, layer, name, key=key)
 
 
 def _save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -87,24 +87,20 @@ def crosswalk_code_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 # core
 def dim_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Country dimension, replaced in the core layer after its key check."""
-    g = _graph(spark, sf_dir)
-    core.require_empty(core.check_primary_key(g.dim_country, ["country_id"]), "core.dim_country")
-    return _replace(spark, g.dim_country, "core", "dim_country")
+    return _replace(spark, _graph(spark, sf_dir).dim_country, "core", "dim_country", key=["country_id"])
 
 
 def fact_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coffee fact, replaced in the core layer after the crosswalk and key checks."""
     g = _graph(spark, sf_dir)
     core.require_empty(g.crosswalk_code_violations, "staging.coffee_crosswalk")
-    core.require_empty(core.check_primary_key(g.fact_coffee, ["country_id", "year"]), "core.fact_coffee")
-    return _replace(spark, g.fact_coffee, "core", "fact_coffee")
+    return _replace(spark, g.fact_coffee, "core", "fact_coffee", key=["country_id", "year"])
 
 
 def fact_population(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Population fact, replaced in the core layer after its key check."""
-    g = _graph(spark, sf_dir)
-    core.require_empty(core.check_primary_key(g.fact_population, ["country_id", "year"]), "core.fact_population")
-    return _replace(spark, g.fact_population, "core", "fact_population")
+    return _replace(spark, _graph(spark, sf_dir).fact_population, "core", "fact_population",
+                    key=["country_id", "year"])
 
 
 def core_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:

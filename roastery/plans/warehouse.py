@@ -145,29 +145,25 @@ def rebuild_core_and_analytics(wh: Warehouse, steps: int | None = None,
     out: dict[tuple[str, str], DataFrame] = {}
     budget = [steps if steps is not None else 1 << 30]
 
-    def write(df: DataFrame, layer: str, name: str) -> DataFrame | None:
+    def write(df: DataFrame, layer: str, name: str, key: list[str] | None = None) -> DataFrame | None:
         if budget[0] <= 0:
             return None
         budget[0] -= 1
-        out[(layer, name)] = wh.replace(df, layer, name)
+        out[(layer, name)] = wh.replace(df, layer, name, key=key)
         return out[(layer, name)]
 
-    dim = core.dim_country(s["stage_country_codes"])
-    core.require_empty(core.check_primary_key(dim, ["country_id"]), "core.dim_country")
-    dim = write(dim, "core", "dim_country")
+    dim = write(core.dim_country(s["stage_country_codes"]), "core", "dim_country", key=["country_id"])
     if dim is None:
         return BuildResult(out, None)
 
     core.require_empty(core.crosswalk_code_violations(s["stage_crosswalk"]), "staging.coffee_crosswalk")
-    fc = core.fact_coffee(s["stage_coffee"], s["stage_crosswalk"], dim)
-    core.require_empty(core.check_primary_key(fc, ["country_id", "year"]), "core.fact_coffee")
-    fc = write(fc, "core", "fact_coffee")
+    fc = write(core.fact_coffee(s["stage_coffee"], s["stage_crosswalk"], dim), "core", "fact_coffee",
+               key=["country_id", "year"])
     if fc is None:
         return BuildResult(out, None)
 
-    fp = core.fact_population(s["stage_population"], dim)
-    core.require_empty(core.check_primary_key(fp, ["country_id", "year"]), "core.fact_population")
-    fp = write(fp, "core", "fact_population")
+    fp = write(core.fact_population(s["stage_population"], dim), "core", "fact_population",
+               key=["country_id", "year"])
     if fp is None:
         return BuildResult(out, None)
 

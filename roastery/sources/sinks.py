@@ -58,14 +58,22 @@ class Warehouse:
     def table_name(self, layer: str, name: str) -> str:
         return f"`{self.namespace(layer)}`.`{name}`"
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, key: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``layer.name`` and point the catalog table at it.
 
+        With ``key``, the new version is checked for NULL or repeated keys
+        before the table is pointed at it; a violation raises
+        :class:`KeyViolation` and the table keeps its previous version. The
+        check reads the written files, so the upstream plan runs only once.
         Returns the table as read back from the new version.
         """
         self.ensure_layer(layer)
         path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(path)
+        if key:
+            from roastery.operators.core import check_primary_key, require_empty
+
+            require_empty(check_primary_key(self.spark.read.parquet(path), key), f"{layer}.{name}")
         qualified = self.table_name(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
