@@ -100,3 +100,43 @@ def market_segments(score: DataFrame) -> DataFrame:
         maturity.alias("maturity"), momentum.alias("momentum"),
         F.concat_ws(" / ", maturity, momentum).alias("segment"),
     )
+
+
+def world_supply_balance(fact_c: DataFrame) -> DataFrame:
+    """Per year: world production, consumption, imports and exports of all reached countries.
+
+    Unlike the world trend, this reads the coffee fact directly, so countries
+    without population still count. ``surplus_kg`` is production minus
+    consumption (NULL measures count as 0); ``reporting_countries`` counts
+    country-years with any measure.
+    """
+    z = F.lit(0.0)
+    per_year = fact_c.groupBy("year").agg(
+        F.count(F.lit(1)).alias("reporting_countries"),
+        F.coalesce(F.sum("production_kg"), z).alias("production_kg"),
+        F.coalesce(F.sum("domestic_consumption_kg"), z).alias("consumption_kg"),
+        F.coalesce(F.sum("imports_kg"), z).alias("imports_kg"),
+        F.coalesce(F.sum("exports_kg"), z).alias("exports_kg"),
+    )
+    return per_year.select(
+        "year", "reporting_countries", "production_kg", "consumption_kg", "imports_kg", "exports_kg",
+        (F.col("production_kg") - F.col("consumption_kg")).alias("surplus_kg"),
+    )
+
+
+def import_dependency(score: DataFrame) -> DataFrame:
+    """Supply risk of each scored market: self-sufficiency and reliance on net imports.
+
+    ``self_sufficiency_pct`` is production over consumption (NULL without
+    production); ``net_imports_kg`` is imports minus exports (NULL measures
+    count as 0); ``import_dependency_pct`` is net imports over consumption.
+    """
+    z = F.lit(0.0)
+    c = F.col("domestic_consumption_kg")
+    net = F.coalesce(F.col("imports_kg"), z) - F.coalesce(F.col("exports_kg"), z)
+    return score.select(
+        "country_id", "country_name", "market_rank", "supply_position",
+        (F.lit(100.0) * F.col("production_kg") / c).alias("self_sufficiency_pct"),
+        net.alias("net_imports_kg"),
+        (F.lit(100.0) * net / c).alias("import_dependency_pct"),
+    )

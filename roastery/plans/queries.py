@@ -469,3 +469,13 @@ def stream_revision_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, f"{root}/conflicts",
         ["usda_code", "year", "attribute", "n_rows", "n_values", "min_value_kg", "max_value_kg"],
     )
+
+
+def world_supply_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """World production, consumption, trade and surplus per year."""
+    return segments.world_supply_balance(_graph(spark, sf_dir).fact_coffee)
+
+
+def import_dependency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Self-sufficiency and net-import reliance of each scored market."""
+    return segments.import_dependency(_graph(spark, sf_dir).market_score)
