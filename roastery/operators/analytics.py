@@ -52,13 +52,30 @@ def latest_year(panel: DataFrame) -> DataFrame:
     )
 
 
-def consumption_per_capita(fact_c: DataFrame, fact_p: DataFrame, dim: DataFrame) -> DataFrame:
-    """Country-year panel of rows present in both facts, with kg per person and the latest-year flag."""
-    joined = (
+def panel_rows(fact_c: DataFrame, fact_p: DataFrame, dim: DataFrame) -> DataFrame:
+    """Country-years present in both facts, with country attributes and kg per person."""
+    return (
         fact_c.join(fact_p, ["country_id", "year"])
         .join(dim.select("country_id", "country_name", "iso2", "iso3", "lat", "lon"), "country_id")
         .withColumn("per_capita_kg", safe_ratio("domestic_consumption_kg", "population"))
     )
+
+
+def flag_latest_year(joined: DataFrame) -> DataFrame:
+    """Add ``is_latest_year``: the row's year equals the greatest year with consumption (NULL if none).
+
+    ``joined`` is read twice (for the one-row maximum and for the rows), so
+    pass stored rows (a checkpoint or a table) when it comes from a long plan.
+    """
+    latest = latest_year(joined)
+    return joined.crossJoin(F.broadcast(latest)).select(
+        *PANEL_COLUMNS[:-1], (F.col("year") == F.col("latest_year")).alias("is_latest_year")
+    )
+
+
+def consumption_per_capita(fact_c: DataFrame, fact_p: DataFrame, dim: DataFrame) -> DataFrame:
+    """Country-year panel of rows present in both facts, with kg per person and the latest-year flag."""
+    joined = panel_rows(fact_c, fact_p, dim)
     latest = latest_year(joined)
     return joined.crossJoin(F.broadcast(latest)).select(
         *PANEL_COLUMNS[:-1], (F.col("year") == F.col("latest_year")).alias("is_latest_year")
@@ -216,7 +233,7 @@ def market_score_weight_grid(panel: DataFrame, growth: DataFrame,
     weighting with the same bucketed exact rank.
     """
     cand = market_candidates(panel).join(growth.select("country_id", "cagr_5y_pct"), "country_id", "left")
-    scored = cut_lineage(with_ranks(cut_lineage(cand), percentile_specs()))
+    scored = cut_lineage(with_ranks(cand, percentile_specs()))
     spark = panel.sparkSession
     grid_df = spark.createDataFrame([(float(a), float(b)) for a, b in grid], "size_weight double, growth_weight double")
     combos = scored.select("country_id", "size_score", "growth_score").crossJoin(F.broadcast(grid_df))

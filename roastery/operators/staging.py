@@ -48,11 +48,21 @@ def stage_coffee(raw: DataFrame, keep_release: bool = False) -> DataFrame:
     """
     release = ["calendar_year", "month"] if keep_release else []
     parsed = _parsed_balance(raw, release)
-    return parsed.where(F.col("usda_code").isNotNull() & F.col("year").isNotNull()).select(
+    return parsed.where(_parsed_once(F.col("usda_code").isNotNull() & F.col("year").isNotNull())).select(
         "usda_code", "usda_name", "year", "attribute", "value", bags_to_kg("value").alias("value_kg"), *release
     )
 
 
+def _parsed_once(condition):
+    """A row filter over parsed columns that keeps the parsing projection below it intact.
+
+    The parsing projection carries the (non-deterministic) partition id;
+    referencing it here stops Catalyst from pushing the filter under that
+    projection, where it would re-evaluate every parse expression per row.
+    """
+    return condition & (F.col("_part") >= 0)
+
+
 def _parsed_balance(raw: DataFrame, extra: list[str], keep_raw: bool = False) -> DataFrame:
     """Kept-attribute rows with code, year and value parsed; texts are stripped once, then parsed."""
     raw_cols = ["country_code", "market_year", "attribute_description", F.col("value").alias("_value_text")] if keep_raw else []
@@ -65,8 +75,14 @@ def _parsed_balance(raw: DataFrame, extra: list[str], keep_raw: bool = False) ->
         *extra,
         *raw_cols,
     )
+    # The partition id is non-deterministic, so Catalyst neither merges these
+    # projections nor copies the parse expressions into later filters: each
+    # text is stripped and parsed once per row.
     numbers = stripped.select(
-        "*", parse_stripped("_year_text").alias("_year_number"), parse_stripped("_value_stripped").alias("value")
+        "*",
+        parse_stripped("_year_text").alias("_year_number"),
+        parse_stripped("_value_stripped").alias("value"),
+        F.spark_partition_id().alias("_part"),
     )
     return numbers.select("*", whole_year_of("_year_number").alias("year"))
 
@@ -83,11 +99,10 @@ def coffee_rejected_rows(raw: DataFrame) -> DataFrame:
         .when(F.col("year").isNull(), F.lit("bad year"))
         .when(F.col("value").isNull(), F.lit("bad value"))
     )
-    parsed = _parsed_balance(raw, [], keep_raw=True)
-    return parsed.select(
-        "country_code", "market_year", "attribute_description", F.col("_value_text").alias("value"),
-        reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    parsed = _parsed_balance(raw, [], keep_raw=True).withColumn("reason", reason)
+    return parsed.where(_parsed_once(F.col("reason").isNotNull())).select(
+        "country_code", "market_year", "attribute_description", F.col("_value_text").alias("value"), "reason",
+    )
 
 
 def stage_crosswalk(raw: DataFrame) -> DataFrame:

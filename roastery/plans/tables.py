@@ -89,9 +89,8 @@ class TableGraph:
     # analytics
     @cached_property
     def consumption_per_capita(self) -> DataFrame:
-        return cut_lineage(
-            analytics.consumption_per_capita(self.fact_coffee, self.fact_population, self.dim_country)
-        )
+        rows = cut_lineage(analytics.panel_rows(self.fact_coffee, self.fact_population, self.dim_country))
+        return analytics.flag_latest_year(rows)
 
     @cached_property
     def latest_data_year(self) -> DataFrame:
