@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roastery.functions.measures import round_half_away
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,7 +18,9 @@ def format_metric(x: Column | str, digits: int = 1, signed: bool = False, suffix
     The number is rounded half away from zero first; ``signed`` adds a
     leading ``+`` to zero and positive values. A NULL number gives NULL.
     """
-    r = round_half_away(x, digits)
+    # Round and format the exact decimal: it has no negative zero, so a small
+    # negative value that rounds to zero shows as +0.0.
+    r = F.round(_col(x).cast("decimal(38,15)"), digits)
     text = F.format_number(r, digits)
     if signed:
         text = F.when(r >= 0, F.concat(F.lit("+"), text)).otherwise(text)

@@ -138,9 +138,13 @@ def stage_population(raw: DataFrame) -> DataFrame:
     cells = _population_cells(raw).select(
         "iso3", F.col("country_name").alias("country_name_src"), "year", strip_blanks("cell").alias("_cell")
     )
-    return cells.select(
-        "iso3", "country_name_src", "year", parse_stripped("_cell").try_cast("bigint").alias("population")
-    ).where(F.col("population").isNotNull())
+    parsed = cells.select(
+        "iso3", "country_name_src", "year", parse_stripped("_cell").try_cast("bigint").alias("population"),
+        F.spark_partition_id().alias("_part"),
+    )
+    return parsed.where(_parsed_once(F.col("population").isNotNull())).select(
+        "iso3", "country_name_src", "year", "population"
+    )
 
 
 def population_rejected_cells(raw: DataFrame) -> DataFrame:
@@ -148,7 +152,8 @@ def population_rejected_cells(raw: DataFrame) -> DataFrame:
     cells = _population_cells(raw).where(F.col("cell").isNotNull()).select(
         "iso3", "year", "cell", strip_blanks("cell").alias("_cell")
     )
-    return cells.where(parse_stripped("_cell").isNull()).select("iso3", "year", "cell")
+    parsed = cells.select("*", parse_stripped("_cell").alias("_number"), F.spark_partition_id().alias("_part"))
+    return parsed.where(_parsed_once(F.col("_number").isNull())).select("iso3", "year", "cell")
 
 
 def _registry_keyed(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ table. Key checks run before the table they protect is written.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from roastery.operators import analytics, core, quality, staging
 from roastery.sources.sinks import Warehouse, parquet_complete, parquet_sink
 from roastery.sources.tables import RawSources
 
+_LOG = logging.getLogger(__name__)
+
 # Staged copies: table name in the staging layer -> Parquet folder name.
 STAGED_SETS = (
     ("coffee", "stage_coffee"),
@@ -96,10 +99,22 @@ def stage_sources(raw: RawSources, staged_root: str) -> tuple[DataFrame, DataFra
     reasons = quality.unmatched_by_reason(
         written["stage_coffee"], written["stage_population"], written["stage_crosswalk"], dim
     )
+    reasons = parquet_sink(reasons, f"{staged_root.rstrip('/')}/unmatched_by_reason")
+    log_unmatched(reasons)
     counts = table_counts(spark, [(f"staging.{layer_name}", written[src]) for layer_name, src in STAGED_SETS])
     return counts, reasons
 
 
+def log_unmatched(reasons: DataFrame, shown: int = 25) -> None:
+    """Log each reason's code count and its first ``shown`` codes; the full sets are in the saved audit."""
+    per_reason = reasons.groupBy("reason").agg(
+        F.max("reason_count").alias("n"),
+        F.slice(F.sort_array(F.collect_list("code")), 1, shown).alias("first"),
+    )
+    for row in per_reason.orderBy("reason").collect():
+        _LOG.info("unmatched (%s): %d codes, first %s", row["reason"], row["n"], ", ".join(c or "NULL" for c in row["first"]))
+
+
 def staged_set_complete(spark: SparkSession, staged_root: str) -> bool:
     """True when all four staged copies exist and their writes committed."""
     return all(parquet_complete(spark, f"{staged_root.rstrip('/')}/{src}") for _, src in STAGED_SETS)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def parquet_sink(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing the previous copy; return the read-back."""
+    schema = df.schema
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def parquet_complete(spark: SparkSession, path: str) -> bool:
@@ -69,15 +70,19 @@ class Warehouse:
         """
         self.ensure_layer(layer)
         path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex}"
+        schema = df.schema
         df.write.mode("overwrite").parquet(path)
+        written = self.spark.read.schema(schema).parquet(path)
         if key:
             from roastery.operators.core import check_primary_key, require_empty
 
-            require_empty(check_primary_key(self.spark.read.parquet(path), key), f"{layer}.{name}")
+            require_empty(check_primary_key(written, key), f"{layer}.{name}")
         qualified = self.table_name(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        return self.spark.read.parquet(path)
+        self.spark.catalog.createTable(
+            f"{self.namespace(layer)}.{name}", path=path, source="parquet", schema=schema
+        )
+        return written
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, name))

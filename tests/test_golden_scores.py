@@ -148,3 +148,11 @@ def test_approx_percent_rank_is_close(spark):
     worst = max(abs(exact[i] - approx[i]) for i in exact)
     assert worst <= 0.01
     assert all(0.0 <= v <= 1.0 and not math.isnan(v) for v in approx.values())
+
+
+def test_metric_text_rounds_and_signs(spark):
+    from roastery.functions.formatting import format_metric
+
+    df = spark.createDataFrame([(1234567.25,), (-0.04,), (-3.25,), (0.0,), (None,)], "x double")
+    got = [r.t for r in df.select(format_metric("x", 1, signed=True, suffix="%").alias("t")).collect()]
+    assert got == ["+1,234,567.3%", "+0.0%", "-3.3%", "+0.0%", None]
