@@ -20,7 +20,7 @@ def format_metric(x: Column | str, digits: int = 1, signed: bool = False, suffix
     """
     # Round and format the exact decimal: it has no negative zero, so a small
     # negative value that rounds to zero shows as +0.0.
-    r = F.round(_col(x).cast("decimal(38,15)"), digits)
+    r = F.round(_col(x).try_cast("decimal(38,15)"), digits)
     text = F.format_number(r, digits)
     if signed:
         text = F.when(r >= 0, F.concat(F.lit("+"), text)).otherwise(text)

@@ -72,9 +72,10 @@ def round_half_away(x: Column | str, digits: int = 4, carry_digits: int = 15) ->
     """Take a double to ``carry_digits`` decimals, round half away from zero, back to double.
 
     Going through an exact decimal first makes ``0.00015`` round to ``0.0002``
-    instead of following the binary value of the double.
+    instead of following the binary value of the double. A value too large for
+    the decimal gives NULL.
     """
-    exact = _col(x).cast(f"decimal(38,{carry_digits})")
+    exact = _col(x).try_cast(f"decimal(38,{carry_digits})")
     return F.round(exact, digits).cast("double")
 
 

@@ -113,3 +113,19 @@ def test_registry_keeps_first_row_in_input_order(spark):
     assert got["AAA"].onu_code == "004"
     rejects = sorted((r.reason, r.label_en) for r in staging.country_registry_rejects(raw).collect())
     assert rejects == [("no iso3", "No code"), ("repeated iso3", "New label")]
+
+
+def test_labels_and_points(spark):
+    from roastery.functions.formatting import label_value, map_labels
+    from roastery.functions.parsing import split_point
+
+    df = spark.createDataFrame([("a", "1.5, 2.5", 7), ("b", "1.5", 8), ("z", None, 9), ("a", "x,", 10)],
+                               "k string, p string, n long")
+    lat, lon = split_point("p")
+    name, value = label_value("rows", "n")
+    got = df.select(map_labels("k", {"a": "Alpha", "b": "Beta"}).alias("m"), lat.alias("lat"), lon.alias("lon"),
+                    name.alias("name"), value.alias("value")).collect()
+    assert [tuple(r) for r in got] == [
+        ("Alpha", 1.5, 2.5, "rows", "7"), ("Beta", 1.5, None, "rows", "8"),
+        (None, None, None, "rows", "9"), ("Alpha", None, None, "rows", "10"),
+    ]
