@@ -39,13 +39,28 @@ def dim_country(staged_codes: DataFrame) -> DataFrame:
     )
 
 
-def pivot_measures(staged: DataFrame, keys: list[str], value: str = "value_kg") -> DataFrame:
-    """One filtered sum per kept attribute in a single aggregate; an absent measure is NULL, not 0."""
+def pivot_measures(staged: DataFrame, keys: list[str], value: str = "value_kg",
+                   with_rows: bool = False) -> DataFrame:
+    """One filtered sum per kept attribute in a single aggregate; an absent measure is NULL, not 0.
+
+    ``with_rows`` adds ``staged_rows``, the number of staged rows in the group.
+    """
+    extra = [F.count(F.lit(1)).alias("staged_rows")] if with_rows else []
     return staged.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col("attribute") == a, F.col(value))).alias(c) for a, c in MEASURES]
+        *[F.sum(F.when(F.col("attribute") == a, F.col(value))).alias(c) for a, c in MEASURES], *extra
     )
 
 
+def coffee_by_code(staged: DataFrame) -> DataFrame:
+    """Staged rows summed per (usda_code, usda_name, year): four measures and the row count.
+
+    One pass over the balance feeds every coffee-derived table: the fact
+    (:func:`fold_to_countries`), the unmatched source codes and the staged
+    row count all read this table, which is about as large as codes x years.
+    """
+    return pivot_measures(staged, ["usda_code", "usda_name", "year"], with_rows=True)
+
+
 def code_to_country(staged_xwalk: DataFrame, dim: DataFrame) -> DataFrame:
     """Source code -> country_id for codes whose crosswalk ISO3 is a dimension country."""
     return (

@@ -76,13 +76,17 @@ def validation_report(counts: dict[str, DataFrame], panel: DataFrame, unmatched:
     """Twelve (check_name, value) rows: nine table counts, the latest year, two unmatched counts.
 
     ``counts`` maps a check name (such as 'staging.coffee rows') to the table
-    it counts, in report order. Each count is a one-row aggregate; the rows
-    are stacked with ``unionByName``.
+    it counts, in report order, or to a ``(table, column)`` pair whose column
+    already holds row counts to add up (a pre-aggregated table). Each count is
+    a one-row aggregate; the rows are stacked with ``unionByName``.
     """
-    parts = [
-        df.agg(F.count(F.lit(1)).cast("string").alias("value")).select(F.lit(name).alias("check_name"), "value")
-        for name, df in counts.items()
-    ]
+    def counted(df_or_pair) -> DataFrame:
+        if isinstance(df_or_pair, tuple):
+            df, col = df_or_pair
+            return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").cast("string").alias("value"))
+        return df_or_pair.agg(F.count(F.lit(1)).cast("string").alias("value"))
+
+    parts = [counted(df).select(F.lit(name).alias("check_name"), "value") for name, df in counts.items()]
     parts.append(
         panel.where(F.col("is_latest_year")).agg(F.max("year").cast("string").alias("value")).select(
             F.lit("latest data year").alias("check_name"), "value"

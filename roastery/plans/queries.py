@@ -234,13 +234,13 @@ def unmatched_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unmatched_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unmatched codes by reason, with counts per reason."""
     g = _graph(spark, sf_dir)
-    return quality.unmatched_by_reason(g.stage_coffee, g.stage_population, g.stage_crosswalk, g.dim_country)
+    return quality.unmatched_by_reason(g.coffee_by_code, g.stage_population, g.stage_crosswalk, g.dim_country)
 
 
 def approx_unmatched_code_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate distinct unmatched codes per source from mergeable sketches."""
     g = _graph(spark, sf_dir)
-    return segments.approx_distinct_codes(g.stage_coffee, g.stage_population, g.stage_crosswalk, g.dim_country)
+    return segments.approx_distinct_codes(g.coffee_by_code, g.stage_population, g.stage_crosswalk, g.dim_country)
 
 
 def crosswalk_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -305,7 +305,8 @@ def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = dict(
         zip(
             [c for c, _ in wh_jobs.REPORT_COUNTS],
-            [g.stage_coffee, g.stage_population, g.stage_country_codes, g.stage_crosswalk, g.dim_country,
+            [(g.coffee_by_code, "staged_rows"), g.stage_population, g.stage_country_codes, g.stage_crosswalk,
+             g.dim_country,
              g.fact_coffee, g.fact_population, g.consumption_per_capita, g.market_score],
         )
     )

@@ -70,9 +70,16 @@ class TableGraph:
     def dim_country(self) -> DataFrame:
         return core.dim_country(self.stage_country_codes)
 
+    @cached_property
+    def coffee_by_code(self) -> DataFrame:
+        """The balance's single pass: staged rows summed per code, name and year, stored once."""
+        return cut_lineage(core.coffee_by_code(self.stage_coffee))
+
     @cached_property
     def fact_coffee(self) -> DataFrame:
-        return core.fact_coffee(self.stage_coffee, self.stage_crosswalk, self.dim_country)
+        return core.fold_to_countries(self.coffee_by_code, self.stage_crosswalk, self.dim_country).select(
+            *core.FACT_COFFEE_COLUMNS
+        )
 
     @cached_property
     def fact_population(self) -> DataFrame:
@@ -115,5 +122,5 @@ class TableGraph:
     @cached_property
     def unmatched_codes(self) -> DataFrame:
         return quality.unmatched_codes(
-            self.stage_coffee, self.stage_population, self.stage_crosswalk, self.dim_country
+            self.coffee_by_code, self.stage_population, self.stage_crosswalk, self.dim_country
         )
