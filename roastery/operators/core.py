@@ -176,6 +176,18 @@ def merge_fact_increment(current_fact: DataFrame, staged_all: DataFrame, increme
     merging the same increment again changes nothing, and the result equals
     :func:`fact_coffee` over all rows.
     """
+    touched, recomputed = recompute_touched(staged_all, increment, staged_xwalk, dim)
+    kept = current_fact.join(touched, ["country_id", "year"], "left_anti")
+    return kept.unionByName(recomputed).select(*FACT_COFFEE_COLUMNS)
+
+
+def recompute_touched(staged_all: DataFrame, increment: DataFrame, staged_xwalk: DataFrame,
+                      dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The country-years an increment touches, and their fact rows recomputed from all staged rows.
+
+    Only staged rows of (code, year) pairs that fold into a touched
+    country-year are read again, through a semi join on the small key set.
+    """
     codes = code_to_country(staged_xwalk, dim)
     touched = (
         increment.select("usda_code", "year").distinct()
@@ -185,6 +197,4 @@ def merge_fact_increment(current_fact: DataFrame, staged_all: DataFrame, increme
     )
     code_years = touched.join(codes, "country_id").select("usda_code", "year")
     affected_rows = staged_all.join(code_years, ["usda_code", "year"], "left_semi")
-    recomputed = fact_coffee(affected_rows, staged_xwalk, dim)
-    kept = current_fact.join(touched, ["country_id", "year"], "left_anti")
-    return kept.unionByName(recomputed).select(*FACT_COFFEE_COLUMNS)
+    return touched, fact_coffee(affected_rows, staged_xwalk, dim)

@@ -15,7 +15,7 @@ from roastery.operators import analytics, core, growth_checks, quality, reportin
 from roastery.plans import warehouse as wh_jobs
 from roastery.plans.tables import TableGraph
 from roastery.session import run_folder
-from roastery.sources.sinks import Warehouse, parquet_sink
+from roastery.sources.sinks import Warehouse, parquet_sink, read_year_partitioned, upsert_by_year
 from roastery.sources.tables import RawSources
 from roastery.streaming import balance_stream
 
@@ -118,8 +118,10 @@ def incremental_fact_coffee_merge(spark: SparkSession, sf_dir: str, split_year:
     """Build the coffee fact from releases before ``split_year``, then merge the later releases in.
 
     The staged store is written per batch (batch 0: initial load, batch 1:
-    increment), so re-running a batch overwrites its own rows only. The merge
-    recomputes only touched country-years; the final table equals a full build.
+    increment), so re-running a batch overwrites its own rows only. The fact
+    is stored partitioned by year; the merge recomputes the touched
+    country-years from the staged store and rewrites only the year partitions
+    they fall in. The final table equals a full build.
     """
     g = _graph(spark, sf_dir)
     root = run_folder(spark, "incremental")
@@ -132,10 +134,11 @@ def incremental_fact_coffee_merge(spark: SparkSession, sf_dir: str, split_year:
     stored = spark.read.parquet(store)
     base = stored.where(F.col("batch") == 0)
     increment = stored.where(F.col("batch") == 1)
-    wh = Warehouse(spark, root)
-    current = wh.replace(core.fact_coffee(base, g.stage_crosswalk, g.dim_country), "core", "fact_coffee")
-    merged = core.merge_fact_increment(current, stored, increment, g.stage_crosswalk, g.dim_country)
-    return wh.replace(merged, "core", "fact_coffee")
+    fact_path = f"{root}/fact_coffee"
+    upsert_by_year(spark, core.fact_coffee(base, g.stage_crosswalk, g.dim_country), fact_path, ["country_id", "year"])
+    _, recomputed = core.recompute_touched(stored, increment, g.stage_crosswalk, g.dim_country)
+    upsert_by_year(spark, recomputed.select(*core.FACT_COFFEE_COLUMNS), fact_path, ["country_id", "year"])
+    return read_year_partitioned(spark, fact_path, list(core.FACT_COFFEE_COLUMNS))
 
 
 # analytics
@@ -447,7 +450,7 @@ def stream_fact_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
     g = _graph(spark, sf_dir)
     stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
     balance_stream.stream_fact_coffee(stream, g.stage_crosswalk, g.dim_country, f"{root}/fact", f"{root}/checkpoint")
-    return balance_stream.read_year_partitioned(spark, f"{root}/fact", list(core.FACT_COFFEE_COLUMNS))
+    return read_year_partitioned(spark, f"{root}/fact", list(core.FACT_COFFEE_COLUMNS))
 
 
 def stream_unmatched_coffee_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -466,7 +469,7 @@ def stream_revision_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-conflicts")
     stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
     balance_stream.stream_revision_conflicts(stream, f"{root}/conflicts", f"{root}/checkpoint")
-    return balance_stream.read_year_partitioned(
+    return read_year_partitioned(
         spark, f"{root}/conflicts",
         ["usda_code", "year", "attribute", "n_rows", "n_values", "min_value_kg", "max_value_kg"],
     )

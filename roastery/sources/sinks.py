@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def parquet_sink(df: DataFrame, path: str) -> DataFrame:
@@ -31,6 +32,37 @@ def parquet_complete(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def upsert_by_year(spark: SparkSession, updates: DataFrame, table_path: str, keys: list[str]) -> None:
+    """Replace the rows of ``keys`` found in ``updates`` in a table partitioned by ``year``.
+
+    Only the year partitions that ``updates`` touches are rewritten (dynamic
+    partition overwrite); every other partition stays as written. The
+    changed rows are first stored in the checkpoint folder, so the rewrite
+    never reads the partitions it overwrites. Applying the same updates again
+    writes the same rows, which changes nothing. A missing table is created.
+    """
+    updates = updates.checkpoint(eager=True)
+    if updates.isEmpty():
+        return
+    if parquet_complete(spark, table_path):
+        current = read_year_partitioned(spark, table_path, updates.columns)
+        years = updates.select("year").distinct()
+        kept = current.join(years, "year", "left_semi").join(updates.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(updates).checkpoint(eager=True)
+    else:
+        merged = updates
+    (
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year").parquet(table_path)
+    )
+
+
+def read_year_partitioned(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
+    """Read a table written by :func:`upsert_by_year`, with ``year`` back as bigint and columns in order."""
+    df = spark.read.parquet(table_path).withColumn("year", F.col("year").cast("bigint"))
+    return df.select(*columns)
+
+
 class Warehouse:
     """Layered catalog tables (``staging``, ``core``, ``analytics``) stored under one root path.
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import core, staging
+from roastery.sources.sinks import upsert_by_year
 from roastery.sources.tables import COFFEE_BALANCE, SCHEMAS
 
 FACT_KEYS = ["country_id", "year"]
@@ -67,38 +68,6 @@ def stream_stage_coffee(stream: DataFrame, staged_path: str, quarantine_path: st
     )
 
 
-def _upsert_by_year(spark: SparkSession, updates: DataFrame, table_path: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; rewrite only the year partitions touched.
-
-    The changed rows are first stored in the checkpoint folder, so the
-    rewrite never reads the partitions it overwrites. Replaying a batch
-    writes the same rows again, which changes nothing.
-    """
-    updates = updates.checkpoint(eager=True)
-    if updates.isEmpty():
-        return
-    years = updates.select("year").distinct()
-    try:
-        current = spark.read.parquet(table_path).withColumn("year", F.col("year").cast("bigint"))
-        kept = current.join(years, "year", "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-            raise
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(table_path)
-    )
-
-
-def read_year_partitioned(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by the upserts, with ``year`` back as bigint and columns in order."""
-    df = spark.read.parquet(table_path).withColumn("year", F.col("year").cast("bigint"))
-    return df.select(*columns)
-
-
 def stream_fact_coffee(stream: DataFrame, staged_xwalk: DataFrame, dim: DataFrame, table_path: str,
                        checkpoint: str) -> None:
     """Keep the coffee fact at ``table_path`` current as balance rows stream in.
@@ -115,7 +84,7 @@ def stream_fact_coffee(stream: DataFrame, staged_xwalk: DataFrame, dim: DataFram
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_year(spark, batch, table_path, FACT_KEYS)
+        upsert_by_year(spark, batch, table_path, FACT_KEYS)
 
     _run(
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -138,7 +107,7 @@ def stream_revision_conflicts(stream: DataFrame, table_path: str, checkpoint: st
     ).where(F.col("n_rows") >= 2)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_year(spark, batch, table_path, CELL_KEYS)
+        upsert_by_year(spark, batch, table_path, CELL_KEYS)
 
     _run(cells.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
 
