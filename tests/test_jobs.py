@@ -162,3 +162,13 @@ def test_approx_estimates_stay_within_bounds(spark):
         assert abs(r.size_score - score[r.country_id].size_score) <= 0.01
         assert abs(r.growth_score - score[r.country_id].growth_score) <= 0.01
     assert set(score) == {r.country_id for r in queries.approx_market_score(spark, folder).collect()}
+
+
+def test_balance_is_combined_map_side_before_any_join(spark):
+    g = TableGraph(RawSources(spark, data_dir("sf0.001")))
+    plan = core.coffee_by_code(g.stage_coffee)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "partial_count" in plan
+    assert "Exchange hashpartitioning(usda_code" in plan
+    assert "Join" not in plan
+    parse_filters = [line for line in plan.splitlines() if " Filter " in line or line.strip().startswith("Filter")]
+    assert all("RLIKE" not in line for line in parse_filters)
