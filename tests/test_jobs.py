@@ -172,3 +172,43 @@ def test_balance_is_combined_map_side_before_any_join(spark):
     assert "Join" not in plan
     parse_filters = [line for line in plan.splitlines() if " Filter " in line or line.strip().startswith("Filter")]
     assert all("RLIKE" not in line for line in parse_filters)
+
+
+def test_approx_quantiles_land_near_their_target_ranks(spark):
+    folder = data_dir("sf0.01")
+    panel = queries.consumption_per_capita(spark, folder)
+    values: dict[int, list[float]] = {}
+    for r in panel.where(F.col("per_capita_kg").isNotNull()).select("year", "per_capita_kg").collect():
+        values.setdefault(r.year, []).append(r.per_capita_kg)
+    got = {r.year: r for r in queries.approx_per_capita_quantiles_by_year(spark, folder).collect()}
+    assert set(got) == set(values)
+    for year, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        row = got[year]
+        assert row.n_countries == n
+        slack = max(1, int(0.01 * n))
+        for q, v in ((0.5, row.approx_median_kg), (0.9, row.approx_p90_kg)):
+            positions = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert positions, (year, q, v)
+            assert min(abs(p - q * n) for p in positions) <= slack + 1
+
+
+def test_segments_follow_terciles_and_growth_bands(spark):
+    folder = data_dir("sf0.01")
+    score = queries.market_score(spark, folder).collect()
+    seg = {r.country_id: r for r in queries.market_segments(spark, folder).collect()}
+    assert set(seg) == {r.country_id for r in score}
+    pcs = sorted(r.per_capita_kg for r in score if r.per_capita_kg is not None)
+    for r in score:
+        s = seg[r.country_id]
+        if r.per_capita_kg is None:
+            assert s.maturity == "unknown"
+        else:
+            below = sum(1 for x in pcs if x < r.per_capita_kg)
+            pct = below / (len(pcs) - 1) if len(pcs) > 1 else 0.0
+            expected = "emerging" if pct < 1 / 3 else "developing" if pct < 2 / 3 else "mature"
+            assert s.maturity == expected
+        g = r.cagr_5y_pct
+        expected_m = "unknown" if g is None else "declining" if g < 0 else "steady" if g < 3 else "growing"
+        assert s.momentum == expected_m and s.segment == f"{s.maturity} / {s.momentum}"
