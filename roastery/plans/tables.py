@@ -3,8 +3,10 @@
 :class:`TableGraph` builds each table's DataFrame once, from the raw sources
 or from other tables, and hands the same DataFrame object to every consumer.
 Sharing the objects lets Spark reuse identical shuffle stages inside one
-plan. Nothing here triggers a job except the exact ranks, which take a small
-boundary sample (see :mod:`roastery.operators.ranking`).
+plan. Two reuse points are stored with a reliable checkpoint when first
+used: the balance summed per (code, name, year), which is the only pass over
+the largest input, and the joined panel rows. The exact ranks also run a
+small boundary-sampling job (see :mod:`roastery.operators.ranking`).
 """
 
 from __future__ import annotations

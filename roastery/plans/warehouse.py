@@ -4,7 +4,9 @@ The build writes 13 tables in dependency order. Every table is written as a
 new version and read back before the next step uses it, so each step starts
 from files (short lineage, nothing recomputed) and a stopped build never
 leaves a partial table: a rerun writes fresh versions and re-points every
-table. Key checks run before the table they protect is written.
+table. Primary keys are checked on the freshly written version, before the
+catalog table is pointed at it, and the crosswalk key before the coffee fact
+is built.
 """
 
 from __future__ import annotations
@@ -147,9 +149,10 @@ def rebuild_core_and_analytics(wh: Warehouse, steps: int | None = None,
     """Rebuild core and analytics from the staging tables, in dependency order.
 
     Each table is replaced and read back before later steps use it. The
-    crosswalk key is checked before the coffee fact and the core keys before
-    each core table is written; the build stops after scoring when no market
-    is scored. ``steps`` stops after that many written tables (for restarts).
+    crosswalk key is checked before the coffee fact, and each core table's key
+    on its written version before the table is replaced; the build stops
+    after scoring when no market is scored. ``steps`` stops after that many
+    written tables (as a stopped run would).
     """
     s = staged or {
         "stage_coffee": wh.read("staging", "coffee"),
