@@ -51,12 +51,25 @@ class RankSpec:
         return (-self.value if self.descending else self.value).cast("double")
 
 
-def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+def _thin(bounds: Sequence[float], distinct: int, buckets: int, values_per_bucket: int) -> list[float]:
+    """Keep enough sampled boundaries for about ``values_per_bucket`` distinct values per bucket."""
+    wanted = min(buckets, max(1, -(-distinct // values_per_bucket)))
+    if wanted <= 1:
+        return []
+    step = buckets / wanted
+    picked = [bounds[min(len(bounds) - 1, int(round(k * step)) - 1)] for k in range(1, wanted)] if bounds else []
+    return sorted({float(x) for x in picked})
+
+
+def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 256,
+                values_per_bucket: int = 50_000) -> DataFrame:
     """Rank of every distinct (group, metric, value): ``1 +`` rows (or values) strictly before it.
 
     All ``specs`` are ranked in one pass: their values are stacked as
     (metric, value) pairs, so one count and one boundary sample serve every
-    metric. Returns ``by..., _metric, _rank_key, rank, value_rows, group_rows``.
+    metric. Each group gets about one bucket per ``values_per_bucket``
+    distinct values (at most ``buckets``). Returns ``by..., _metric,
+    _rank_key, rank, value_rows, group_rows``.
     """
     by = list(by)
     stacked = df.select(
@@ -74,12 +87,14 @@ def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = ()
     counts = counts.withColumn(_N, n_col)
 
     fractions = [i / buckets for i in range(1, buckets)]
-    bound_rows = counts.groupBy(*groups).agg(F.percentile_approx(_KEY, fractions, 10000).alias("b")).collect()
+    bound_rows = counts.groupBy(*groups).agg(
+        F.percentile_approx(_KEY, fractions, 10000).alias("b"), F.count(F.lit(1)).alias("d")
+    ).collect()
     spark = df.sparkSession
     types = dict(df.select(*by).dtypes) if by else {}
     schema = ", ".join([f"`{c}` {types[c]}" for c in by] + [f"{_METRIC} int", "_bounds array<double>"])
     bounds_df = spark.createDataFrame(
-        [tuple(r[c] for c in groups) + (sorted({float(x) for x in (r["b"] or [])}),) for r in bound_rows],
+        [tuple(r[c] for c in groups) + (_thin(r["b"] or [], r["d"], buckets, values_per_bucket),) for r in bound_rows],
         schema,
     )
     keyed = counts.join(F.broadcast(bounds_df), groups, "left")
@@ -117,10 +132,11 @@ def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = ()
     )
 
 
-def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 256,
+               values_per_bucket: int = 50_000) -> DataFrame:
     """Add one exact rank column per spec, computed in a single pass (see :func:`value_ranks`)."""
     by = list(by)
-    ranks = value_ranks(df, specs, by, buckets)
+    ranks = value_ranks(df, specs, by, buckets, values_per_bucket)
     out = df
     for i, sp in enumerate(specs):
         key_col = f"_rank_key_{i}"
@@ -140,9 +156,10 @@ def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (),
 
 
 def with_rank(df: DataFrame, value: Column | str, out: str, by: Sequence[str] = (), descending: bool = False,
-              dense: bool = False, percent: bool = False, buckets: int = 64) -> DataFrame:
+              dense: bool = False, percent: bool = False, buckets: int = 256,
+              values_per_bucket: int = 50_000) -> DataFrame:
     """Add one exact rank column ``out`` (see :class:`RankSpec`)."""
-    return with_ranks(df, [RankSpec(out, value, descending, dense, percent)], by, buckets)
+    return with_ranks(df, [RankSpec(out, value, descending, dense, percent)], by, buckets, values_per_bucket)
 
 
 def with_approx_percent_rank(df: DataFrame, value: Column | str, out: str, resolution: int = 500,
