@@ -14,7 +14,7 @@ def per_capita_quantiles(panel: DataFrame, quantiles: tuple[float, float] = (0.5
     """Per year: count, continuous median and 90th percentile, and maximum of per-capita demand.
 
     The percentile ``q`` sits at position ``1 + q * (n - 1)`` of the sorted
-    values, interpolated linearly. Positions come from the bucketed exact
+    values (1-based), interpolated linearly. Positions come from the bucketed exact
     ranks, so a year's values are never gathered into one task: each
     distinct value knows its first position and row count, and the values
     at the two neighbouring positions are picked with a conditional ``max``.
@@ -26,12 +26,13 @@ def per_capita_quantiles(panel: DataFrame, quantiles: tuple[float, float] = (0.5
     last = F.col("rank") + F.col("value_rows") - 1
     aggs = [F.max("group_rows").alias("n_countries"), F.max(_KEY).alias("max_kg")]
     for i, q in enumerate(quantiles):
-        pos = F.lit(1.0) + F.lit(q) * (n - 1).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
+        # 0-based position q * (n - 1): its fraction is taken before any offset is added.
+        pos = F.lit(q) * (n - 1).cast("double")
+        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
         aggs += [
             F.max(F.when((first <= lo) & (lo <= last), F.col(_KEY))).alias(f"_lo{i}"),
             F.max(F.when((first <= hi) & (hi <= last), F.col(_KEY))).alias(f"_hi{i}"),
-            F.max(pos - lo).alias(f"_f{i}"),
+            F.max(pos - F.floor(pos)).alias(f"_f{i}"),
         ]
     per_year = ranked.groupBy("year").agg(*aggs)
     out = [F.col("year"), F.col("n_countries").cast("bigint").alias("n_countries")]
@@ -115,14 +116,22 @@ def trend_forecast(panel: DataFrame, growth: DataFrame, window_years: int = 10,
     recent = series.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("country_id").orderBy(F.col("year").desc()))
     ).where(F.col("_rn") <= window_years)
-    x = F.col("year").cast("double")
-    fit = recent.groupBy("country_id").agg(
+    # Years are centred on the latest year, so the sums stay small: with whole
+    # kilogram values they are exact, and the closed-form fit below is a
+    # single rounding away from the exact least-squares line.
+    x = (F.col("year") - F.col("latest_year")).cast("double")
+    y = F.col("domestic_consumption_kg")
+    sums = recent.groupBy("country_id").agg(
         F.count(F.lit(1)).alias("n_years"),
-        F.regr_slope("domestic_consumption_kg", x).alias("b"),
-        F.regr_intercept("domestic_consumption_kg", x).alias("a"),
-        F.max("latest_year").alias("_L"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
     )
-    return fit.where(F.col("n_years") >= min_years).select(
-        "country_id", "n_years", F.col("b").alias("slope_kg_per_year"),
-        (F.col("a") + F.col("b") * (F.col("_L") + 1).cast("double")).alias("forecast_kg"),
+    n = F.col("n_years").cast("double")
+    b = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / (n * F.col("sxx") - F.col("sx") * F.col("sx"))
+    at_latest = (F.col("sy") - F.col("b") * F.col("sx")) / n
+    fit = sums.where(F.col("n_years") >= min_years).withColumn("b", b)
+    return fit.select(
+        "country_id", "n_years", F.col("b").alias("slope_kg_per_year"), (at_latest + F.col("b")).alias("forecast_kg")
     )
