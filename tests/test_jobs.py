@@ -135,10 +135,11 @@ def test_csv_columns_keep_order_and_codes(spark, tmp_path):
 def test_preamble_lines_and_trailing_column(spark, tmp_path):
     path = tmp_path / "p.csv"
     path.write_text('﻿"Data Source","Sheet"\n\n"Last Updated","2025"\n\n"Country Name","Country Code","2000",\n'
-                    '"Aland","AAA","10",\n"World","WLD","",\n')
+                    '"Aland","AAA","10",\n"World","WLD","",\n"Nowhere, Isle of","NWH",,\n')
     df = csv_scan_preamble(spark, str(path), skip=4)
     assert df.columns == ["Country Name", "Country Code", "2000"]
-    assert sorted(_rows(df), key=str) == sorted([("Aland", "AAA", "10"), ("World", "WLD", None)], key=str)
+    assert sorted(_rows(df), key=str) == sorted(
+        [("Aland", "AAA", "10"), ("World", "WLD", ""), ("Nowhere, Isle of", "NWH", None)], key=str)
 
 
 def test_plans_stay_in_the_jvm_and_push_filters(spark):
