@@ -304,7 +304,7 @@ def release_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve-row validation report, replaced in the analytics layer."""
-    g = _graph(spark, sf_dir)
+    g = TableGraph(RawSources(spark, sf_dir), store_balance_pass=True)
     counts = dict(
         zip(
             [c for c, _ in wh_jobs.REPORT_COUNTS],

@@ -3,9 +3,9 @@
 :class:`TableGraph` builds each table's DataFrame once, from the raw sources
 or from other tables, and hands the same DataFrame object to every consumer.
 Sharing the objects lets Spark reuse identical shuffle stages inside one
-plan. Two reuse points are stored with a reliable checkpoint when first
-used: the balance summed per (code, name, year), which is the only pass over
-the largest input, and the joined panel rows. The exact ranks also run a
+plan. The joined panel rows are stored with a reliable checkpoint when first
+used; the balance summed per (code, name, year), the only pass over the
+largest input, is stored too when a job reads it several times. The exact ranks also run a
 small boundary-sampling job (see :mod:`roastery.operators.ranking`).
 """
 
@@ -29,8 +29,9 @@ class TableGraph:
 
     def __init__(self, raw: RawSources | None = None, *, staged_coffee: DataFrame | None = None,
                  staged_crosswalk: DataFrame | None = None, staged_population: DataFrame | None = None,
-                 staged_country_codes: DataFrame | None = None):
+                 staged_country_codes: DataFrame | None = None, store_balance_pass: bool = False):
         self.raw = raw
+        self.store_balance_pass = store_balance_pass
         self._overrides = {
             "stage_coffee": staged_coffee,
             "stage_crosswalk": staged_crosswalk,
@@ -74,8 +75,14 @@ class TableGraph:
 
     @cached_property
     def coffee_by_code(self) -> DataFrame:
-        """The balance's single pass: staged rows summed per code, name and year, stored once."""
-        return cut_lineage(core.coffee_by_code(self.stage_coffee))
+        """The balance's single pass: staged rows summed per code, name and year.
+
+        Stored with a checkpoint when ``store_balance_pass`` is set, for jobs
+        that read it several times (the validation report); otherwise the
+        panel's own checkpoint materialises it once.
+        """
+        by_code = core.coffee_by_code(self.stage_coffee)
+        return cut_lineage(by_code) if self.store_balance_pass else by_code
 
     @cached_property
     def fact_coffee(self) -> DataFrame:
