@@ -122,38 +122,41 @@ def code_clash_audit(staged_xwalk: DataFrame, dim: DataFrame) -> DataFrame:
     ).select("usda_code", "mapped_iso3", "clash_country_id")
 
 
-def staged_kg_reconciliation(staged: DataFrame, staged_xwalk: DataFrame, dim: DataFrame,
+def staged_kg_reconciliation(by_code: DataFrame, staged_xwalk: DataFrame, dim: DataFrame,
                              fact_c: DataFrame) -> DataFrame:
     """Per kept attribute: staged kg, kg reaching the fact and kg lost to unmatched codes.
 
-    With unique crosswalk codes ``staged_kg = matched_kg + unmatched_kg``.
-    Staged rows are summed per (code, attribute) first, so the join to the
-    code map sees one row per code and attribute.
+    ``by_code`` is the balance summed per source code (and year), with one
+    kilogram column per attribute (:func:`roastery.operators.core.coffee_by_code`),
+    so the balance is read once for all three totals. With unique crosswalk
+    codes ``staged_kg = matched_kg + unmatched_kg``.
     """
-    spark = staged.sparkSession
+    spark = by_code.sparkSession
     attrs = spark.createDataFrame([(a,) for a, _ in MEASURES], "attribute string")
-    per_code = staged.groupBy("usda_code", "attribute").agg(F.sum("value_kg").alias("kg"))
     reached = code_to_country(staged_xwalk, dim).select("usda_code").distinct().withColumn("_reached", F.lit(True))
-    flagged = per_code.join(reached, "usda_code", "left")
-    by_attr = flagged.groupBy("attribute").agg(
-        F.sum("kg").alias("staged_kg"),
-        F.sum(F.when(F.col("_reached").isNull(), F.col("kg"))).alias("unmatched_kg"),
+    flagged = by_code.join(reached, "usda_code", "left")
+    unmatched = F.col("_reached").isNull()
+    totals = flagged.agg(
+        *[F.sum(c).alias(f"s{i}") for i, (_, c) in enumerate(MEASURES)],
+        *[F.sum(F.when(unmatched, F.col(c))).alias(f"u{i}") for i, (_, c) in enumerate(MEASURES)],
     )
-    matched_row = fact_c.agg(*[F.sum(c).alias(a) for a, c in MEASURES])
-    matched = matched_row.select(
+    matched_row = fact_c.agg(*[F.sum(c).alias(f"m{i}") for i, (_, c) in enumerate(MEASURES)])
+    per_attr = totals.crossJoin(F.broadcast(matched_row)).select(
         F.explode(
-            F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"`{a}`").alias("matched_kg")) for a, _ in MEASURES])
-        ).alias("m")
-    ).select("m.attribute", "m.matched_kg")
-    return (
-        attrs.join(by_attr, "attribute", "left")
-        .join(matched, "attribute", "left")
-        .select(
-            "attribute",
-            F.coalesce("staged_kg", F.lit(0.0)).alias("staged_kg"),
-            F.coalesce("matched_kg", F.lit(0.0)).alias("matched_kg"),
-            F.coalesce("unmatched_kg", F.lit(0.0)).alias("unmatched_kg"),
-        )
+            F.array(*[
+                F.struct(
+                    F.lit(a).alias("attribute"), F.col(f"s{i}").alias("staged_kg"),
+                    F.col(f"m{i}").alias("matched_kg"), F.col(f"u{i}").alias("unmatched_kg"),
+                )
+                for i, (a, _) in enumerate(MEASURES)
+            ])
+        ).alias("r")
+    ).select("r.*")
+    return attrs.join(F.broadcast(per_attr), "attribute", "left").select(
+        "attribute",
+        F.coalesce("staged_kg", F.lit(0.0)).alias("staged_kg"),
+        F.coalesce("matched_kg", F.lit(0.0)).alias("matched_kg"),
+        F.coalesce("unmatched_kg", F.lit(0.0)).alias("unmatched_kg"),
     )
 
 

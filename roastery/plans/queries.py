@@ -260,8 +260,8 @@ def code_clash_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def staged_kg_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged kg split into matched and unmatched kg per attribute."""
-    g = _graph(spark, sf_dir)
-    return quality.staged_kg_reconciliation(g.stage_coffee, g.stage_crosswalk, g.dim_country, g.fact_coffee)
+    g = TableGraph(RawSources(spark, sf_dir), store_balance_pass=True)
+    return quality.staged_kg_reconciliation(g.coffee_by_code, g.stage_crosswalk, g.dim_country, g.fact_coffee)
 
 
 def coffee_without_population(spark: SparkSession, sf_dir: str) -> DataFrame:
