@@ -1,9 +1,10 @@
 """Reporting queries behind the dashboard: headline, charts, ranking tables and drill-down.
 
 Each returns a DataFrame; top-k reports order by rank and break ties by
-``country_id`` so the cut-off is deterministic. ``position`` columns come
-from ``row_number`` over the *limited* rows only (Spark plans the sort and
-limit as a ``TakeOrderedAndProject``), so no window ever sees all rows.
+``country_id`` so the cut-off is deterministic. In top-k reports ``position``
+comes from ``row_number`` over the *limited* rows only (Spark plans the sort
+and limit as a ``TakeOrderedAndProject``); full sorted lists are numbered
+from a distributed sort (:func:`positions_in_order`). No window sees all rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.formatting import format_metric
 from roastery.functions.measures import kg_to_million_bags
+from roastery.session import cut_lineage
 
 # Dashboard drill-down: fact column -> metric label; exports are not shown.
 DRILLDOWN_METRICS = (
@@ -33,6 +35,32 @@ def top_k(df: DataFrame, order: list, k: int, position: str = "position") -> Dat
     return limited.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def positions_in_order(df: DataFrame, order: list, position: str = "position") -> DataFrame:
+    """Number every row 1, 2, ... in ``order`` without moving all rows into one task.
+
+    ``orderBy`` is a range-partitioned sort, so partition ``p`` holds a sorted,
+    contiguous slice; a row's position is the number of rows in earlier
+    partitions (a window over one row per partition) plus its place in its
+    own partition. The sorted rows are checkpointed so the range sort runs once.
+    """
+    ranked = cut_lineage(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
+        )
+    )
+    per_part = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first"))
+    offsets = per_part.select(
+        "_part",
+        "_first",
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return ranked.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("bigint").alias(position)
+    )
+
+
 def _by_rank(score: DataFrame) -> list:
     return [F.col("market_rank").asc(), F.col("country_id").asc()]
 
@@ -140,12 +168,12 @@ def country_list(panel: DataFrame, score: DataFrame) -> DataFrame:
     """Sorted country names for the picker with the default choice flagged.
 
     Names sort by code point (Spark compares UTF-8 bytes, which orders code
-    points the same way). The list holds one row per country, so its window
-    sees only as many rows as there are countries.
+    points the same way); positions come from a distributed sort
+    (:func:`positions_in_order`).
     """
     names = country_names(panel)
     chosen = default_country(panel, score)
-    ordered = names.withColumn("position", F.row_number().over(Window.orderBy("country_name")).cast("bigint"))
+    ordered = positions_in_order(names, [F.col("country_name")])
     return ordered.join(F.broadcast(chosen), F.col("country_name") == F.col("name"), "left").select(
         "position", "country_name", F.col("name").isNotNull().alias("is_default")
     )

@@ -213,3 +213,12 @@ def test_segments_follow_terciles_and_growth_bands(spark):
         g = r.cagr_5y_pct
         expected_m = "unknown" if g is None else "declining" if g < 0 else "steady" if g < 3 else "growing"
         assert s.momentum == expected_m and s.segment == f"{s.maturity} / {s.momentum}"
+
+
+def test_positions_follow_a_distributed_sort(spark):
+    from roastery.operators.reporting import positions_in_order
+
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).cast("string").alias("k")).repartition(7)
+    got = sorted((r.position, r.k) for r in positions_in_order(df, [F.col("k")]).collect())
+    assert [p for p, _ in got] == list(range(1, 5001))
+    assert [k for _, k in got] == sorted(k for _, k in got)
