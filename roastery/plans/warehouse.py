@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import analytics, core, quality, staging
-from roastery.sources.sinks import Warehouse, parquet_complete, parquet_sink
+from roastery.sources.sinks import Warehouse, jdbc_scan, jdbc_sink, parquet_complete, parquet_sink
 from roastery.sources.tables import RawSources
 
 _LOG = logging.getLogger(__name__)
@@ -244,3 +244,28 @@ def snapshot_restore(spark: SparkSession, source: str, wh: Warehouse) -> DataFra
         df = spark.read.parquet(f"{source.rstrip('/')}/{layer}.{name}")
         restored.append((f"{layer}.{name}", wh.replace(df, layer, name)))
     return table_counts(spark, restored)
+
+
+# Tables the dashboard reads, published to the serving database.
+PUBLISHED_TABLES = (
+    ("analytics", "consumption_per_capita"),
+    ("analytics", "global_trend"),
+    ("analytics", "market_score"),
+    ("analytics", "validation_report"),
+)
+
+
+def publish_to_database(wh: Warehouse, url: str, properties: dict[str, str] | None = None,
+                        batch_size: int = 10_000) -> DataFrame:
+    """Replace the dashboard's four tables in a relational database and report the rows read back.
+
+    Each table is written over JDBC in batches of ``batch_size`` rows (one
+    connection per partition, in parallel) under its own name, then read
+    back; the result is (table_name, row_count) per table.
+    """
+    spark = wh.spark
+    published = []
+    for layer, name in PUBLISHED_TABLES:
+        jdbc_sink(wh.read(layer, name), url, name, properties, batch_size)
+        published.append((name, jdbc_scan(spark, url, name, properties)))
+    return table_counts(spark, published)
