@@ -208,11 +208,19 @@ def market_score(panel: DataFrame, growth: DataFrame,
     )
 
 
-def market_score_history(panel: DataFrame, growth_hist: DataFrame) -> DataFrame:
-    """Market score and rank recomputed separately within every year of the panel."""
-    cand = panel.where((F.col("domestic_consumption_kg") > 0) & (F.col("population") > 0)).join(
-        growth_hist.select("country_id", "year", "cagr_5y_pct"), ["country_id", "year"], "left"
-    )
+def market_score_history(panel: DataFrame, growth_hist: DataFrame, last_years: int | None = None) -> DataFrame:
+    """Market score and rank recomputed separately within every year of the panel.
+
+    Years are scored independently, so ``last_years`` may restrict the work to
+    the latest that many candidate years without changing their results.
+    """
+    cand = panel.where((F.col("domestic_consumption_kg") > 0) & (F.col("population") > 0))
+    if last_years is not None:
+        newest = cand.agg(F.max("year").alias("_newest"))
+        cand = cand.crossJoin(F.broadcast(newest)).where(
+            F.col("year") > F.col("_newest") - F.lit(last_years)
+        ).drop("_newest")
+    cand = cand.join(growth_hist.select("country_id", "year", "cagr_5y_pct"), ["country_id", "year"], "left")
     scored = score_candidates(cand, by=["year"])
     return scored.select(
         "country_id", "year", "domestic_consumption_kg", "cagr_5y_pct", "size_score", "growth_score",

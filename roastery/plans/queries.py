@@ -209,7 +209,7 @@ def consumption_trend_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_movers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank change of each market between the previous and the latest year."""
     g = _graph(spark, sf_dir)
-    hist = analytics.market_score_history(g.consumption_per_capita, g.market_growth_history)
+    hist = analytics.market_score_history(g.consumption_per_capita, g.market_growth_history, last_years=2)
     return segments.rank_movers(hist)
 
 
