@@ -1,7 +1,8 @@
 """Sinks: Parquet copies, catalog tables in layers, JDBC tables and warehouse snapshots.
 
 Replacing a table writes a fresh version folder and only then points the
-catalog table at it. A write that dies half-way therefore leaves an
+catalog table at it (in one ``ALTER TABLE ... SET LOCATION`` when the table
+exists). A write that dies half-way therefore leaves an
 unreferenced folder behind, never a partial or doubled table, and a rerun
 simply writes a newer version. Tables read back from storage also cut the
 lineage of long plans, so later steps start from files, not from the whole
@@ -65,6 +66,10 @@ def read_year_partitioned(spark: SparkSession, table_path: str, columns: list[st
     return df.select(*columns)
 
 
+def _same_columns(a, b) -> bool:
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+
+
 class Warehouse:
     """Layered catalog tables (``staging``, ``core``, ``analytics``) stored under one root path.
 
@@ -110,10 +115,14 @@ class Warehouse:
         if key:
             require_empty(check_primary_key(written, key), f"{layer}.{name}")
         qualified = self.table_name(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(
-            f"{self.namespace(layer)}.{name}", path=path, source="parquet", schema=schema
-        )
+        plain = f"{self.namespace(layer)}.{name}"
+        if self.spark.catalog.tableExists(plain) and _same_columns(self.spark.table(plain).schema, schema):
+            # One catalog operation: readers see the old version or the new one, never no table.
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(plain)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.catalog.createTable(plain, path=path, source="parquet", schema=schema)
         return written
 
     def read(self, layer: str, name: str) -> DataFrame:
