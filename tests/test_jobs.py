@@ -222,3 +222,18 @@ def test_positions_follow_a_distributed_sort(spark):
     got = sorted((r.position, r.k) for r in positions_in_order(df, [F.col("k")]).collect())
     assert [p for p, _ in got] == list(range(1, 5001))
     assert [k for _, k in got] == sorted(k for _, k in got)
+
+
+def test_replacing_a_table_repoints_it(spark):
+    wh = Warehouse(spark, run_folder(spark, "wh-repoint"))
+    first = spark.createDataFrame([("A", 1)], "k string, v long")
+    second = spark.createDataFrame([("B", 2), ("C", 3)], "k string, v long")
+    wider = spark.createDataFrame([("D", 4, 1.5)], "k string, v long, w double")
+    wh.replace(first, "analytics", "probe")
+    old_version = wh.read("analytics", "probe")
+    wh.replace(second, "analytics", "probe")
+    assert _rows(wh.read("analytics", "probe")) == _rows(second)
+    assert _rows(old_version) == _rows(first)
+    wh.replace(wider, "analytics", "probe")
+    assert wh.read("analytics", "probe").columns == ["k", "v", "w"]
+    assert _rows(wh.read("analytics", "probe")) == _rows(wider)
