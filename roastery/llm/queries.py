@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastery.llm.folds import held_out
+from roastery.llm.language import identify_languages, learn_languages
 from roastery.llm.near_duplicates import near_duplicates
+from roastery.llm.pieces import decode_pieces, encode_pieces
+from roastery.llm.toxicity import learn_toxic_words, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +21,27 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component and keep flag of every document, linked from four-word shingles at 80 % similarity."""
     return near_duplicates(table(spark, folder, "documents"), width=4, percent=80)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; words are learned from labelled documents outside the held-out third."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out())
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = learn_toxic_words(docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, model, "doc_id", "held_out")
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document; languages are learned from documents outside the held-out third."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out())
+    found = identify_languages(docs, learn_languages(docs.where("not held_out")), "doc_id", "held_out")
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_share").alias("score"), "spans")
+
+
+def document_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document and the text decoded from them; the model defaults to one in TOKENIZER_DIR."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), path)
+    return decode_pieces(tokens.drop("text"), path, to="decoded")
