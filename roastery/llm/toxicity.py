@@ -24,7 +24,7 @@ from roastery.llm.textscan import Words, letters_only, text_slices, words_of
 COUNTERS = 1 << 20
 STEM_BYTES = 4
 #: Weight of the priors in words, and cost of a further word in a passage.
-PRIOR_WORDS = 50.0
+PRIOR_WORDS = 10.0
 WORD_COST = 1.0
 
 _LETTERS = letters_only()
