@@ -37,6 +37,9 @@ LABELLED = [
     (1, 0, 0, 3, 1.0, 40, 0.0, 30, 0.1, 1), (1, 0, 0, 2, 0.0, 0, 0.0, 0, 0.0, 1), (1, 0, 0, 25, 0.5, 4, 1.0, 4, 1.0, 1),
     (0, 1, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 1, 0, 12, 0.0, 1, 1.0, 9, 0.0, 0), (0, 1, 0, 70, 0.0, 60, 0.0, 0, 0.0, 0),
     (0, 1, 0, 30, 0.2, 80, 0.0, 4, 1.0, 0), (0, 1, 0, 5, 0.0, 50, 0.0, 50, 0.0, 0), (0, 1, 0, 150, 0.0, 90, 0.0, 120, 0.0, 0),
+    (0, 1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 1, 0, 1, 1.0, 1, 1.0, 8, 0.0, 0), (0, 1, 0, 9, 0.0, 1, 1.0, 10, 0.0, 0),
+    (0, 1, 0, 14, 0.0, 40, 0.0, 0, 0.0, 0), (0, 1, 0, 10, 0.1, 25, 0.0, 0, 0.0, 0), (0, 1, 0, 2, 0.0, 0, 0.0, 12, 0.0, 0),
+    (1, 0, 0, 10, 0.0, 9, 0.0, 10, 0.0, 1), (1, 0, 0, 3, 0.0, 1, 1.0, 12, 0.0, 1), (1, 0, 0, 2, 0.5, 50, 0.0, 8, 0.0, 1),
     (0, 0, 1, 8, 0.0, 3, 1.0, 50, 0.0, 0), (0, 0, 1, 60, 0.0, 45, 0.0, 2, 1.0, 0), (0, 0, 1, 2, 1.0, 2, 1.0, 2, 1.0, 0),
     (0, 0, 0, 60, 0.0, 5, 0.0, 70, 0.1, 1), (0, 0, 0, 25, 0.1, 60, 0.0, 3, 1.0, 1), (0, 0, 0, 12, 0.0, 40, 0.0, 50, 0.0, 1),
     (0, 0, 0, 7, 0.0, 2, 1.0, 45, 0.0, 1), (0, 0, 0, 16, 0.1, 2, 1.0, 2, 1.0, 1), (0, 0, 0, 110, 0.2, 0, 0.0, 0, 0.0, 1),

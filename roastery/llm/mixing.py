@@ -6,6 +6,8 @@ raked to each axis' target shares in turn, never above what a cell has, and each
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,22 +18,27 @@ SWEEPS = 8
 #: Axis values with a smaller share of all words are one group; this bounds the number of cells.
 RARE_SHARE = 0.001
 
-#: Topics by pattern, tried in this order; a text that matches none is prose.
-TOPIC_PATTERNS = {
-    "licensing": r"(?i)\b(licen[sc]ed?|copyright|all rights reserved)\b",
-    "contact": r"[\w.]+@[\w.]+\.\w+|\+\d[\d ()-]{7,}",
-    "tabular": r"\|[^|\n]*\|",
+#: Topics by the marks that name them, tried in this order; a text without any is prose.
+TOPIC_MARKS = {
+    "licensing": ("icensed under", "icense,", "ights reserved", "opyright"),
+    "contact": ("@",),
+    "tabular": (" | ",),
 }
 
 
 def topic_of(text: Column) -> Column:
-    """A coarse topic of a text by the patterns above."""
+    """A coarse topic of a whole text by the marks above."""
     found = F.when(text.isNull(), "prose")
-    for name, pattern in TOPIC_PATTERNS.items():
-        found = found.when(text.rlike(pattern), name)
+    for name, marks in TOPIC_MARKS.items():
+        found = found.when(reduce(Column.__or__, (text.contains(mark) for mark in marks)), name)
     return found.otherwise("prose")
 
 
+def count_words(text: Column) -> Column:
+    """Words between single spaces, which is enough to weigh documents; none in a null or blank text."""
+    return F.when(F.trim(text) != "", F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).otherwise(0)
+
+
 def _fold_rare(cells: DataFrame, axes: list[str]) -> DataFrame:
     """Give each axis a column ``to_<axis>`` in which values with few words are one, so that it has at most 1 / RARE_SHARE + 1."""
     total = F.broadcast(cells.agg(F.sum("words").alias("_all")))
@@ -61,6 +68,7 @@ def rake(cells: DataFrame, axes: dict[str, float], keep: float) -> DataFrame:
         for axis in axes:
             now = F.sum("weight").over(Window.partitionBy(axis))
             cells = cells.withColumn("weight", F.least("words", F.col("weight") * F.col(f"_want_{axis}") / now))
+        cells = cut_lineage(cells)  # plans of many windows take longer than their work
     return cells.drop(*(f"_want_{axis}" for axis in axes))
 
 
@@ -76,7 +84,7 @@ def mix_documents(docs: DataFrame, axes: dict[str, float], keep: float = 0.5, se
     """
     docs = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
     keys = {f"_axis{k}": F.coalesce(F.concat(F.lit("="), F.col(axis).cast("string")), F.lit("none")) for k, axis in enumerate(axes)}
-    docs = docs.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))).withColumns(keys)
+    docs = docs.withColumn("n_words", count_words(F.col("text"))).withColumns(keys)
     cells = _fold_rare(cut_lineage(docs.where("n_words > 0").groupBy(*keys).agg(F.sum("n_words").cast("double").alias("words"))), [*keys])
     to = {f"to_{key}": smoothing for key, smoothing in zip(keys, axes.values())}
     folded = rake(cells.groupBy(*to).agg(F.sum("words").alias("words")), to, keep)
