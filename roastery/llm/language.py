@@ -172,8 +172,10 @@ def identify_languages(docs: DataFrame, model: Languages, *keys: str) -> DataFra
     Whole texts are read. A span names its first word, counting runs of
     letters from 0, and its number of words. The main language holds most
     letters; its share of them is the score. A null text and one without a
-    letter are ``und`` with share 0. Ties go to the first language by name.
+    letter are ``und`` with share 0. Ties go to the first language by name. Keys named like
+    a result are replaced by it.
     """
-    kept = docs.select(*keys, F.col("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-2])
-    return kept.mapInArrow(_identify(model, list(keys)), f"{kinds}, language string, language_share double, spans {SPANS}")
+    keys = [k for k in keys if k not in ("language", "language_share", "spans")]
+    kept = docs.select(*dict.fromkeys((*keys, "text")), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keys).schema.fields)
+    return kept.mapInArrow(_identify(model, keys), f"{kinds}, language string, language_share double, spans {SPANS}")

@@ -143,7 +143,9 @@ def score_toxicity(docs: DataFrame, model: ToxicWords, *keys: str) -> DataFrame:
     Whole texts are scanned. Passages name their first and last word, counting
     runs of letters from 0. Null, empty and wordless texts score the share of
     toxic texts and have no passage. Nothing but the text enters the score.
+    Keys named like a result are replaced by it.
     """
-    kept = docs.select(*keys, F.col("text"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
-    return kept.mapInArrow(_score(model, list(keys)), f"{kinds}, toxicity double, passages {PASSAGES}")
+    keys = [k for k in keys if k not in ("toxicity", "passages")]
+    kept = docs.select(*dict.fromkeys((*keys, "text")))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keys).schema.fields)
+    return kept.mapInArrow(_score(model, keys), f"{kinds}, toxicity double, passages {PASSAGES}")
