@@ -16,6 +16,7 @@ MAX_REPEAT_PERCENT = 50
 LINE_TEXTS, LINE_SHARE = 10, 0.002
 #: A document is depleted if boilerplate lines hold more than this share of its words.
 DEPLETED_SHARE = 0.5
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -43,8 +44,11 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     step = step.withColumn("_low", low).withColumn("_repeats", F.expr("""sort_array(filter(transform(_windows, (w, i) ->
         if(shiftright(w, _bits) <=> shiftright(get(_windows, i - 1), _bits) or shiftright(w, _bits) <=> shiftright(get(_windows, i + 1), _bits),
            w & _low, -1L)), p -> p >= 0))""")).drop("_windows")
-    return step.withColumn("n_repeat_words", F.expr("""aggregate(transform(_repeats,
+    step = step.withColumn("n_repeat_words", F.expr("""aggregate(transform(_repeats,
         (p, i) -> least(3L, coalesce(get(_repeats, i + 1) - p, 3L))), 0L, (a, n) -> a + n)""")).drop("_repeats", "_bits", "_low")
+    # A filter on a statistic would otherwise be planned below these steps, with each step repeated inside the next.
+    step = step.withColumn("_all", F.explode(F.array(F.struct(*STATISTICS)))).drop(*STATISTICS)
+    return step.select("*", "_all.*").drop("_all")
 
 
 def base_failed() -> Column:
@@ -95,9 +99,8 @@ def rate_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, with their columns, without their boilerplate lines; n_chars follows the text."""
-    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     own = docs.select(F.struct("*").alias("_row"), "text", *_named(_text_keys(host)))
-    passed = with_text_statistics(own).where(~base_failed()).drop(*statistics[1:])
+    passed = with_text_statistics(own).where(~base_failed()).drop(*STATISTICS[1:])
     passed = (passed.join(boilerplate_lines(docs, host), ["_host", "_text"], "left")
               .where(F.coalesce("boilerplate_words", F.lit(0)) <= DEPLETED_SHARE * F.col("n_words")))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", _line_hash(line))), "\n")
