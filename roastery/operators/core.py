@@ -97,16 +97,11 @@ def fact_population(staged_pop: DataFrame, dim: DataFrame) -> DataFrame:
 def latest_release_cells(staged_with_release: DataFrame) -> DataFrame:
     """One row per (usda_code, year, attribute): the greatest value_kg of its latest release.
 
-    The latest release is the greatest (calendar_year, month). Both steps are
-    ``max`` aggregates over a struct, so a cell with many revisions is reduced
-    map-side instead of being sorted in one task.
+    The latest release is the greatest (calendar_year, month). One ``max``
+    over a struct finds it, so a cell with many revisions is reduced map-side.
     """
-    release = F.struct(F.col("calendar_year"), F.col("month"))
-    per_release = staged_with_release.groupBy("usda_code", "year", "attribute", "calendar_year", "month").agg(
-        F.max("value_kg").alias("value_kg")
-    )
-    latest = per_release.groupBy("usda_code", "year", "attribute").agg(
-        F.max(F.struct(release.alias("rel"), F.col("value_kg"))).alias("top")
+    latest = staged_with_release.groupBy("usda_code", "year", "attribute").agg(
+        F.max(F.struct("calendar_year", "month", "value_kg")).alias("top")
     )
     return latest.select("usda_code", "year", "attribute", F.col("top.value_kg").alias("value_kg"))
 

@@ -245,16 +245,15 @@ def release_activity(staged_with_release: DataFrame) -> DataFrame:
     """Per release (calendar_year, month): rows, distinct cells, revised cells and the largest lag.
 
     A cell is revised in a release when an earlier release also reported
-    it. The earliest release per cell is a ``min`` aggregate; a cell's row in a
-    release counts as a revision when that release is after the earliest.
+    it: its rows are summed per release first, then compared with the cell's
+    earliest release.
     """
     rel = F.struct("calendar_year", "month")
     cell = ["usda_code", "year", "attribute"]
     per_cell_release = staged_with_release.groupBy(*cell, "calendar_year", "month").agg(
         F.count(F.lit(1)).alias("_rows"), F.max(F.col("calendar_year") - F.col("year")).alias("_lag")
     )
-    first = per_cell_release.groupBy(*cell).agg(F.min(rel).alias("_first"))
-    marked = per_cell_release.join(first, cell).withColumn("_revised", rel > F.col("_first"))
+    marked = per_cell_release.withColumn("_revised", rel > F.min(rel).over(Window.partitionBy(*cell)))
     return marked.groupBy("calendar_year", "month").agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_cells"),

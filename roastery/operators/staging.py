@@ -21,7 +21,7 @@ from roastery.functions.parsing import (
     strip_blanks,
     whole_year_of,
 )
-from roastery.sources.tables import INPUT_FILE, INPUT_ROW, POPULATION_FIRST_YEAR, POPULATION_LAST_YEAR
+from roastery.sources.tables import INPUT_FILE, INPUT_ROW, year_columns
 
 # The four balance attributes the warehouse keeps, compared exactly (case and blanks count).
 KEPT_ATTRIBUTES = ("Domestic Consumption", "Production", "Imports", "Exports")
@@ -29,11 +29,6 @@ KEPT_ATTRIBUTES = ("Domestic Consumption", "Production", "Imports", "Exports")
 STAGED_COFFEE_COLUMNS = ("usda_code", "usda_name", "year", "attribute", "value", "value_kg")
 
 
-def year_columns(df: DataFrame) -> list[str]:
-    """Columns named ``y`` and four digits: the years of the wide population sheet."""
-    return [c for c in df.columns if len(c) == 5 and c[0] == "y" and c[1:].isdigit()]
-
-
 def _kept(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("attribute_description").isin(*KEPT_ATTRIBUTES))
 
@@ -116,11 +111,8 @@ def stage_crosswalk(raw: DataFrame) -> DataFrame:
 
 
 def _population_cells(raw: DataFrame) -> DataFrame:
-    years = year_columns(raw)
-    if not years:
-        years = [f"y{y}" for y in range(POPULATION_FIRST_YEAR, POPULATION_LAST_YEAR + 1)]
     return raw.unpivot(
-        ["country_code", "country_name"], years, "year_column", "cell"
+        ["country_code", "country_name"], year_columns(raw.columns), "year_column", "cell"
     ).select(
         normalize_code("country_code").alias("iso3"),
         F.col("country_name"),

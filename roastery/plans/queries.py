@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from roastery.operators import analytics, core, growth_checks, quality, reporting, segments, staging
 from roastery.plans import warehouse as wh_jobs
 from roastery.plans.tables import TableGraph
-from roastery.session import run_folder
-from roastery.sources.sinks import Warehouse, parquet_sink, read_year_partitioned, upsert_by_year
+from roastery.session import run_folder, source_folder
+from roastery.sources.sinks import Warehouse, append_changes, parquet_sink, read_newest
 from roastery.sources.tables import RawSources
 from roastery.streaming import balance_stream
 
@@ -135,10 +135,10 @@ def incremental_fact_coffee_merge(spark: SparkSession, sf_dir: str, split_year:
     base = stored.where(F.col("batch") == 0)
     increment = stored.where(F.col("batch") == 1)
     fact_path = f"{root}/fact_coffee"
-    upsert_by_year(spark, core.fact_coffee(base, g.stage_crosswalk, g.dim_country), fact_path, ["country_id", "year"])
+    append_changes(core.fact_coffee(base, g.stage_crosswalk, g.dim_country), fact_path, 0)
     _, recomputed = core.recompute_touched(stored, increment, g.stage_crosswalk, g.dim_country)
-    upsert_by_year(spark, recomputed.select(*core.FACT_COFFEE_COLUMNS), fact_path, ["country_id", "year"])
-    return read_year_partitioned(spark, fact_path, list(core.FACT_COFFEE_COLUMNS))
+    append_changes(recomputed.select(*core.FACT_COFFEE_COLUMNS), fact_path, 1)
+    return read_newest(spark, fact_path, ["country_id", "year"], list(core.FACT_COFFEE_COLUMNS))
 
 
 # analytics
@@ -383,14 +383,14 @@ def country_drilldown(spark: SparkSession, sf_dir: str, name: str | None = None)
 # warehouse jobs
 def stage_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage and save the four sources; returns their row counts."""
-    counts, _ = wh_jobs.stage_sources(RawSources(spark, sf_dir), run_folder(spark, "staged"))
+    counts, _ = wh_jobs.stage_sources(RawSources(spark, sf_dir), source_folder(spark, "staged", sf_dir))
     return counts
 
 
 def load_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load (or rebuild and load) the staged copies into the staging layer."""
     root = run_folder(spark, "warehouse")
-    return wh_jobs.load_staging(RawSources(spark, sf_dir), f"{root}/staged", Warehouse(spark, root))
+    return wh_jobs.load_staging(RawSources(spark, sf_dir), source_folder(spark, "staged", sf_dir), Warehouse(spark, root))
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -402,7 +402,7 @@ def rebuild_core_and_analytics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load staging, then rebuild core and analytics from the staging tables."""
     root = run_folder(spark, "warehouse")
     wh = Warehouse(spark, root)
-    wh_jobs.load_staging(RawSources(spark, sf_dir), f"{root}/staged", wh)
+    wh_jobs.load_staging(RawSources(spark, sf_dir), source_folder(spark, "staged", sf_dir), wh)
     return wh_jobs.rebuild_core_and_analytics(wh).report
 
 
@@ -432,14 +432,10 @@ def warehouse_snapshot_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # streaming
-def _balance_path(sf_dir: str) -> str:
-    return sf_dir
-
-
 def stream_stage_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the balance as a stream; returns the staged rows after all input is processed."""
     root = run_folder(spark, "stream-stage")
-    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    stream = balance_stream.read_balance_stream(spark, sf_dir)
     balance_stream.stream_stage_coffee(stream, f"{root}/staged", f"{root}/quarantine", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/staged")
 
@@ -448,16 +444,16 @@ def stream_fact_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the coffee fact current from the streamed balance; returns the fact table."""
     root = run_folder(spark, "stream-fact")
     g = _graph(spark, sf_dir)
-    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    stream = balance_stream.read_balance_stream(spark, sf_dir)
     balance_stream.stream_fact_coffee(stream, g.stage_crosswalk, g.dim_country, f"{root}/fact", f"{root}/checkpoint")
-    return read_year_partitioned(spark, f"{root}/fact", list(core.FACT_COFFEE_COLUMNS))
+    return read_newest(spark, f"{root}/fact", balance_stream.FACT_KEYS, list(core.FACT_COFFEE_COLUMNS))
 
 
 def stream_unmatched_coffee_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running list of unmatched (code, name) pairs from the streamed balance."""
     root = run_folder(spark, "stream-unmatched")
     g = _graph(spark, sf_dir)
-    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    stream = balance_stream.read_balance_stream(spark, sf_dir)
     balance_stream.stream_unmatched_coffee_codes(
         stream, g.stage_crosswalk, g.dim_country, f"{root}/pairs", f"{root}/checkpoint"
     )
@@ -467,10 +463,10 @@ def stream_unmatched_coffee_codes(spark: SparkSession, sf_dir: str) -> DataFrame
 def stream_revision_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Figures reported more than once, kept current from the streamed balance."""
     root = run_folder(spark, "stream-conflicts")
-    stream = balance_stream.read_balance_stream(spark, _balance_path(sf_dir))
+    stream = balance_stream.read_balance_stream(spark, sf_dir)
     balance_stream.stream_revision_conflicts(stream, f"{root}/conflicts", f"{root}/checkpoint")
-    return read_year_partitioned(
-        spark, f"{root}/conflicts",
+    return read_newest(
+        spark, f"{root}/conflicts", balance_stream.CELL_KEYS,
         ["usda_code", "year", "attribute", "n_rows", "n_values", "min_value_kg", "max_value_kg"],
     )
 

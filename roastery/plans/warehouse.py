@@ -12,13 +12,17 @@ is built.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import analytics, core, quality, staging
-from roastery.sources.sinks import Warehouse, jdbc_scan, jdbc_sink, parquet_complete, parquet_sink
+from roastery.session import cut_lineage
+from roastery.sources.sinks import Warehouse, jdbc_scan, jdbc_sink, parquet_sink
 from roastery.sources.tables import RawSources
 
 _LOG = logging.getLogger(__name__)
@@ -88,38 +92,51 @@ def table_counts(spark: SparkSession, named: list[tuple[str, DataFrame]], name_c
 
 
 def stage_sources(raw: RawSources, staged_root: str) -> tuple[DataFrame, DataFrame]:
-    """Clean the four sources, save each staged copy under ``staged_root``, report unmatched codes.
+    """Clean the four sources, save their staged copies as a new set under ``staged_root``, report unmatched codes.
 
     Returns ``(counts, unmatched_by_reason)``: one row per staged table with
-    its row count, and the audit of unmatched codes by reason. No catalog or
-    database is touched.
+    its row count, and the audit of unmatched codes by reason. The set takes
+    the place of earlier ones when its list of row counts is written, which
+    happens last. No catalog or database is touched.
     """
-    spark = raw.spark
-    staged = stage_all(raw)
-    written = {name: parquet_sink(df, f"{staged_root.rstrip('/')}/{name}") for name, df in staged.items()}
+    spark, root = raw.spark, staged_root.rstrip("/")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    written = {name: parquet_sink(df, f"{root}/sets/{version}/{name}") for name, df in stage_all(raw).items()}
     dim = core.dim_country(written["stage_country_codes"])
     reasons = quality.unmatched_by_reason(
         written["stage_coffee"], written["stage_population"], written["stage_crosswalk"], dim
     )
-    reasons = parquet_sink(reasons, f"{staged_root.rstrip('/')}/unmatched_by_reason")
+    reasons = parquet_sink(reasons, f"{root}/sets/{version}/unmatched_by_reason")
     log_unmatched(reasons)
-    counts = table_counts(spark, [(f"staging.{layer_name}", written[src]) for layer_name, src in STAGED_SETS])
+    counts = cut_lineage(table_counts(spark, [(f"staging.{layer_name}", written[src]) for layer_name, src in STAGED_SETS]))
+    counts.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}/finished")
     return counts, reasons
 
 
-def log_unmatched(reasons: DataFrame, shown: int = 25) -> None:
-    """Log each reason's code count and its first ``shown`` codes; the full sets are in the saved audit."""
-    per_reason = reasons.groupBy("reason").agg(
-        F.max("reason_count").alias("n"),
-        F.slice(F.sort_array(F.collect_list("code")), 1, shown).alias("first"),
-    )
-    for row in per_reason.orderBy("reason").collect():
-        _LOG.info("unmatched (%s): %d codes, first %s", row["reason"], row["n"], ", ".join(c or "NULL" for c in row["first"]))
-
-
-def staged_set_complete(spark: SparkSession, staged_root: str) -> bool:
-    """True when all four staged copies exist and their writes committed."""
-    return all(parquet_complete(spark, f"{staged_root.rstrip('/')}/{src}") for _, src in STAGED_SETS)
+def log_unmatched(reasons: DataFrame) -> None:
+    """Log every unmatched code with its reason, read from the saved audit one partition at a time."""
+    for row in reasons.select("reason", "code").orderBy("reason", "code").toLocalIterator():
+        _LOG.warning("unmatched (%s): %s", row["reason"], row["code"])
+
+
+def staged_set(spark: SparkSession, staged_root: str) -> dict[str, DataFrame] | None:
+    """The latest finished set of staged copies; None if there is none or if a table has lost or gained rows."""
+    root = staged_root.rstrip("/")
+    try:
+        finished = spark.read.parquet(f"{root}/finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = finished.where(F.col("version") == finished.agg(F.max("version")).first()[0]).collect()
+    expected = {row["table_name"]: row["row_count"] for row in latest}
+    try:
+        found = {src: spark.read.parquet(f"{root}/sets/{latest[0]['version']}/{src}") for _, src in STAGED_SETS}
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return found if all(found[src].count() == expected[f"staging.{name}"] for name, src in STAGED_SETS) else None
 
 
 def load_staging(raw: RawSources, staged_root: str, wh: Warehouse) -> DataFrame:
@@ -129,13 +146,11 @@ def load_staging(raw: RawSources, staged_root: str, wh: Warehouse) -> DataFrame:
     Returns (table_name, row_count) of the four staging tables as read.
     """
     spark = raw.spark
-    if not staged_set_complete(spark, staged_root):
+    staged = staged_set(spark, staged_root)
+    if staged is None:
         stage_sources(raw, staged_root)
-    loaded = []
-    for layer_name, src in STAGED_SETS:
-        df = spark.read.parquet(f"{staged_root.rstrip('/')}/{src}")
-        loaded.append((f"staging.{layer_name}", wh.replace(df, "staging", layer_name)))
-    return table_counts(spark, loaded)
+        staged = staged_set(spark, staged_root)
+    return table_counts(spark, [(f"staging.{name}", wh.replace(staged[src], "staging", name)) for name, src in STAGED_SETS])
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,8 +36,9 @@ def build_session(master: str = "local[*]", app_name: str = "roastery", shuffle_
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` / the context's checkpoint dir).
 
-    When the session names none (a local session, as in tests), a fresh
-    local folder is made and set as the checkpoint directory.
+    When a local session names none (as in tests), a fresh local folder is made
+    and set as the checkpoint directory. A cluster must name one: its machines
+    don't see each other's local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="roastery-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -56,6 +60,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def source_folder(spark: SparkSession, label: str, source: str) -> str:
+    """The folder under the shared folder that belongs to one source folder, the same for every job."""
+    return f"{shared_dir(spark)}/{label}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint in the shared folder and return it.
 

@@ -20,50 +20,28 @@ from roastery.operators.core import check_primary_key, require_empty
 
 
 def parquet_sink(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing the previous copy; return the read-back."""
+    """Write ``df`` as Parquet to the new folder ``path`` and return the read-back."""
     schema = df.schema
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def parquet_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a Parquet table whose write committed (a readable schema)."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+def append_changes(changes: DataFrame, table_path: str, batch_id: int) -> None:
+    """Add the current rows of changed keys to a table of changes, as batch ``batch_id``.
 
-
-def upsert_by_year(spark: SparkSession, updates: DataFrame, table_path: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` found in ``updates`` in a table partitioned by ``year``.
-
-    Only the year partitions that ``updates`` touches are rewritten (dynamic
-    partition overwrite); every other partition stays as written. The
-    changed rows are first stored in the checkpoint folder, so the rewrite
-    never reads the partitions it overwrites. Applying the same updates again
-    writes the same rows, which changes nothing. A missing table is created.
+    Nothing is rewritten or deleted. A batch that is written again after a
+    stop, whole or in part, adds rows equal to those it has, which
+    :func:`read_newest` reads as one.
     """
-    updates = updates.checkpoint(eager=True)
-    if updates.isEmpty():
-        return
-    if parquet_complete(spark, table_path):
-        current = read_year_partitioned(spark, table_path, updates.columns)
-        years = updates.select("year").distinct()
-        kept = current.join(years, "year", "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(table_path)
-    )
+    changes.write.mode("append").parquet(f"{table_path.rstrip('/')}/batch={batch_id:012d}")
 
 
-def read_year_partitioned(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`upsert_by_year`, with ``year`` back as bigint and columns in order."""
-    df = spark.read.parquet(table_path).withColumn("year", F.col("year").cast("bigint"))
-    return df.select(*columns)
+def read_newest(spark: SparkSession, table_path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """The row of the latest batch for every key of a table written by :func:`append_changes`."""
+    rest = [c for c in columns if c not in keys]
+    newest = F.max(F.struct(F.col("batch").cast("bigint").alias("batch"), *rest)).alias("_newest")
+    rows = spark.read.option("basePath", table_path).parquet(table_path).groupBy(*keys).agg(newest)
+    return rows.select(*(F.col(c) if c in keys else F.col(f"_newest.{c}") for c in columns))
 
 
 def _same_columns(a, b) -> bool:
@@ -110,7 +88,7 @@ class Warehouse:
         self.ensure_layer(layer)
         path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex}"
         schema = df.schema
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written = self.spark.read.schema(schema).parquet(path)
         if key:
             require_empty(check_primary_key(written, key), f"{layer}.{name}")

@@ -1,8 +1,9 @@
 """Raw source tables with declared schemas.
 
 The warehouse receives four raw sources. They are read with declared
-schemas (never inferred), so a drifted file fails loudly instead of silently
-changing types, and Catalyst prunes every column a job does not use.
+column types (never inferred), and Catalyst prunes every column a job does not
+use. The population sheet gains a column each year, so its years are taken from
+the files themselves.
 """
 
 from __future__ import annotations
@@ -16,10 +17,6 @@ CODE_CROSSWALK = "code_crosswalk"
 POPULATION_WIDE = "population_wide"
 COUNTRY_REGISTRY = "country_registry"
 
-# Population sheet years: one text column per year, named y1960 ... y2024.
-POPULATION_FIRST_YEAR = 1960
-POPULATION_LAST_YEAR = 2024
-
 _S = T.StringType()
 _L = T.LongType()
 
@@ -55,7 +52,6 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("indicator_name", _S),
             T.StructField("indicator_code", _S),
         ]
-        + [T.StructField(f"y{y}", _S) for y in range(POPULATION_FIRST_YEAR, POPULATION_LAST_YEAR + 1)]
     ),
     COUNTRY_REGISTRY: T.StructType(
         [
@@ -82,14 +78,26 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def year_columns(names: list[str]) -> list[str]:
+    """Names made of ``y`` and four digits, in order: the years of the wide population sheet."""
+    return sorted(c for c in names if len(c) == 5 and c[0] == "y" and c[1:].isdigit())
+
+
 def read_raw(spark: SparkSession, base: str, name: str, with_input_order: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
+    The population sheet also has a text column for every year that any of
+    its files has.
+
     ``with_input_order`` adds ``_input_file`` and ``_input_row`` from the
     Parquet file metadata, so "first row in input order" can be decided
     without a single-partition sort.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    path, schema = table_path(base, name), SCHEMAS[name]
+    if name == POPULATION_WIDE:
+        years = year_columns(spark.read.option("mergeSchema", "true").parquet(path).columns)
+        schema = T.StructType([*schema.fields, *(T.StructField(y, _S) for y in years)])
+    df = spark.read.schema(schema).parquet(path)
     if with_input_order:
         df = df.select(
             "*",

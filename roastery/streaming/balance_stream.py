@@ -8,8 +8,8 @@ checkpoint folder and can be stopped and started again at any point:
   the file sink, whose commit log makes each micro-batch land exactly once.
 * :func:`stream_fact_coffee` and :func:`stream_revision_conflicts` keep a
   streaming aggregate (state for every key, no watermark, so rows for any
-  year are accepted however late) and upsert the changed keys into a table
-  partitioned by year; only the touched year partitions are rewritten.
+  year are accepted however late) and append the changed keys' new rows; the
+  latest row of a key counts, so a repeated batch changes nothing.
 * :func:`stream_unmatched_coffee_codes` de-duplicates unmatched
   (code, name) pairs in state and appends each new pair once.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import core, staging
-from roastery.sources.sinks import upsert_by_year
+from roastery.sources.sinks import append_changes
 from roastery.sources.tables import COFFEE_BALANCE, SCHEMAS
 
 FACT_KEYS = ["country_id", "year"]
@@ -34,13 +34,13 @@ def read_balance_stream(spark: SparkSession, folder: str, pattern: str = f"{COFF
                         files_per_batch: int | None = None) -> DataFrame:
     """The balance as a stream of Parquet files appended to ``folder``, with the declared raw schema.
 
-    ``pattern`` selects the balance's files among others in the folder; a
-    new file matching it is picked up by the next micro-batch.
+    ``pattern`` selects the balance's files, or folders of part files, among
+    others in the folder; a new part is picked up by the next micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[COFFEE_BALANCE]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS[COFFEE_BALANCE])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(writer) -> None:
@@ -74,9 +74,8 @@ def stream_fact_coffee(stream: DataFrame, staged_xwalk: DataFrame, dim: DataFram
 
     Streamed rows are staged, resolved to countries through a static code
     map and summed per (country_id, year) in state. Each micro-batch emits
-    the changed country-years with their new totals, which are upserted.
+    the changed country-years with their new totals.
     """
-    spark = stream.sparkSession
     codes = core.code_to_country(staged_xwalk, dim)
     reached = staging.stage_coffee(stream).join(codes, "usda_code")
     totals = reached.groupBy(*FACT_KEYS).agg(
@@ -84,7 +83,7 @@ def stream_fact_coffee(stream: DataFrame, staged_xwalk: DataFrame, dim: DataFram
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_year(spark, batch, table_path, FACT_KEYS)
+        append_changes(batch, table_path, batch_id)
 
     _run(
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -98,7 +97,6 @@ def stream_revision_conflicts(stream: DataFrame, table_path: str, checkpoint: st
     after the first report it arrives. Distinct values are kept as a set per
     cell (a figure has a handful of revisions).
     """
-    spark = stream.sparkSession
     cells = staging.stage_coffee(stream).groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.size(F.collect_set("value_kg")).cast("bigint").alias("n_values"),
@@ -107,7 +105,7 @@ def stream_revision_conflicts(stream: DataFrame, table_path: str, checkpoint: st
     ).where(F.col("n_rows") >= 2)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_year(spark, batch, table_path, CELL_KEYS)
+        append_changes(batch, table_path, batch_id)
 
     _run(cells.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
 

@@ -12,7 +12,7 @@ from roastery.plans import warehouse as jobs
 from roastery.plans.tables import TableGraph
 from roastery.session import run_folder
 from roastery.sources.csv import csv_scan, csv_scan_columns, csv_scan_preamble
-from roastery.sources.sinks import Warehouse, read_year_partitioned
+from roastery.sources.sinks import Warehouse, read_newest
 from roastery.sources.tables import COFFEE_BALANCE, RawSources, read_raw
 from roastery.streaming import balance_stream
 
@@ -106,10 +106,10 @@ def test_streams_survive_restarts_over_many_files(spark):
     assert _rows(spark.read.parquet(f"{root}/staged")) == _rows(g.stage_coffee)
     assert _rows(spark.read.parquet(f"{root}/quarantine")) == _rows(
         staging.coffee_rejected_rows(read_raw(spark, src, COFFEE_BALANCE)))
-    fact = read_year_partitioned(spark, f"{root}/fact", list(core.FACT_COFFEE_COLUMNS))
+    fact = read_newest(spark, f"{root}/fact", balance_stream.FACT_KEYS, list(core.FACT_COFFEE_COLUMNS))
     assert _rows(fact) == _rows(g.fact_coffee)
     cols = ["usda_code", "year", "attribute", "n_rows", "n_values", "min_value_kg", "max_value_kg"]
-    conflicts = read_year_partitioned(spark, f"{root}/conflicts", cols)
+    conflicts = read_newest(spark, f"{root}/conflicts", balance_stream.CELL_KEYS, cols)
     from roastery.operators.quality import revision_conflicts
 
     assert _rows(conflicts) == _rows(revision_conflicts(g.stage_coffee))
