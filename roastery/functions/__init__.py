@@ -1,47 +1 @@
-"""Column expressions: text parsing, unit conversion, growth maths and formatting."""
-
-from roastery.functions.parsing import (
-    normalize_code,
-    null_if_blank,
-    reads_as_number,
-    split_point,
-    strip_blanks,
-    to_number,
-    to_whole,
-    to_whole_year,
-)
-from roastery.functions.measures import (
-    BAG_KG,
-    bags_to_kg,
-    cagr,
-    kg_to_million_bags,
-    pct_change,
-    round_half_away,
-    safe_ratio,
-    supply_position,
-    weighted_score,
-)
-from roastery.functions.formatting import format_metric, label_value, map_labels
-
-__all__ = [
-    "BAG_KG",
-    "bags_to_kg",
-    "cagr",
-    "format_metric",
-    "kg_to_million_bags",
-    "label_value",
-    "map_labels",
-    "normalize_code",
-    "null_if_blank",
-    "pct_change",
-    "reads_as_number",
-    "round_half_away",
-    "safe_ratio",
-    "split_point",
-    "strip_blanks",
-    "supply_position",
-    "to_number",
-    "to_whole",
-    "to_whole_year",
-    "weighted_score",
-]
+"""Column expressions: parsing, measures and formatting."""
