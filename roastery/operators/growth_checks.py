@@ -135,3 +135,39 @@ def trend_forecast(panel: DataFrame, growth: DataFrame, window_years: int = 10,
     return fit.select(
         "country_id", "n_years", F.col("b").alias("slope_kg_per_year"), (at_latest + F.col("b")).alias("forecast_kg")
     )
+
+
+def recommendation_backtest(scored: DataFrame, panel: DataFrame, picks: int = 3, years: int = 5) -> DataFrame:
+    """Growth of each year's ``picks`` best-ranked markets against all scored markets over the next ``years`` years.
+
+    ``scored`` is the market score of every year. A market without consumption
+    exactly ``years`` later is left out of both sums, and no other market takes
+    its place among the picks. Years whose outcome lies past the latest scored
+    year have no row. ``scored`` is read several times; pass stored rows.
+    """
+    now = scored.select("country_id", "year", "market_rank", "domestic_consumption_kg")
+    later = panel.where(F.col("domestic_consumption_kg").isNotNull()).select(
+        "country_id", (F.col("year") - years).alias("year"), F.col("domestic_consumption_kg").alias("later_kg")
+    )
+
+    def growth(markets: DataFrame, count: str, pct: str) -> DataFrame:
+        change = F.lit(100.0) * (F.sum("later_kg") / F.sum("domestic_consumption_kg") - F.lit(1.0))
+        return markets.join(later, ["country_id", "year"]).groupBy("year").agg(
+            F.count(F.lit(1)).alias(count), change.alias(pct)
+        )
+
+    best_first = Window.partitionBy("year").orderBy("market_rank", "country_id")
+    picked = now.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= picks)
+    last = now.agg(F.max("year").alias("last"))
+    return (
+        now.select("year").distinct()
+        .crossJoin(F.broadcast(last)).where(F.col("year") + years <= F.col("last"))
+        .join(growth(picked, "n_picks", "picks_growth_pct"), "year", "left")
+        .join(growth(now, "n_markets", "market_growth_pct"), "year", "left")
+        .select(
+            "year", F.coalesce("n_picks", F.lit(0)).cast("bigint").alias("n_picks"),
+            F.coalesce("n_markets", F.lit(0)).cast("bigint").alias("n_markets"),
+            "picks_growth_pct", "market_growth_pct",
+            (F.col("picks_growth_pct") > F.col("market_growth_pct")).alias("beat_market"),
+        )
+    )

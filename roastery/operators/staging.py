@@ -193,6 +193,12 @@ def stage_country_codes(raw: DataFrame) -> DataFrame:
     )
 
 
+def registry_labels(raw: DataFrame) -> DataFrame:
+    """Every label of every registry row, repeats of a code included, as (iso3, label)."""
+    labels = F.explode(F.array("label_en", "label_fr", "label_sp")).alias("label")
+    return _registry_keyed(raw).where(F.col("iso3").isNotNull()).select("iso3", labels)
+
+
 def country_registry_rejects(raw: DataFrame) -> DataFrame:
     """Registry rows that staging discards: 'no iso3', or 'repeated iso3' after an earlier row."""
     keyed = _registry_keyed(raw)

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.operators import analytics, core, growth_checks, quality, reporting, segments, staging
+from roastery.operators import (
+    analytics, core, growth_checks, quality, regions, reporting, segments, staging, suggestions,
+)
 from roastery.plans import warehouse as wh_jobs
 from roastery.plans.tables import TableGraph
-from roastery.session import run_folder, source_folder
+from roastery.session import cut_lineage, run_folder, source_folder
 from roastery.sources.sinks import Warehouse, append_changes, parquet_sink, read_newest
 from roastery.sources.tables import RawSources
 from roastery.streaming import balance_stream
@@ -479,3 +481,23 @@ def world_supply_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def import_dependency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Self-sufficiency and net-import reliance of each scored market."""
     return segments.import_dependency(_graph(spark, sf_dir).market_score)
+
+
+def regional_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Consumption and kilograms per person of every region and income group, per year."""
+    g, raw = _graph(spark, sf_dir), RawSources(spark, sf_dir)
+    return regions.regional_demand(g.fact_coffee, g.stage_population, regions.group_members(raw.area_groups))
+
+
+def recommendation_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each year's three recommended markets outgrew all scored markets over the next five years."""
+    g = _graph(spark, sf_dir)
+    scored = cut_lineage(analytics.market_score_history(g.consumption_per_capita, g.market_growth_history))
+    return growth_checks.recommendation_backtest(scored, g.consumption_per_capita)
+
+
+def crosswalk_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A country for each source code that the crosswalk does not resolve, found by name."""
+    g, raw = _graph(spark, sf_dir), RawSources(spark, sf_dir)
+    labels = staging.registry_labels(raw.country_registry)
+    return suggestions.crosswalk_suggestions(g.stage_coffee, g.stage_crosswalk, g.dim_country, labels)

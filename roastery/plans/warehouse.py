@@ -15,9 +15,11 @@ import logging
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import analytics, core, quality, staging
@@ -242,6 +244,58 @@ def build_warehouse(raw: RawSources, wh: Warehouse, steps: int | None = None) ->
     return rebuild_core_and_analytics(wh, None if steps is None else budget, staged=written)
 
 
+# Tables whose changes a refresh reports, with their keys.
+REPORTED_CHANGES = (
+    ("core", "dim_country", ["country_id"]),
+    ("core", "fact_coffee", ["country_id", "year"]),
+    ("core", "fact_population", ["country_id", "year"]),
+    ("analytics", "consumption_per_capita", ["country_id", "year"]),
+    ("analytics", "global_trend", ["year"]),
+    ("analytics", "market_growth", ["country_id"]),
+    ("analytics", "market_score", ["country_id"]),
+)
+
+
+def _differs(column: str, kind: str, tolerance: float) -> Column:
+    old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
+    if kind != "double":
+        return ~old.eqNullSafe(new)
+    apart = F.abs(old - new) > F.greatest(F.abs(old), F.abs(new)) * tolerance
+    return ~old.eqNullSafe(new) & F.coalesce(apart, F.lit(True))
+
+
+def table_changes(old: DataFrame, new: DataFrame, keys: list[str], tolerance: float = 1e-9) -> DataFrame:
+    """One row counting the keys inserted, deleted, updated and unchanged between two versions of a table.
+
+    NULL equals NULL; doubles are equal within ``tolerance`` of the larger, since sums depend on the order of rows.
+    """
+    rest = [(c, kind) for c, kind in new.dtypes if c not in keys]
+    old, new = (df.select(*keys, F.struct(*(c for c, _ in rest)).alias(side)) for df, side in ((old, "old"), (new, "new")))
+    changed = reduce(or_, (_differs(c, kind, tolerance) for c, kind in rest))
+    state = (
+        F.when(F.col("old").isNull(), F.lit("inserted")).when(F.col("new").isNull(), F.lit("deleted"))
+        .when(changed, F.lit("updated")).otherwise(F.lit("unchanged"))
+    )
+    states = old.join(new, keys, "full_outer").select(state.alias("state"))
+    return states.agg(*(F.count_if(F.col("state") == s).alias(f"n_{s}") for s in ("inserted", "deleted", "updated", "unchanged")))
+
+
+def refresh_warehouse(raw: RawSources, wh: Warehouse) -> DataFrame:
+    """Bring an existing warehouse up to date with a new full delivery and count what changed in each table.
+
+    Revisions reach back to any year and a new population year moves the
+    latest year, so all 13 tables are rebuilt; delivering the same data again
+    reports no changes.
+    """
+    before = {name: wh.current_version(layer, name) for layer, name, _ in REPORTED_CHANGES}
+    after = build_warehouse(raw, wh).tables
+    changes = (
+        table_changes(before[name], after[(layer, name)], keys).select(F.lit(name).alias("table_name"), "*")
+        for layer, name, keys in REPORTED_CHANGES
+    )
+    return reduce(DataFrame.unionByName, changes)
+
+
 def snapshot_export(wh: Warehouse, target: str) -> DataFrame:
     """Write every warehouse table to ``target/layer.table`` as Parquet; return names and row counts."""
     spark = wh.spark

@@ -106,6 +106,12 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, name))
 
+    def current_version(self, layer: str, name: str) -> DataFrame:
+        """The table as it is now; keeps reading this version when the table is replaced."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, name)}")
+        location = described.where("col_name = 'Location'").first()["data_type"]
+        return self.spark.read.schema(self.read(layer, name).schema).parquet(location)
+
     def tables(self) -> list[tuple[str, str]]:
         """(layer, table) of every table currently registered in this warehouse's layers."""
         out = []

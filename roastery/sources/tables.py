@@ -16,6 +16,7 @@ COFFEE_BALANCE = "coffee_balance"
 CODE_CROSSWALK = "code_crosswalk"
 POPULATION_WIDE = "population_wide"
 COUNTRY_REGISTRY = "country_registry"
+AREA_GROUPS = "area_groups"
 
 _S = T.StringType()
 _L = T.LongType()
@@ -66,6 +67,13 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("geo_point_2d", _S),
         ]
     ),
+    AREA_GROUPS: T.StructType(
+        [
+            T.StructField("area_code", _S),
+            T.StructField("group_type", _S),
+            T.StructField("group_code", _S),
+        ]
+    ),
 }
 
 # Columns that carry the input order of a row: file, then position in the file.
@@ -108,7 +116,7 @@ def read_raw(spark: SparkSession, base: str, name: str, with_input_order: bool =
 
 
 class RawSources:
-    """The four raw sources of one warehouse build, read lazily from a folder."""
+    """The four raw sources of one warehouse build and the list of area groups, read lazily from a folder."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -129,3 +137,7 @@ class RawSources:
     @property
     def country_registry(self) -> DataFrame:
         return read_raw(self.spark, self.base, COUNTRY_REGISTRY, with_input_order=True)
+
+    @property
+    def area_groups(self) -> DataFrame:
+        return read_raw(self.spark, self.base, AREA_GROUPS)
