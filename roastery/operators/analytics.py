@@ -175,7 +175,8 @@ def percentile_specs() -> list[RankSpec]:
     """Size (latest consumption) and growth (five-year rate, missing as -999) percentile scores."""
     return [
         RankSpec("size_score", "domestic_consumption_kg", percent=True),
-        RankSpec("growth_score", F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH)), percent=True),
+        RankSpec("growth_score", F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH)), percent=True,
+                 lowest=MISSING_GROWTH),
     ]
 
 

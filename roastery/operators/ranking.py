@@ -6,9 +6,9 @@ here are computed instead from value counts:
 
 1. count rows per distinct value (a partial aggregate, so a value shared by a
    third of all rows is still one row after the map side);
-2. cut the value range into ordered buckets at approximate quantiles (a small
-   boundary list, the same sampling idea as ``repartitionByRange``), taken once
-   so every recomputation assigns the same bucket;
+2. put each value into a bucket that depends on the value alone and never falls
+   as values rise (equal steps of its logarithm), so nothing is sampled or
+   collected first and the number of buckets has no ceiling;
 3. add up the counts of all lower buckets (a window over one row per bucket)
    and the counts below each value inside its bucket (a window partitioned by
    bucket, so many tasks share the work);
@@ -37,39 +37,37 @@ class RankSpec:
     ``descending`` ranks the greatest value first; ``dense`` gives gap-free
     ranks (``dense_rank``); ``percent`` gives ``(rank - 1) / (n - 1)``, 0 for
     a single row (``percent_rank``). The value must be numeric and non-NULL.
+    ``lowest`` names a value below all others that many rows may share (a
+    stand-in for missing figures): their ``percent`` rank is 0 whatever the
+    other rows are, so they are spread over tasks instead of meeting in one.
     """
 
     def __init__(self, out: str, value: Column | str, descending: bool = False, dense: bool = False,
-                 percent: bool = False):
+                 percent: bool = False, lowest: float | None = None):
         self.out = out
         self.value = F.col(value) if isinstance(value, str) else value
         self.descending = descending
         self.dense = dense
         self.percent = percent
+        self.lowest = lowest
 
     def key(self) -> Column:
         return (-self.value if self.descending else self.value).cast("double")
 
 
-def _thin(bounds: Sequence[float], distinct: int, buckets: int, values_per_bucket: int) -> list[float]:
-    """Keep enough sampled boundaries for about ``values_per_bucket`` distinct values per bucket."""
-    wanted = min(buckets, max(1, -(-distinct // values_per_bucket)))
-    if wanted <= 1:
-        return []
-    step = buckets / wanted
-    picked = [bounds[min(len(bounds) - 1, int(round(k * step)) - 1)] for k in range(1, wanted)] if bounds else []
-    return sorted({float(x) for x in picked})
+def value_bucket(key: Column, steps: int) -> Column:
+    """A whole number that never falls as ``key`` rises: ``steps`` buckets for each e-fold of the size of ``key`` plus one."""
+    return F.floor(F.signum(key) * F.log1p(F.abs(key)) * F.lit(float(steps)))
 
 
-def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 256,
-                values_per_bucket: int = 50_000) -> DataFrame:
+def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), steps: int = 4096) -> DataFrame:
     """Rank of every distinct (group, metric, value): ``1 +`` rows (or values) strictly before it.
 
     All ``specs`` are ranked in one pass: their values are stacked as
-    (metric, value) pairs, so one count and one boundary sample serve every
-    metric. Each group gets about one bucket per ``values_per_bucket``
-    distinct values (at most ``buckets``). Returns ``by..., _metric,
-    _rank_key, rank, value_rows, group_rows``.
+    (metric, value) pairs, so one count serves every metric. ``steps`` sets
+    how finely values are dealt to tasks (see :func:`value_bucket`); it never
+    changes a rank. Returns ``by..., _metric, _rank_key, rank, value_rows,
+    group_rows``.
     """
     by = list(by)
     stacked = df.select(
@@ -86,22 +84,7 @@ def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = ()
         n_col = F.when(F.col(_METRIC).isin(*dense_ids), F.lit(1).cast("bigint")).otherwise(n_col)
     counts = counts.withColumn(_N, n_col)
 
-    fractions = [i / buckets for i in range(1, buckets)]
-    bound_rows = counts.groupBy(*groups).agg(
-        F.percentile_approx(_KEY, fractions, 10000).alias("b"), F.count(F.lit(1)).alias("d")
-    ).collect()
-    spark = df.sparkSession
-    types = dict(df.select(*by).dtypes) if by else {}
-    schema = ", ".join([f"`{c}` {types[c]}" for c in by] + [f"{_METRIC} int", "_bounds array<double>"])
-    bounds_df = spark.createDataFrame(
-        [tuple(r[c] for c in groups) + (_thin(r["b"] or [], r["d"], buckets, values_per_bucket),) for r in bound_rows],
-        schema,
-    )
-    keyed = counts.join(F.broadcast(bounds_df), groups, "left")
-    bounds_col = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
-    bucketed = keyed.select(
-        *groups, _KEY, _N, "value_rows", F.size(F.filter(bounds_col, lambda b: b < F.col(_KEY))).alias(_BUCKET)
-    )
+    bucketed = counts.withColumn(_BUCKET, value_bucket(F.col(_KEY), steps))
     per_bucket = bucketed.groupBy(*groups, _BUCKET).agg(F.sum(_N).alias("_bucket_n"), F.sum("value_rows").alias("_rows"))
     offsets = per_bucket.select(
         *groups,
@@ -132,18 +115,21 @@ def value_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = ()
     )
 
 
-def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), buckets: int = 256,
-               values_per_bucket: int = 50_000) -> DataFrame:
+def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (), steps: int = 4096) -> DataFrame:
     """Add one exact rank column per spec, computed in a single pass (see :func:`value_ranks`)."""
     by = list(by)
-    ranks = value_ranks(df, specs, by, buckets, values_per_bucket)
+    ranks = value_ranks(df, specs, by, steps)
     out = df
     for i, sp in enumerate(specs):
         key_col = f"_rank_key_{i}"
         r = ranks.where(F.col(_METRIC) == i).select(
             *by, F.col(_KEY).alias(key_col), F.col("rank").alias("_r"), F.col("group_rows").alias("_n")
         )
-        out = out.withColumn(key_col, sp.key()).join(r, [*by, key_col], "left")
+        key = sp.key()
+        if sp.lowest is not None:
+            # Keys below the lowest value match no rank, which leaves the result at 0.
+            key = F.when(key == sp.lowest, F.lit(sp.lowest - 1) - F.monotonically_increasing_id() % 4096).otherwise(key)
+        out = out.withColumn(key_col, key).join(r, [*by, key_col], "left")
         if sp.percent:
             n = F.col("_n")
             result = F.when(n > 1, (F.col("_r") - F.lit(1)).cast("double") / (n - F.lit(1)).cast("double")).otherwise(
@@ -156,10 +142,9 @@ def with_ranks(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (),
 
 
 def with_rank(df: DataFrame, value: Column | str, out: str, by: Sequence[str] = (), descending: bool = False,
-              dense: bool = False, percent: bool = False, buckets: int = 256,
-              values_per_bucket: int = 50_000) -> DataFrame:
+              dense: bool = False, percent: bool = False, steps: int = 4096) -> DataFrame:
     """Add one exact rank column ``out`` (see :class:`RankSpec`)."""
-    return with_ranks(df, [RankSpec(out, value, descending, dense, percent)], by, buckets, values_per_bucket)
+    return with_ranks(df, [RankSpec(out, value, descending, dense, percent)], by, steps)
 
 
 def with_approx_percent_rank(df: DataFrame, value: Column | str, out: str, resolution: int = 500,

@@ -5,8 +5,7 @@ or from other tables, and hands the same DataFrame object to every consumer.
 Sharing the objects lets Spark reuse identical shuffle stages inside one
 plan. The joined panel rows are stored with a reliable checkpoint when first
 used; the balance summed per (code, name, year), the only pass over the
-largest input, is stored too when a job reads it several times. The exact ranks also run a
-small boundary-sampling job (see :mod:`roastery.operators.ranking`).
+largest input, is stored too when a job reads it several times.
 """
 
 from __future__ import annotations

@@ -91,7 +91,7 @@ def _window_ranks(df, col):
 def test_bucketed_ranks_equal_plain_windows(spark, n, distinct):
     df = spark.range(n).select(F.col("id").alias("i"), ((F.col("id") * 7919) % distinct).cast("double").alias("v"))
     ranked = with_ranks(df, [RankSpec("pr", "v", percent=True), RankSpec("dr", "v", descending=True, dense=True)],
-                        buckets=8, values_per_bucket=5)
+                        steps=8)
     got = {r.i: (r.pr, r.dr) for r in ranked.collect()}
     assert got == _window_ranks(df, "v")
 
@@ -104,8 +104,7 @@ def test_bucketed_ranks_within_groups(spark):
 
     w = Window.partitionBy("g").orderBy("v")
     expected = {r.i: r.pr for r in df.select("i", F.percent_rank().over(w).alias("pr")).collect()}
-    got = {r.i: r.pr for r in with_ranks(df, [RankSpec("pr", "v", percent=True)], by=["g"], buckets=4,
-                                         values_per_bucket=3).collect()}
+    got = {r.i: r.pr for r in with_ranks(df, [RankSpec("pr", "v", percent=True)], by=["g"], steps=4).collect()}
     assert got == expected
 
 
