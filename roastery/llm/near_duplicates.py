@@ -5,6 +5,10 @@ the leading-zero count and the first mantissa bits are kept (16 bits). Bands
 of registers name the documents that may be alike. Those documents meet in
 tasks of bounded size, where the register estimate, corrected for registers
 that agree by chance, picks the pairs whose sets are compared in full.
+
+In a large group each document first meets one that it shares most bands
+with. That links nearly all of them, and only documents that stay apart meet
+the rest of the group.
 """
 
 from __future__ import annotations
@@ -21,12 +25,13 @@ from roastery.llm.components import connected_components
 from roastery.llm.textscan import mix, run_positions, space_separated, text_slices, words_of
 from roastery.session import cut_lineage
 
-BANDS, ROWS = 24, 6
+#: Two sets at the threshold of 80 % share no band once in 57,000 times.
+BANDS, ROWS = 36, 6
 MANTISSA_BITS = 10
 #: Texts and documents that meet in one task.
 BLOCK_TEXT_BYTES = 16 << 20
 BLOCK_DOCUMENTS = 1024
-#: The estimate may fall this far below the threshold: over four standard deviations at 144 registers.
+#: The estimate may fall this far below the threshold: over five standard deviations at 216 registers.
 ESTIMATE_MARGIN = 0.15
 
 _DRAWS = np.random.default_rng(11)
@@ -89,11 +94,12 @@ def _signatures(width: int):
     return of_batches
 
 
-def link_sets(sets: list[np.ndarray], regs: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the first set it is connected to through links of at least ``percent`` Jaccard similarity.
+def link_sets(sets: list[np.ndarray], regs: np.ndarray, known: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (two arrays of positions) that connect all sets of at least ``percent`` Jaccard similarity.
 
     The register estimate drops hopeless pairs; the rest are counted on full
-    sets. Pairs that are connected already need no count.
+    sets. Pairs that are connected already need no count; sets of the same
+    ``known`` group are from the start.
     """
     n = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), n)
@@ -102,10 +108,12 @@ def link_sets(sets: list[np.ndarray], regs: np.ndarray, percent: int) -> np.ndar
     many = np.bincount(token)
     first, at = np.cumsum(many) - many, np.cumsum(n) - n
     chance = 2.0 ** -MANTISSA_BITS
-    root = np.arange(len(sets))
+    _, heads, group = np.unique(known, return_index=True, return_inverse=True)
+    root = heads[group]
     for k in range(len(sets) - 1):
-        alike = ((regs[k + 1 :] == regs[k]).mean(axis=1) - chance) / (1 - chance)
-        maybe = k + 1 + np.flatnonzero((alike >= percent / 100 - ESTIMATE_MARGIN) & (root[k + 1 :] != root[k]))
+        apart = k + 1 + np.flatnonzero(root[k + 1 :] != root[k])
+        alike = ((regs[apart] == regs[k]).mean(axis=1) - chance) / (1 - chance)
+        maybe = apart[alike >= percent / 100 - ESTIMATE_MARGIN]
         if len(maybe):
             own = token[at[k] : at[k] + n[k]]
             common = np.bincount(holders[run_positions(first[own], many[own])], minlength=len(sets))[maybe]
@@ -113,7 +121,8 @@ def link_sets(sets: list[np.ndarray], regs: np.ndarray, percent: int) -> np.ndar
             if len(linked):
                 joined = np.unique(root[[k, *linked]])
                 root[np.isin(root, joined)] = joined[0]
-    return root
+    moved = heads[root[heads] != heads]
+    return moved, root[moved]
 
 
 def _block_links(width: int, percent: int):
@@ -121,34 +130,59 @@ def _block_links(width: int, percent: int):
         found = []
         texts = pa.array(rows["text"], pa.large_string())
         sets = [s for low, high in text_slices(texts) for s in shingle_sets(texts[low:high], width)]
-        regs, nodes = registers(sets), rows["node"].to_numpy()
+        regs, nodes, known = registers(sets), rows["node"].to_numpy(), rows["known"].to_numpy()
         for at in rows.groupby("cluster").indices.values():
-            if len(at) > 1:
-                root = link_sets([sets[k] for k in at], regs[at], percent)
-                own = np.flatnonzero(root != np.arange(len(at)))
-                found.append(pd.DataFrame({"a": nodes[at[own]], "b": nodes[at[root[own]]]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}).astype("int64")
+            a, b = link_sets([sets[k] for k in at], regs[at], known[at], percent)
+            found.append(pd.DataFrame({"a": nodes[at[a]], "b": nodes[at[b]]}))
+        return pd.concat(found)
     return of_block
 
 
-def _candidate_clusters(classes: DataFrame) -> DataFrame:
-    """Documents that share a register band, directly or through others, get one cluster."""
+def _band_firsts(classes: DataFrame) -> DataFrame:
+    """Each document with the smallest ones that it shares register bands with, and the number of those bands."""
     bands = classes.select("node", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(bands.join(first, "band").where("node != first").select("node", "first").distinct())
-
-
-def _blocks(members: DataFrame) -> DataFrame:
-    """Deal clusters to blocks: small ones share a block, parts of a large one meet two by two."""
-    total = members.agg(F.sum("n_bytes")).first()[0] or 0
-    sizes = members.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_bytes") / BLOCK_TEXT_BYTES)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    return (members.join(sizes, "cluster").withColumn("part", part)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return bands.join(first, "band").where("node != first").groupBy("node", "first").agg(F.count("*").alias("shared"))
+
+
+def _blocks_needed(rows: Column) -> Column:
+    """How many blocks the marked rows of a group fill."""
+    return F.ceil(F.greatest(F.count_if(rows) / BLOCK_DOCUMENTS, F.sum(F.when(rows, F.col("n_bytes")).otherwise(0)) / BLOCK_TEXT_BYTES)).cast("int")
+
+
+def _first_meetings(members: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For clusters larger than a block: each document meets the one it shares most bands with, which is open to all of its group."""
+    large = members.groupBy("cluster").agg(_blocks_needed(F.lit(True)).alias("parts")).where("parts > 1").select("cluster")
+    inside = members.join(large, "cluster").drop("cluster")
+    best = firsts.groupBy("node").agg(F.max_by("first", F.struct("shared", -F.col("first"))).alias("cluster"))
+    guests = inside.join(best, "node")
+    hosts = inside.join(guests.select(F.col("cluster").alias("node")).distinct(), "node").withColumn("cluster", F.col("node"))
+    return (guests.withColumn("open", F.lit(False)).unionByName(hosts.withColumn("open", F.lit(True)))
+            .withColumn("known", F.col("node")))
+
+
+def _remaining_meetings(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Clusters that ``links`` leave in several groups: all documents but those of the largest group are open."""
+    grouped = (members.join(connected_components(links), "node", "left")
+               .withColumn("known", F.coalesce("component", "node")).drop("component"))
+    largest = (grouped.groupBy("cluster", "known").agg(F.count("*").alias("n")).groupBy("cluster")
+               .agg(F.max_by("known", F.struct("n", "known")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    return grouped.join(largest, "cluster").withColumn("open", F.col("known") != F.col("largest")).drop("largest", "groups")
+
+
+def _blocks(meetings: DataFrame) -> DataFrame:
+    """Deal clusters to blocks so that open documents meet all others of their cluster; small clusters share a block."""
+    total = meetings.agg(F.sum("n_bytes")).first()[0] or 0
+    sizes = meetings.groupBy("cluster").agg(
+        _blocks_needed(F.lit(True)).alias("parts"), _blocks_needed(~F.col("open")).alias("closed_parts"), _blocks_needed(F.col("open")).alias("open_parts"))
+    # Closed parts are numbered before open ones; two parts meet unless both are closed.
+    part = F.when(F.col("open"), F.col("closed_parts") + F.pmod(F.xxhash64("node"), "open_parts")).otherwise(F.pmod(F.xxhash64("node"), "closed_parts"))
+    others = F.sequence(F.when(F.col("open"), 0).otherwise(F.col("closed_parts")), F.col("closed_parts") + F.col("open_parts") - 1)
+    return (meetings.join(sizes, "cluster").withColumn("part", part.cast("int"))
+            .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_except(others, F.array("part")))))
             .withColumn("block", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("cluster"), F.lit(4 * total // BLOCK_TEXT_BYTES + 1)))
                         .otherwise(F.xxhash64("cluster", F.least("part", "other"), F.greatest("part", "other"))))
-            .select("node", "text_key", "cluster", "block"))
+            .select("node", "text_key", "cluster", "known", "block"))
 
 
 def near_duplicates(docs: DataFrame, text: Column | str = "text", doc_id: Column | str = "doc_id", *,
@@ -164,7 +198,7 @@ def near_duplicates(docs: DataFrame, text: Column | str = "text", doc_id: Column
 
     Copies are folded first by a shuffle-combined minimum, so a large group of
     copies costs one representative. What can't be folded is compared in
-    blocks of bounded size, and only spanning links leave a block.
+    blocks of bounded size, and only links between groups leave a block.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id") if isinstance(doc_id, str) else doc_id.alias("doc_id"),
                        F.col(text).alias("text") if isinstance(text, str) else text.alias("text"))
@@ -175,10 +209,17 @@ def near_duplicates(docs: DataFrame, text: Column | str = "text", doc_id: Column
     classes = cut_lineage(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*one_set)
                           .agg(F.min(F.struct("doc_id", "text_key", "n_bytes", "bands")).alias("first"))
                           .select(*one_set, F.col("first.doc_id").alias("node"), "first.text_key", "first.n_bytes", "first.bands"))
-    members = cut_lineage(classes.select("node", "text_key", "n_bytes")
-                          .join(_candidate_clusters(classes).withColumnRenamed("component", "cluster"), "node"))
-    met = _blocks(members).join(docs.dropna(subset=["doc_id"]).withColumnRenamed("doc_id", "node").alias("d"), ["node", "text_key"])
-    links = met.groupBy("block").applyInPandas(_block_links(width, percent), "a long, b long")
+    firsts = cut_lineage(_band_firsts(classes))
+    clusters = connected_components(firsts.select("node", "first")).withColumnRenamed("component", "cluster")
+    members = cut_lineage(classes.select("node", "text_key", "n_bytes").join(clusters, "node"))
+    texts = docs.dropna(subset=["doc_id"]).withColumnRenamed("doc_id", "node")
+
+    def compare(meetings: DataFrame) -> DataFrame:
+        met = _blocks(meetings).join(texts, ["node", "text_key"])
+        return cut_lineage(met.groupBy("block").applyInPandas(_block_links(width, percent), "a long, b long"))
+
+    links = compare(cut_lineage(_first_meetings(members, firsts)))
+    links = links.union(compare(cut_lineage(_remaining_meetings(members, links))))
     named = signed.join(classes.select(*one_set, "node"), one_set, "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     return (named.join(connected_components(links), "node", "left")

@@ -4,6 +4,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from roastery.llm import near_duplicates as module
 from roastery.llm.near_duplicates import near_duplicates, shingle_sets
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +54,20 @@ def test_components_equal_brute_force(spark, width):
     assert got == brute_force(rows, width, 80)
 
 
+def test_groups_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_DOCUMENTS", 6)
+    draw = random.Random(8)
+    rows = []
+    for group in range(3):  # made-up texts: chains of edits, so that the ends of a chain are less alike than neighbours
+        words = [f"g{group}w{k}" for k in range(120)]
+        for _ in range(50):
+            rows.append((len(rows) * 7 % 150, " ".join(words)))
+            words[draw.randrange(120)] = f"new{draw.random()}"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == brute_force(rows, 5, 80)
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     kind = "doc_id long, text string, component_id string, node int"
     assert near_duplicates(spark.createDataFrame([], kind)).collect() == []
