@@ -9,6 +9,7 @@ labelled blocks below, which are made up for this purpose.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -49,8 +50,8 @@ LABELLED = [
 ]
 
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <({HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|\Z) | <[!?][^>]*>
-    | <(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)> | (<?[^<]*)""", re.S | re.I | re.X)
+    rf"""<!--.*?(?:-->|\Z) | <({HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'"<>])*>.*?(?:</\1\s*>|\Z) | <[!?][^>]*>
+    | <(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*)> | (<?[^<]*)""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -65,14 +66,16 @@ def _role(tag: str, attributes: str, in_article: bool) -> str | None:
 
 def text_blocks(html: str) -> list[tuple[str, str | None, int, float]]:
     """The text blocks of a page in order: text, nearest role (article, furniture or None), words and linked share."""
-    blocks, opened, text, linked, in_link = [], [], [], 0, False
+    blocks, text, linked, in_link = [], [], 0, False
+    opened = [("", None, False)]  # open elements: name, nearest role, inside an article
+    names: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal linked
         whole = " ".join("".join(text).split())
         if whole:
             words = whole.count(" ") + 1
-            blocks.append((whole, next((r for _, r in reversed(opened) if r), None), words, min(linked / words, 1.0)))
+            blocks.append((whole, opened[-1][1], words, min(linked / words, 1.0)))
         text.clear()
         linked = 0
 
@@ -88,16 +91,19 @@ def text_blocks(html: str) -> list[tuple[str, str | None, int, float]]:
             in_link = not ends
         if tag == "br":
             text.append(" ")
-        role = None if ends or tag in VOID else _role(tag, attributes, any(r == "article" for _, r in opened))
+        role = None if ends or tag in VOID else _role(tag, attributes, opened[-1][2])
         if tag in INLINE and not role:
             continue
         close_block()
         if ends:
-            if any(tag == name for name, _ in opened):
-                while opened.pop()[0] != tag:
-                    pass
+            closing = names[tag] > 0
+            while closing:
+                name = opened.pop()[0]
+                names[name] -= 1
+                closing = name != tag
         elif role or tag in ("div", "section", "ul", "ol", "table", "body", "span"):
-            opened.append((tag, role))
+            opened.append((tag, role or opened[-1][1], opened[-1][2] or role == "article"))
+            names[tag] += 1
     close_block()
     return blocks
 

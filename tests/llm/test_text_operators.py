@@ -74,6 +74,12 @@ def test_main_text_of_pages(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_malformed_pages_are_read_in_linear_time():
+    assert main_text("<div>" * 100_000 + "deep") == "deep"
+    assert main_text("<a " * 100_000).startswith("<a <a")
+    assert main_text("<article><p>1 < 2 and <b>3 > 2</b></div></article>") == "1 < 2 and 3 > 2"
+
+
 def test_archives_round_trip_and_skip_what_predicates_rule_out(spark):
     pages = [(1, "http://a/ b\r\n", "same é"), (7, None, "same é"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e", "WARC/1.1\r\n\r\nno record"), (6, "http://f", "z" * 300_000)]
     path = run_folder(spark, "archive-test")
