@@ -14,55 +14,63 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.llm.textscan import run_positions
-
 #: Vectors and queries in a block.
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 4096
+#: Single projections, each a sorted array: one for each dimension, but at least so many.
+PROJECTIONS = 64
 #: A vector is verified once this share of the projections has it in the window, ...
-COLLISION_SHARE = 0.65
-#: ... and windows widen until this share of a block is. Vectors without any structure need about half.
-VERIFIED_SHARE = 0.5
+COLLISION_SHARE = 0.9
+#: ... and windows widen until this share of a block is, and this many times the neighbours asked for.
+VERIFIED_SHARE, VERIFIED_TIMES = 0.04, 15
 #: First half-width of a window in standard deviations of a projection, and its growth with each step.
-FIRST_WIDTH, WIDEN = 0.7, 1.25
+FIRST_WIDTH, WIDEN = 2.1, 1.1
+
+
+def _directions(size: int) -> np.ndarray:
+    """Random unit vectors as columns, at right angles as far as the space has room."""
+    draw = np.random.default_rng(size)
+    return np.concatenate([np.linalg.qr(draw.standard_normal((size, size)))[0] for _ in range(-(-PROJECTIONS // size))], axis=1)
 
 
 def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
-    """The k nearest found for each query: largest inner product first, ties to the smaller id, never the query itself."""
+    """The k nearest found for each query: largest inner product first, ties to the smaller id, never the query itself.
+
+    Collisions are counted from the other side: a wide window leaves out few
+    vectors, at both ends of its array.
+    """
     norms = np.linalg.norm(vectors, axis=1)
     longest, (n, size) = norms.max(), vectors.shape
     # A further coordinate makes all vectors equally long: then the nearest point has the largest inner product.
     padded = np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - norms**2, 0))])
-    turn = np.linalg.qr(np.random.default_rng(size).standard_normal((size + 1, size + 1)))[0]
-    values = padded @ turn
-    order = np.argsort(values, axis=0, kind="stable")
-    arrays = np.take_along_axis(values, order, axis=0).T.copy()
-    flat = order.T.reshape(-1)
-    scaled = queries * (longest / np.linalg.norm(queries, axis=1))[:, None] @ turn[:-1]
-    step, needed, enough = longest / np.sqrt(size), COLLISION_SHARE * len(arrays), min(n, max(k + 1, int(VERIFIED_SHARE * n)))
-    widths = FIRST_WIDTH * step * WIDEN ** np.arange(24)
-    offsets, found = np.arange(len(arrays)) * n, []
-    for at, query in enumerate(scaled):
-        low = high = np.array([np.searchsorted(a, v) for a, v in zip(arrays, query)])
-        hits = np.zeros(n, dtype=np.int64)
-        for width in widths:
-            left = np.array([np.searchsorted(a, v - width) for a, v in zip(arrays, query)])
-            right = np.array([np.searchsorted(a, v + width, "right") for a, v in zip(arrays, query)])
-            new = run_positions(np.concatenate([left + offsets, high + offsets]), np.concatenate([low - left, right - high]))
-            hits += np.bincount(flat[new], minlength=n)
-            low, high = left, right
-            near = np.flatnonzero(hits >= needed)
-            if len(near) >= enough:
-                break
-        else:
-            near = np.arange(n)
-        near = near[ids[near] != query_ids[at]]
-        rough = vectors[near] @ queries[at]
-        if len(near) > k:
-            near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * longest * np.abs(queries[at]).sum()]
-        exact = (vectors[near] * queries[at]).sum(axis=1)  # the same sum for equal vectors, wherever they stand
-        best = np.lexsort((ids[near], -exact))[:k]
-        found.append(pd.DataFrame({"query_id": query_ids[at], "vec_id": ids[near[best]], "score": exact[best]}))
-    return pd.concat(found)
+    directions = _directions(size + 1)
+    values = padded @ directions
+    order = np.argsort(values, axis=0, kind="stable").T.copy()
+    arrays = np.take_along_axis(values.T, order, axis=1)
+    scaled = queries * (longest / np.linalg.norm(queries, axis=1))[:, None] @ directions[:-1]
+    may_miss, enough = (1 - COLLISION_SHARE) * len(arrays), min(n, max(VERIFIED_TIMES * k, int(VERIFIED_SHARE * n)))
+    widths = FIRST_WIDTH * longest / np.sqrt(size + 1) * WIDEN ** np.arange(24)
+    waiting, found = np.arange(len(queries)), []
+    for width in [*widths, np.inf]:
+        left = np.stack([np.searchsorted(a, v - width) for a, v in zip(arrays, scaled[waiting].T)], axis=1)
+        right = np.stack([np.searchsorted(a, v + width, "right") for a, v in zip(arrays, scaled[waiting].T)], axis=1)
+        few = []
+        for at, low, high in zip(waiting.tolist(), left.tolist(), right.tolist()):
+            outside = np.concatenate([side for o, a, b in zip(order, low, high) for side in (o[:a], o[b:])])
+            near = np.flatnonzero(np.bincount(outside, minlength=n) <= may_miss)
+            if len(near) < enough:
+                few.append(at)
+                continue
+            near = near[ids[near] != query_ids[at]]
+            rough = vectors[near] @ queries[at]
+            if len(near) > k:
+                near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * longest * np.abs(queries[at]).sum()]
+            exact = (vectors[near] * queries[at]).sum(axis=1)  # the same sum for equal vectors, wherever they stand
+            best = np.lexsort((ids[near], -exact))[:k]
+            found.append((np.full(len(best), query_ids[at]), ids[near[best]], exact[best]))
+        waiting = np.array(few, dtype=np.int64)
+        if not few:
+            break
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def _usable(vector: Column) -> Column:
