@@ -11,12 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.session import cut_lineage
+from roastery.session import run_folder
 
 #: Rounds of raking over all axes.
 SWEEPS = 8
-#: Axis values with a smaller share of all words are one group; this bounds the number of cells.
-RARE_SHARE = 0.001
+#: Cells of one axis value are summed and joined in so many parts, so that a value with many cells takes more than one task.
+PARTS = 64
 
 #: Topics by the marks that name them, tried in this order; a text without any is prose.
 TOPIC_MARKS = {
@@ -39,37 +39,48 @@ def count_words(text: Column) -> Column:
     return F.when(F.trim(text) != "", F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).otherwise(0)
 
 
-def _fold_rare(cells: DataFrame, axes: list[str]) -> DataFrame:
-    """Give each axis a column ``to_<axis>`` in which values with few words are one, so that it has at most 1 / RARE_SHARE + 1."""
-    total = F.broadcast(cells.agg(F.sum("words").alias("_all")))
-    for axis in axes:
-        often = (cells.groupBy(axis).agg(F.sum("words").alias("_sum")).join(total, how="cross")
-                 .where(F.col("_sum") >= RARE_SHARE * F.col("_all")).select(axis, F.lit(True).alias("_often")))
-        cells = cells.join(often, axis, "left").withColumn(f"to_{axis}", F.when(F.col("_often"), F.col(axis))).drop("_often")
-    return cells
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    A checkpoint would keep the size that was estimated for the plan, which every join squares; files have their true size.
+    """
+    folder = run_folder(df.sparkSession, "mix")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _with_sum(cells: DataFrame, axis: str, of: str, name: str) -> DataFrame:
+    """``cells`` with the sum of column ``of`` over all cells that share their value of ``axis``."""
+    sums = cells.groupBy(axis, "_part").agg(F.sum(of).alias("_own"))
+    sums = sums.select(axis, "_part", F.sum("_own").over(Window.partitionBy(axis)).alias(name))
+    return cells.join(sums, [axis, "_part"])
 
 
 def rake(cells: DataFrame, axes: dict[str, float], keep: float) -> DataFrame:
-    """``cells`` (axis values, words) with ``weight``: the words to draw from each, in all about ``keep`` of them.
+    """``cells`` (axis values, none of them null, and words) with ``weight``: the words to draw from each, in all about ``keep`` of them.
 
     ``axes`` gives each axis' smoothing: a value's target share is in
     proportion to its words to that power, so 1 keeps shares and 0 makes them
-    equal. Values that can't fill their target give all they have. The number
-    of cells must be bounded, as they are raked in one task.
+    equal. Values that can't fill their target give all they have. Every value
+    has its own target, however few words it has.
     """
-    every = Window.partitionBy(F.lit(0))
-    cells = cells.coalesce(1).withColumn("weight", F.col("words") * F.lit(keep))
-    for axis, smoothing in axes.items():
-        held = F.sum("words").over(Window.partitionBy(axis))
-        cells = cells.withColumn("_held", held).withColumn("_size", F.pow("_held", F.lit(smoothing)))
-        cells = cells.withColumn(f"_want_{axis}", F.col("_size") * F.lit(keep) * F.sum("words").over(every)
-                                 / F.sum(F.col("_size") * F.col("words") / F.col("_held")).over(every)).drop("_held", "_size")
+    names = cells.columns
+    cells = _stored(cells.withColumn("_part", F.pmod(F.xxhash64(*axes), F.lit(PARTS))))
+    for axis in axes:
+        cells = _with_sum(cells, axis, "words", f"_held_{axis}")
+    cells = _stored(cells)
+    sizes = [F.sum(F.pow(f"_held_{axis}", F.lit(smoothing)) * F.col("words") / F.col(f"_held_{axis}")).alias(f"_sizes_{axis}")
+             for axis, smoothing in axes.items()]
+    cells = cells.crossJoin(F.broadcast(cells.agg(F.sum("words").alias("_all"), *sizes)))
+    wanted = [(F.pow(f"_held_{axis}", F.lit(smoothing)) * F.lit(keep) * F.col("_all") / F.col(f"_sizes_{axis}")).alias(f"_want_{axis}")
+              for axis, smoothing in axes.items()]
+    cells = cells.select(*names, "_part", (F.col("words") * F.lit(keep)).alias("weight"), *wanted)
     for _ in range(SWEEPS):
         for axis in axes:
-            now = F.sum("weight").over(Window.partitionBy(axis))
-            cells = cells.withColumn("weight", F.least("words", F.col("weight") * F.col(f"_want_{axis}") / now))
-        cells = cut_lineage(cells)  # plans of many windows take longer than their work
-    return cells.drop(*(f"_want_{axis}" for axis in axes))
+            cells = _with_sum(cells, axis, "weight", "_now")
+            cells = cells.withColumn("weight", F.least("words", F.col("weight") * F.col(f"_want_{axis}") / F.col("_now"))).drop("_now")
+        cells = _stored(cells)
+    return cells.select(*names, "weight")
 
 
 def mix_documents(docs: DataFrame, axes: dict[str, float], keep: float = 0.5, seed: int = 17) -> DataFrame:
@@ -79,16 +90,12 @@ def mix_documents(docs: DataFrame, axes: dict[str, float], keep: float = 0.5, se
     one), n_words and share_drawn, the probability with which the document was
     drawn; its inverse weighs it back to the whole. The draw is a hash of
     doc_id, so repeated runs and repeated rows agree. Nulls form a group of
-    their own, and so do all values with less than RARE_SHARE of the words.
-    Documents without a word are not drawn.
+    their own. Documents without a word are not drawn.
     """
     docs = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
     keys = {f"_axis{k}": F.coalesce(F.concat(F.lit("="), F.col(axis).cast("string")), F.lit("none")) for k, axis in enumerate(axes)}
     docs = docs.withColumn("n_words", count_words(F.col("text"))).withColumns(keys)
-    cells = _fold_rare(cut_lineage(docs.where("n_words > 0").groupBy(*keys).agg(F.sum("n_words").cast("double").alias("words"))), [*keys])
-    to = {f"to_{key}": smoothing for key, smoothing in zip(keys, axes.values())}
-    folded = rake(cells.groupBy(*to).agg(F.sum("words").alias("words")), to, keep)
-    same = [F.col(f"c.{name}").eqNullSafe(F.col(f"f.{name}")) for name in to]
-    shares = cells.alias("c").join(folded.alias("f"), same).select(*(f"c.{k}" for k in keys), (F.col("f.weight") / F.col("f.words")).alias("share_drawn"))
+    cells = docs.where("n_words > 0").groupBy(*keys).agg(F.sum("n_words").cast("double").alias("words"))
+    shares = rake(cells, dict(zip(keys, axes.values())), keep).select(*keys, (F.col("weight") / F.col("words")).alias("share_drawn"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
-    return docs.join(cut_lineage(shares), [*keys]).where((F.col("n_words") > 0) & (draw < F.col("share_drawn"))).drop(*keys)
+    return docs.join(shares, [*keys]).where((F.col("n_words") > 0) & (draw < F.col("share_drawn"))).drop(*keys)

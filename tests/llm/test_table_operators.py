@@ -82,6 +82,15 @@ def test_mix_meets_its_targets(spark):
     assert mix_documents(docs.limit(0), {"source": 0.5}).count() == 0
 
 
+def test_small_sources_keep_their_own_targets(spark):
+    rows = [(k, "a b c d e", "en", "big" if k < 2000 else f"s{k // 2}", 1) for k in range(6000)]  # a third in one source, the rest in 2,000
+    drawn = mix_documents(spark.createDataFrame(rows, DOCS), {"source": 0.5}).select("source", "share_drawn").distinct().collect()
+    shares = {r.source: r.share_drawn for r in drawn}
+    size = 2000 ** 0.5 + 2000 * 2 ** 0.5
+    assert shares["big"] == pytest.approx(3000 * 2000 ** 0.5 / size / 2000)
+    assert len(shares) > 1000 and all(v == pytest.approx(3000 * 2 ** 0.5 / size / 2) for k, v in shares.items() if k != "big")
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(3000, 24)).astype(np.float32).astype(float)
