@@ -18,6 +18,12 @@ SWEEPS = 8
 #: Cells of one axis value are summed and joined in so many parts, so that a value with many cells takes more than one task.
 PARTS = 64
 
+#: White space of every script, and scripts that put none between words.
+BLANK = r"\s\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: Marks of unspaced texts that are no word of their own.
+UNSPACED_MARKS = r"\u3001-\u3004\u3008-\u303F\uFF01-\uFF0F\uFF1A-\uFF20"
+
 #: Topics by the marks that name them, tried in this order; a text without any is prose.
 TOPIC_MARKS = {
     "licensing": ("icensed under", "icense,", "ights reserved", "opyright"),
@@ -34,9 +40,19 @@ def topic_of(text: Column) -> Column:
     return found.otherwise("prose")
 
 
-def count_words(text: Column) -> Column:
-    """Words between single spaces, which is enough to weigh documents; none in a null or blank text."""
-    return F.when(F.trim(text) != "", F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).otherwise(0)
+def describe_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_words and, unless there is one, topic, both taken from the whole text.
+
+    Words stand between white space of any kind. In scripts without spaces
+    every character counts as one. A null or blank text has none.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.split(text, f"[{BLANK}]+")
+    ends = (F.get(words, F.lit(0)) == "").cast("int") + (F.element_at(words, -1) == "").cast("int")
+    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(f"[{UNSPACED}]")
+    single = F.regexp_count(text, F.lit(f"[{UNSPACED}]|[^{BLANK}{UNSPACED}{UNSPACED_MARKS}]+"))
+    docs = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
+    return docs.withColumn("n_words", F.when(unspaced, single).otherwise(F.greatest(F.size(words) - ends, F.lit(0))))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -86,15 +102,16 @@ def rake(cells: DataFrame, axes: dict[str, float], keep: float) -> DataFrame:
 def mix_documents(docs: DataFrame, axes: dict[str, float], keep: float = 0.5, seed: int = 17) -> DataFrame:
     """A sample of the documents, with about ``keep`` of their words, whose axis shares meet their targets.
 
-    ``axes`` names columns and their smoothing. Adds topic (unless ``docs`` has
-    one), n_words and share_drawn, the probability with which the document was
+    ``axes`` names columns and their smoothing. Adds what describe_documents
+    does, unless ``docs`` has been through it, and share_drawn, the probability with which the document was
     drawn; its inverse weighs it back to the whole. The draw is a hash of
     doc_id, so repeated runs and repeated rows agree. Nulls form a group of
     their own. Documents without a word are not drawn.
     """
-    docs = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
+    if not {"n_words", "topic"} <= {*docs.columns}:
+        docs = _stored(describe_documents(docs))  # texts are read once for the sums and the draw
     keys = {f"_axis{k}": F.coalesce(F.concat(F.lit("="), F.col(axis).cast("string")), F.lit("none")) for k, axis in enumerate(axes)}
-    docs = docs.withColumn("n_words", count_words(F.col("text"))).withColumns(keys)
+    docs = docs.withColumns(keys)
     cells = docs.where("n_words > 0").groupBy(*keys).agg(F.sum("n_words").cast("double").alias("words"))
     shares = rake(cells, dict(zip(keys, axes.values())), keep).select(*keys, (F.col("weight") / F.col("words")).alias("share_drawn"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)

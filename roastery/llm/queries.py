@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roastery.llm.folds import held_out
 from roastery.llm.html_text import extract_text
 from roastery.llm.language import identify_languages, learn_languages
-from roastery.llm.mixing import mix_documents
+from roastery.llm.mixing import describe_documents, mix_documents
 from roastery.llm.near_duplicates import near_duplicates
 from roastery.llm.neighbours import nearest_neighbours
 from roastery.llm.pieces import decode_pieces, encode_pieces
@@ -18,7 +18,7 @@ from roastery.llm.quality import rate_documents
 from roastery.llm.sharding import assign_shards, even_tree
 from roastery.llm.toxicity import learn_toxic_words, score_toxicity
 from roastery.llm.warc import base32_sha1, read_warc, write_warc
-from roastery.session import run_folder
+from roastery.session import cut_lineage, run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,7 +72,8 @@ MIX_AXES = {"source": 0.5, "lang": 0.7, "topic": 0.5}
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the corpus' words, drawn so that sources, languages and topics meet smoothed shares."""
-    mixed = mix_documents(table(spark, folder, "documents"), MIX_AXES)
+    described = describe_documents(table(spark, folder, "documents")).select("doc_id", "source", "lang", "topic", "n_words")
+    mixed = mix_documents(cut_lineage(described), MIX_AXES)
     return mixed.select("doc_id", "source", "lang", "topic", "n_words", "share_drawn")
 
 

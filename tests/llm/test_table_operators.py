@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roastery.llm.mixing import mix_documents
+from roastery.llm.mixing import describe_documents, mix_documents
 from roastery.llm.neighbours import nearest_neighbours
 from roastery.llm.quality import clean_documents, rate_documents, with_text_statistics
 from roastery.llm.sharding import assign_shards, even_tree, tree_shard
@@ -91,6 +91,12 @@ def test_small_sources_keep_their_own_targets(spark):
     assert len(shares) > 1000 and all(v == pytest.approx(3000 * 2 ** 0.5 / size / 2) for k, v in shares.items() if k != "big")
 
 
+def test_words_are_counted_in_every_script(spark):
+    counts = {None: 0, "": 0, " \n": 0, "one": 1, "one\ntwo\tthree": 3, "  a  b\r\n": 2, "é\u00a0è\u2003ê": 3, "漢字と仮名。": 5, "これ is 漢字": 5, "ภาษาไทย": 7, "한국어 텍스트": 2}
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(counts)], DOCS)
+    assert {r.text: r.n_words for r in describe_documents(docs).collect()} == counts
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(3000, 24)).astype(np.float32).astype(float)
