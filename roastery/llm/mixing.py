@@ -18,26 +18,73 @@ SWEEPS = 8
 #: Cells of one axis value are summed and joined in so many parts, so that a value with many cells takes more than one task.
 PARTS = 64
 
-#: White space of every script, and scripts that put none between words.
-BLANK = r"\s\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+#: Scripts that put no white space between words.
 UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 #: Marks of unspaced texts that are no word of their own.
 UNSPACED_MARKS = r"\u3001-\u3004\u3008-\u303F\uFF01-\uFF0F\uFF1A-\uFF20"
 
-#: Topics by the marks that name them, tried in this order; a text without any is prose.
-TOPIC_MARKS = {
-    "licensing": ("icensed under", "icense,", "ights reserved", "opyright"),
-    "contact": ("@",),
-    "tabular": (" | ",),
+#: Subjects by their terms in English, German, French and Spanish; terms before the bar weigh 2, those after it 1.
+SUBJECT_TERMS = {
+    "health": """disease diseases patient patients hospital clinical symptoms vaccine krankheit krankheiten patienten krankenhaus impfung maladie maladies
+        hôpital symptômes vaccin enfermedad enfermedades paciente pacientes síntomas vacuna | health doctor doctors treatment medicine medical blood
+        gesundheit arzt ärzte behandlung santé médecin médecins traitement salud médico médicos tratamiento""",
+    "law": """court plaintiff defendant statute lawsuit attorney gericht kläger gesetzbuch rechtsanwalt tribunal avocat jurisprudence demandado
+        abogado jurisprudencia | law laws legal judge contract gesetz gesetze richter vertrag loi lois juge contrat ley leyes juez contrato""",
+    "economy": """inflation economy investors shareholders gdp wirtschaft aktien anleger économie actionnaires investisseurs inflación economía inversores
+        accionistas | market markets bank banks company price prices trade markt bank unternehmen preise handel marché banque entreprise prix
+        mercado banco empresa precios comercio""",
+    "technology": """software algorithm algorithms computer computers programming database rechner programmierung datenbank logiciel ordinateur algorithme
+        ordenador algoritmo programación | data internet code network server daten netzwerk données réseau serveur datos red servidor""",
+    "science": """physics chemistry molecule molecules quantum hypothesis physik chemie moleküle quanten physique chimie molécules quantique física química
+        moléculas cuántica | science research experiment energy theory wissenschaft forschung energie theorie recherche énergie théorie ciencia
+        investigación energía teoría""",
+    "sport": """football championship tournament olympic striker goalkeeper fußball meisterschaft turnier torwart championnat tournoi gardien fútbol
+        campeonato torneo portero | team match player players coach league mannschaft spiel spieler trainer équipe joueur joueurs entraîneur
+        equipo partido jugador jugadores entrenador""",
+    "politics": """parliament election elections senator minister bundestag wahlen parlament abgeordnete parlement élections sénateur ministre
+        elecciones parlamento senador ministro | government president party vote regierung präsident partei gouvernement président parti
+        gobierno presidente partido voto""",
+    "food": """recipe tablespoon teaspoon flour simmer rezept esslöffel teelöffel mehl recette cuillère farine receta cucharada harina
+        | cook butter sugar salt oven kochen zucker salz ofen cuire beurre sucre sel four cocinar mantequilla azúcar sal horno""",
+}
+#: A text has a subject if its terms weigh so much in all and so much per word.
+SUBJECT_WEIGHT, SUBJECT_DENSITY = 4, 0.02
+
+#: Kinds of text by pattern, tried in this order for texts without a subject; one that matches none is prose.
+KIND_PATTERNS = {
+    "licensing": r"(?i)\b(licen[sc]ed?|copyright|all rights reserved)\b",
+    "contact": r"(?<=[\w.])@[\w.]+\.\w|\+\d[\d ()-]{7,}",
+    "tabular": r"\|[^|\n]*\|",
 }
 
 
-def topic_of(text: Column) -> Column:
-    """A coarse topic of a whole text by the marks above."""
-    found = F.when(text.isNull(), "prose")
-    for name, marks in TOPIC_MARKS.items():
-        found = found.when(reduce(Column.__or__, (text.contains(mark) for mark in marks)), name)
-    return found.otherwise("prose")
+def _subject_weights() -> dict[str, dict[int, list[str]]]:
+    """The terms of each subject by weight; those with a first vowel or h also behind a French article."""
+    found = {}
+    for subject, terms in SUBJECT_TERMS.items():
+        found[subject] = {weight: [f"{article}{term}" for term in part.split() for article in ("", *("l'", "d'", "l’", "d’") * (term[0] in "aeiouhéêô"))]
+                          for weight, part in zip((2, 1), terms.split("|"))}
+    return found
+
+
+def topic_of(text: Column, words: Column) -> Column:
+    """The subject whose terms weigh most among all words of a text, or else its kind by the patterns above."""
+    subjects = _subject_weights()
+    plain = lambda word: F.btrim(F.lower(word), F.lit(".,;:!?()[]\"'“”„«»¿¡*_"))
+    every = sorted({term for weights in subjects.values() for terms in weights.values() for term in terms})
+    hits = F.transform(F.filter(words, lambda word: plain(word).isin(every)), plain)
+    weigh = lambda weights: lambda total, term: total + reduce(
+        lambda rest, weight: F.when(term.isin(weights[weight]), weight).otherwise(rest), weights, F.lit(0))
+    # Structs compare by weight first; the negative place lets the first subject win a tie.
+    best = lambda found: F.array_max(F.array(*(
+        F.struct(F.aggregate(found, F.lit(0), weigh(weights)).alias("weight"), F.lit(-k).alias("place"), F.lit(subject).alias("subject"))
+        for k, (subject, weights) in enumerate(subjects.items()))))
+    top = F.get(F.transform(F.array(hits), lambda found: F.when(F.size(found) > 1, best(found))), F.lit(0))
+    kind = F.lit("prose")
+    for name, pattern in reversed(KIND_PATTERNS.items()):
+        kind = F.when(text.rlike(pattern), name).otherwise(kind)
+    told = lambda x: F.when((x["weight"] >= SUBJECT_WEIGHT) & (x["weight"] >= SUBJECT_DENSITY * F.size(words)), x["subject"])
+    return F.coalesce(F.get(F.transform(F.array(top), told), F.lit(0)), kind)
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
@@ -47,12 +94,12 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     every character counts as one. A null or blank text has none.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.split(text, f"[{BLANK}]+")
+    docs, words = docs.withColumn("_words", F.split(text, r"(?U)\s+")), F.col("_words")
     ends = (F.get(words, F.lit(0)) == "").cast("int") + (F.element_at(words, -1) == "").cast("int")
-    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(f"[{UNSPACED}]")
-    single = F.regexp_count(text, F.lit(f"[{UNSPACED}]|[^{BLANK}{UNSPACED}{UNSPACED_MARKS}]+"))
-    docs = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
-    return docs.withColumn("n_words", F.when(unspaced, single).otherwise(F.greatest(F.size(words) - ends, F.lit(0))))
+    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\u0E00-\u17FF\u3001-\x{3FFFF}]")
+    single = F.regexp_count(text, F.lit(rf"(?U)[{UNSPACED}]|[^\s{UNSPACED}{UNSPACED_MARKS}]+"))
+    docs = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(text, words))
+    return docs.withColumn("n_words", F.when(unspaced, single).otherwise(F.greatest(F.size(words) - ends, F.lit(0)))).drop("_words")
 
 
 def _stored(df: DataFrame) -> DataFrame:

@@ -97,6 +97,16 @@ def test_words_are_counted_in_every_script(spark):
     assert {r.text: r.n_words for r in describe_documents(docs).collect()} == counts
 
 
+def test_topics_follow_subject_and_kind(spark):
+    topics = {"Released under the MIT License.": "licensing", "LICENCED to all": "licensing", "Call +49 (30) 1234567 now": "contact", "to a.b@example.com": "contact",
+              "a |b| c": "tabular", "at 5 @ noon": "prose", None: "prose", "": "prose",
+              "The patient left the hospital, and the doctor wrote to a.b@example.com.": "health", "L'économie souffre de l’inflation.": "economy",
+              "Das Gericht hörte den Kläger.": "law", "one court and one patient": "prose", "A court and a judge " + "said other things " * 200: "prose",
+              "words of no subject " * 20 + "the striker and the goalkeeper won the championship, the tournament": "sport"}
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(topics)], DOCS)
+    assert {r.text: r.topic for r in describe_documents(docs).collect()} == topics
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(3000, 24)).astype(np.float32).astype(float)
