@@ -26,10 +26,17 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return clean_documents(docs)
 
 
+#: A text's own language replaces its lang if it holds at least this share of the letters.
+SURE_SHARE = 0.8
+#: Texts that fit the learned languages less than this are in none of them; clean texts stay above -1.3, other languages below -5.
+LEAST_FIT = -2.0
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a known language; a missing lang is filled with it."""
-    found = identify_languages(docs, learn_languages(docs), *docs.columns).where("language != 'und'")
-    return found.withColumn("lang", F.coalesce("lang", "language")).select(*docs.columns)
+    """Documents in a learned language; a lang that is missing or clearly contradicts the text is replaced."""
+    found = identify_languages(docs, learn_languages(docs), *docs.columns).where((F.col("language") != "und") & (F.col("language_fit") >= LEAST_FIT))
+    own = F.when(F.col("language_share") >= SURE_SHARE, F.col("language")).otherwise(F.coalesce("lang", "language"))
+    return found.withColumn("lang", own).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

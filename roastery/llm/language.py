@@ -137,6 +137,8 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray, switch_cost: float) -> n
 
 
 def _identify(model: Languages, names: list[str]):
+    usual = (np.exp(model.weights[:, 1:]) * model.weights[:, 1:]).sum(axis=1)  # log-likelihood of a letter group in a text of the language
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array([*model.names, "und"], pa.string())
         for batch in batches:
@@ -149,11 +151,14 @@ def _identify(model: Languages, names: list[str]):
                     fits = model.scripts.T[scan.script]
                     scores[~fits & fits.any(axis=1, keepdims=True)] -= 1e4
                     labels = best_labels(scores, scan.bounds, SWITCH_COST)
+                    gained = scores[np.arange(len(labels)), labels] - scan.size * usual[labels]
                 else:
                     labels = np.zeros(len(scan.row), dtype=np.int32) + len(model.names)
+                    gained = np.zeros(len(scan.row))
                 sizes = np.bincount(scan.row * len(known) + labels, scan.size, n * len(known)).reshape(n, len(known))
                 best = np.where(lettered, sizes.argmax(axis=1), len(model.names))
                 share = np.where(lettered & (best < len(model.names)), sizes.max(axis=1) / np.maximum(sizes.sum(axis=1), 1), 0.0)
+                fit = np.bincount(scan.row, gained, n) / np.maximum(np.bincount(scan.row, scan.size, n), 1)
                 change = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(scan.row, prepend=-1)) if len(labels) else np.zeros(0, int)
                 spans = pa.StructArray.from_arrays(
                     [pa.array((change - scan.bounds[scan.row[change]]).astype(np.int32)),
@@ -161,8 +166,8 @@ def _identify(model: Languages, names: list[str]):
                     names=["first_word", "words", "lang"])
                 ends = np.searchsorted(scan.row[change], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in names), known.take(pa.array(best)), pa.array(share), pa.ListArray.from_arrays(pa.array(ends), spans)],
-                    names=[*names, "language", "language_share", "spans"])
+                    [*(part[c] for c in names), known.take(pa.array(best)), pa.array(share), pa.array(fit), pa.ListArray.from_arrays(pa.array(ends), spans)],
+                    names=[*names, "language", "language_share", "language_fit", "spans"])
     return of_batches
 
 
@@ -171,11 +176,13 @@ def identify_languages(docs: DataFrame, model: Languages, *keys: str) -> DataFra
 
     Whole texts are read. A span names its first word, counting runs of
     letters from 0, and its number of words. The main language holds most
-    letters; its share of them is the score. A null text and one without a
+    letters; its share of them is the score. language_fit is the log-likelihood
+    a letter beyond what is usual in the languages found: about 0 in their own
+    texts, far below in texts of none of them. A null text and one without a
     letter are ``und`` with share 0. Ties go to the first language by name. Keys named like
     a result are replaced by it.
     """
-    keys = [k for k in keys if k not in ("language", "language_share", "spans")]
+    keys = [k for k in keys if k not in ("language", "language_share", "language_fit", "spans")]
     kept = docs.select(*dict.fromkeys((*keys, "text")), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keys).schema.fields)
-    return kept.mapInArrow(_identify(model, keys), f"{kinds}, language string, language_share double, spans {SPANS}")
+    return kept.mapInArrow(_identify(model, keys), f"{kinds}, language string, language_share double, language_fit double, spans {SPANS}")

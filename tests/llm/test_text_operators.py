@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from corpus_pipeline import language
 from roastery.llm.html_text import extract_text, main_text
 from roastery.llm.language import best_labels, identify_languages, learn_languages
 from roastery.llm.pieces import PieceTransducer, decode_pieces, encode_pieces
@@ -58,6 +59,18 @@ def test_unigram_path_has_the_best_score():
         assert sum(vocabulary[k][1] for k in pieces.encode([text])[0]) == pytest.approx(best)
 
 
+def test_language_stage_mends_labels_and_rejects_unknown_languages(spark):
+    draw = random.Random(5)
+    words = {"en": "the people of this house were walking through their garden with another friend".split(),
+             "de": "die leute aus diesem haus gingen durch ihren garten mit einem anderen freund".split()}
+    text = lambda lang: " ".join(draw.choices(words[lang], k=80))
+    rows = [(k, text(lang), lang) for k, lang in enumerate(["en", "de"] * 50)]
+    rows += [(200, text("de"), "en"), (201, text("en"), None), (202, "kaikki ihmiset syntyvät vapaina ja tasavertaisina " * 15, None),
+             (203, " ".join(text(x) for x in ("en", "de")), "de"), (204, "12 34", "en")]
+    found = {r.doc_id: r.lang for r in language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
+    assert found == {k: lang for k, _, lang in rows[:100]} | {200: "de", 201: "en", 203: "de"}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body class="has-sidebar"><nav><ul><li><a href="/">Home</a></li>
 <li><a href="/b">News</a></li></ul></nav><div class="ad">Buy this now, today.</div><article><header><h1>Title &amp; more</h1></header>
 <p><b>First  line<br>goes\non &eacute;<p>Yes.</p><script>var t="</p>";</script><aside>See also</aside><p title="a>b">Last <a href="x">link</a>.</p>
