@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A line is boilerplate above this many different texts of its host and above this share of the host's texts.
-LINE_TEXTS, LINE_SHARE = 10, 0.002
+#: A line is boilerplate above this many different texts of its host, however many the host has.
+LINE_TEXTS = 10
 #: A document is depleted if boilerplate lines hold more than this share of its words.
 DEPLETED_SHARE = 0.5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -76,9 +76,8 @@ def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     lines = (texts.select("_host", "_text", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(WORD))
              .select("_host", "_text", "at", _line_hash(F.col("line")).alias("line"), F.regexp_count("line", F.lit(WORD)).alias("words"))
              .distinct())
-    sizes = texts.select("_host", "_text").distinct().groupBy("_host").agg(F.count("*").alias("texts"))
-    often = (lines.select("_host", "line", "_text").distinct().groupBy("_host", "line").agg(F.count("*").alias("n")).join(sizes, "_host")
-             .where((F.col("n") > LINE_TEXTS) & (F.col("n") > LINE_SHARE * F.col("texts"))).select("_host", "line"))
+    often = (lines.select("_host", "line", "_text").distinct().groupBy("_host", "line").agg(F.count("*").alias("n"))
+             .where(F.col("n") > LINE_TEXTS).select("_host", "line"))
     return (lines.join(often, ["_host", "line"]).groupBy("_host", "_text")
             .agg(F.collect_set("line").alias("boilerplate"), F.sum("words").alias("boilerplate_words")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roastery.llm.mixing import describe_documents, mix_documents
 from roastery.llm.neighbours import nearest_neighbours
-from roastery.llm.quality import clean_documents, rate_documents, with_text_statistics
+from roastery.llm.quality import boilerplate_lines, clean_documents, rate_documents, with_text_statistics
 from roastery.llm.sharding import assign_shards, even_tree, tree_shard
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -70,6 +70,12 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert clean_documents(docs.limit(0)).columns == docs.columns and rate_documents(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_count_alike_in_hosts_of_any_size(spark):
+    rows = [(k, f"own words {k:b}".replace("0", "a").replace("1", "b") + "\nShare this page!" * (k < 12), "en", "big", 1) for k in range(7000)]
+    found = boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == 12 and {r.boilerplate_words for r in found} == {3}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "a b c d e f g h i j" + " @" * (k % 4 == 0), ["en", "de", None][k % 3], "big" if k % 5 else f"s{k % 4}", 1) for k in range(12_000)]
     docs = spark.createDataFrame(rows + [(-1, None, "en", "big", 0), (-2, " ", "en", "big", 0)], DOCS)
