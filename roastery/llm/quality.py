@@ -57,8 +57,9 @@ def base_failed() -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line in lower case with digits, punctuation and white space folded."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " ")))
+    """Hash of a line in lower case with digits, punctuation and white space folded; without letters, only white space is."""
+    folded = F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " ")
+    return F.xxhash64(F.trim(F.when(line.rlike(r"\p{L}"), folded).otherwise(F.regexp_replace(line, r"\s+", " "))))
 
 
 def _text_keys(host: str) -> dict[str, Column]:

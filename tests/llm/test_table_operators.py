@@ -76,6 +76,13 @@ def test_repeated_lines_count_alike_in_hosts_of_any_size(spark):
     assert len(found) == 12 and {r.boilerplate_words for r in found} == {3}
 
 
+def test_lines_of_numbers_are_compared_by_their_numbers(spark):
+    table = lambda k: "\n".join(f"{k}{i}, {i * k}.5 | 2020-01-{i}" for i in range(10, 40))
+    docs = spark.createDataFrame([(k, f"{table(k)}\n1  2 3" if k % 2 else f"{table(k)}\n1 2 3", "en", "a", 1) for k in range(100, 130)], DOCS)
+    assert {r.boilerplate_words for r in boilerplate_lines(docs).collect()} == {3}
+    assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == {k: table(k) for k in range(100, 130)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "a b c d e f g h i j" + " @" * (k % 4 == 0), ["en", "de", None][k % 3], "big" if k % 5 else f"s{k % 4}", 1) for k in range(12_000)]
     docs = spark.createDataFrame(rows + [(-1, None, "en", "big", 0), (-2, " ", "en", "big", 0)], DOCS)
