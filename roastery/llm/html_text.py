@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 
 from roastery.llm.textscan import text_slices
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|head|iframe|object|textarea|select|math"
+#: Elements whose content is never text of the page. The head is not among them, as its end tag may be left out:
+#: all that it may hold is hidden or empty, and anything else belongs to the body.
+HIDDEN = "script|style|noscript|template|svg|title|iframe|object|textarea|select|annotation|annotation-xml"
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+                   "strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
@@ -50,7 +53,7 @@ LABELLED = [
 ]
 
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <({HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'"<>])*>.*?(?:</\1\s*>|\Z) | <[!?][^>]*>
+    rf"""<!--.*?(?:-->|\Z) | <({HIDDEN})(?![\w:-])(?:"[^"]*"|'[^']*'|[^'"<>])*>.*?(?:</\1\s*>|\Z) | <[!?][^>]*>
     | <(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*)> | (<?[^<]*)""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -89,7 +92,7 @@ def text_blocks(html: str) -> list[tuple[str, str | None, int, float]]:
         tag = tag.lower()
         if tag == "a":
             in_link = not ends
-        if tag == "br":
+        if tag in ("br", "mtd"):
             text.append(" ")
         role = None if ends or tag in VOID else _role(tag, attributes, opened[-1][2])
         if tag in INLINE and not role:

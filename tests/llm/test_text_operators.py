@@ -77,6 +77,14 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><
 <div id="comments"><p>I disagree with every word of this.</p></div></article><footer>&copy; Someone</footer></body></html>"""
 
 
+def test_pages_without_a_head_end_and_with_formulas():
+    start, article = "<html><head><meta charset=utf-8><title>No</title><style>p{}</style><script>x</script>", "<article><p>The whole article stays.</p></article>"
+    for page in (f"{start}<body>{article}", f"{start}{article}", f"{start}</head><body>{article}</body>", f"<title>No</title>{article}"):
+        assert main_text(page) == "The whole article stays."
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding='tex'>E=m</annotation></semantics></math>"
+    assert main_text(f"<article><p>Here {formula} holds.</p></article>") == "Here E=m holds."
+
+
 def test_main_text_of_pages(spark):
     assert main_text(PAGE) == "Title & more\nFirst line goes on é\nYes.\nLast link."
     assert main_text("<nav><a>Home</a></nav><p>A page without an article element still has its text found by density.</p>").startswith("A page")
