@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REROLE, DELETE, INSERT, CUT_OFF = 3, 4, 3, 3
-#: Turns aligned at a time, and rows returned at a time.
-BLOCK_TURNS = 16
+#: Turns of a conversation that is aligned whole; longer ones are aligned so many turns at a time.
+WHOLE_TURNS, BLOCK_TURNS = 16, 6
 BATCH_ROWS = 1024
 IMPOSSIBLE = 1 << 40
 #: Where the grammar stands between two turns, and what finishing there costs.
@@ -84,10 +84,10 @@ def _align(turns: str, target: str, budget: int, last: bool) -> tuple[int, str]:
 
 
 @lru_cache(maxsize=1 << 16)
-def _repair_block(turns: str, after: tuple[int, ...], last: bool) -> tuple[tuple[int, str, int], ...]:
+def _repair_block(turns: str, after: tuple[int, ...], first: bool, last: bool) -> tuple[tuple[int, str, int], ...]:
     """For each state before a block: cost including what follows, audit, and the state behind the block."""
     found = []
-    for state in range(4):
+    for state in (START,) if first else (START, AFTER_SYSTEM, BEFORE_USER, BEFORE_ASSISTANT):
         best = (IMPOSSIBLE, "", START)
         for step in range(2 * len(turns) + 8):
             longer, shorter = len(turns) + step, len(turns) - step
@@ -110,8 +110,9 @@ def repair(turns: str) -> tuple[int, str]:
     or ``x`` if it must go. The audit has K(eep), R(erole), D(elete) and I(nsert).
     """
     after, base, blocks = FINISH, 0, []
-    for at in range((max(len(turns), 1) - 1) // BLOCK_TURNS * BLOCK_TURNS, -1, -BLOCK_TURNS):
-        blocks.append(_repair_block(turns[at : at + BLOCK_TURNS], after, not blocks))
+    size = BLOCK_TURNS if len(turns) > WHOLE_TURNS else WHOLE_TURNS
+    for at in range((max(len(turns), 1) - 1) // size * size, -1, -size):
+        blocks.append(_repair_block(turns[at : at + size], after, at == 0, not blocks))
         least = min(cost for cost, _, _ in blocks[-1])
         after, base = tuple(cost - least if cost < IMPOSSIBLE else cost for cost, _, _ in blocks[-1]), base + least
     state, audit = START, []

@@ -6,6 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """True for a third of documents by a checksum of their id; models never learn from them."""
-    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(3)) == 1, F.lit(False))
+def held_out(doc_id: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """True for one of ``parts`` equal parts of all documents by a checksum of their id; models never learn from it."""
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(parts)) == part, F.lit(False))

@@ -13,6 +13,7 @@ from roastery.llm.language import identify_languages, learn_languages
 from roastery.llm.mixing import describe_documents, mix_documents
 from roastery.llm.near_duplicates import near_duplicates
 from roastery.llm.neighbours import nearest_neighbours
+from roastery.llm.passage_quality import learn_quality, score_quality
 from roastery.llm.pieces import decode_pieces, encode_pieces
 from roastery.llm.quality import rate_documents
 from roastery.llm.sharding import assign_shards, even_tree
@@ -40,6 +41,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "passages")
 
 
+def document_passage_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its passages, learned from labelled documents outside the held-out fifth."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out(parts=5, part=0))
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = learn_quality(docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_quality(docs, model, "doc_id", "held_out")
+    return scored.select("doc_id", "held_out", F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"), "n_passages", "decisive_passage")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of every document; languages are learned from documents outside the held-out third."""
     docs = table(spark, folder, "documents").withColumn("held_out", held_out())

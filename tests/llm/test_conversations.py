@@ -47,6 +47,7 @@ def test_blocks_of_turns_change_nothing(monkeypatch):
     draw = random.Random(9)
     cases = ["".join(draw.choices("suauauaUAox", k=draw.randint(2, 14))) for _ in range(200)]
     whole = [repair(c) for c in cases]
+    monkeypatch.setattr(conversations, "WHOLE_TURNS", 1)
     monkeypatch.setattr(conversations, "BLOCK_TURNS", 3)
     assert [repair(c) for c in cases] == whole
     cost, audit = repair("ua" * 20_000 + "u")
