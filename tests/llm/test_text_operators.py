@@ -48,6 +48,23 @@ def test_merge_paths_on_random_characters(model_path):
     assert [x.tolist() for x in pieces.encode(texts)] == library.encode(texts)
 
 
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_character_map_and_whole_pieces_equal_the_library(model_path, squeeze):
+    from sentencepiece import sentencepiece_model_pb2 as proto
+
+    model = proto.ModelProto.FromString(open(model_path, "rb").read())
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
+    model.normalizer_spec.precompiled_charsmap = proto.ModelProto.FromString(rules.serialized_model_proto()).normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeeze
+    for text in ("<turn>", "<turn>x"):
+        model.pieces.add(piece=text, score=0.0, type=proto.ModelProto.SentencePiece.USER_DEFINED)
+    data = model.SerializeToString()
+    library, pieces, draw = sentencepiece.SentencePieceProcessor(model_proto=data), PieceTransducer.from_model(data), random.Random(6)
+    marks = ["ﬁ", "e\u0301", "Å", "①", "\t", "\u200b", "ｶﾞ", "한", "<turn>", "<turn>x", "the", " ", " ", "a", "▁", "🙂", "e", "\u0301", "½"]
+    texts = ["".join(draw.choices(marks, k=draw.randint(0, 12))) for _ in range(2000)]
+    assert [x.tolist() for x in pieces.encode(texts)] == library.encode(texts)
+
+
 def test_unigram_path_has_the_best_score():
     vocabulary = [("<unk>", None), ("▁", -3.0), ("a", -2.0), ("b", -2.5), ("ab", -3.0), ("ba", -2.2), ("aba", -5.5), ("▁a", -3.1)]
     pieces = PieceTransducer(vocabulary, merges=False, byte_ids=[], unknown=0)
@@ -120,6 +137,12 @@ def test_archives_round_trip_and_skip_what_predicates_rule_out(spark):
     assert [(r.record_id, r.payload) for r in some.collect()] == [("<urn:page:1>", None), ("<urn:page:3>", None)] or some.count() == 2
 
 
+def test_segments_take_linear_time():
+    scores = np.full(400_001, -0.5)
+    scores[::2], scores[0] = 0.4, 50.0
+    assert len(maximal_segments(scores)) == 200_001
+
+
 def test_segments_equal_brute_force():
     draw = np.random.default_rng(2)
     for _ in range(300):
