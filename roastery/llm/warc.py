@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -48,9 +49,12 @@ def with_revisits(pages: DataFrame, page_id: str, payload: str, min_bytes: int)
 
 
 def write_warc(pages: DataFrame, path: str, *, page_id: str = "page_id", url: str = "url", html: str = "html",
-               captured_at: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0) -> None:
+               captured_at: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0, compression: str = "gzip") -> None:
     """Write one record per page: a response with the page in UTF-8, or a revisit of the page that holds the same payload.
 
+    A ``compression`` of ``none`` takes several times the space, but lets
+    readers jump over unwanted payloads instead of unpacking them.
+
     A null page has an empty payload, a null address an empty target. White
     space and control characters in an address are percent-encoded as %20.
     """
@@ -69,7 +73,7 @@ def write_warc(pages: DataFrame, path: str, *, page_id: str = "page_id", url: st
               F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
               F.lit("Content-Type: application/http; msgtype=response"), F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))]
     record = F.concat(F.concat_ws(_LINE, *fields), F.lit(_LINE * 2), block)
-    pages.select(record.alias("value")).write.option("lineSep", _LINE * 2).text(path)
+    pages.select(record.alias("value")).write.text(path, compression=compression, lineSep=_LINE * 2)
 
 
 @dataclass
@@ -78,6 +82,7 @@ class Files(InputPartition):
 
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
+    path = re.sub("^s3[an]:", "s3:", path)
     return pafs.FileSystem.from_uri(path.removeprefix("file:") if path.startswith("file:/") and not path.startswith("file://") else path)
 
 
