@@ -237,3 +237,24 @@ def test_replacing_a_table_repoints_it(spark):
     wh.replace(wider, "analytics", "probe")
     assert wh.read("analytics", "probe").columns == ["k", "v", "w"]
     assert _rows(wh.read("analytics", "probe")) == _rows(wider)
+
+
+def test_csv_files_with_other_headers_keep_their_figures(spark, tmp_path):
+    # Made-up deliveries: columns swapped, one added, one missing, a header alone and an odd file name.
+    (tmp_path / "a 1.csv").write_text("country_code,value\nQ1,5\n")
+    (tmp_path / "b[2].csv").write_text("value,country_code\n7,Q3\n")
+    (tmp_path / "c.csv").write_text("note,country_code\nx,Q4\n")
+    (tmp_path / "d.csv").write_text("country_code,value\n")
+    df = csv_scan(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in df.select("country_code", "value").collect() if r.value) == [("Q1", "5"), ("Q3", "7")]
+    assert [tuple(r) for r in df.where("note is not null").select("country_code", "value", "note").collect()] == [("Q4", None, "x")]
+    found = csv_scan_columns(spark, str(tmp_path), ["value", "country_code"], sep=",")
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [(1, "5", "Q1"), (2, "7", "Q3"), (3, None, "Q4")]
+
+
+def test_an_added_population_year_keeps_every_figure_in_its_year(spark, tmp_path):
+    head = '"Data Source","Made up",\n\n"Last Updated Date","2030-01-01",\n\n'
+    (tmp_path / "old.csv").write_text(f'{head}"Country Name","Country Code","2023","2024",\n"Aland","AAA","23","24",\n')
+    (tmp_path / "new.csv").write_text(f'{head}"Country Name","Country Code","2025","2023","2024",\n"Bland","BBB","5","3","4",\n')
+    rows = {r["Country Code"]: (r["2023"], r["2024"], r["2025"]) for r in csv_scan_preamble(spark, str(tmp_path)).collect()}
+    assert rows == {"AAA": ("23", "24", None), "BBB": ("3", "4", "5")}
