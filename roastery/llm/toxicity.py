@@ -26,6 +26,8 @@ STEM_BYTES = 4
 #: Weight of the priors in words, and cost of a further word in a passage.
 PRIOR_WORDS = 10.0
 WORD_COST = 1.0
+#: Labelled documents that words are learned from, about; beyond that they are drawn by a hash of their text.
+SAMPLE_DOCUMENTS = 1 << 14
 
 _LETTERS = letters_only()
 _SHIFT = np.uint64(44)
@@ -53,6 +55,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["label", "kind", "counter", "n"])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums per counter as two byte strings a batch."""
+    for batch in batches:
+        label, kind, counter, n = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        place = ((label * 2 + kind) * COUNTERS + counter).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (place, n.astype(np.int64))], names=["place", "n"])
+
+
 @dataclass
 class ToxicWords:
     """Rates of word counters in clean and toxic texts, and the odds of word beginnings."""
@@ -69,12 +79,19 @@ class ToxicWords:
 
 
 def learn_toxic_words(labelled: DataFrame) -> ToxicWords:
-    """Count the words of rows (text, toxic 0 or 1). Only sums per hashed counter come back, at most 4 * COUNTERS."""
+    """Count the words of rows (text, toxic 0 or 1), of SAMPLE_DOCUMENTS at most, about.
+
+    Only sums per hashed counter come back: 12 bytes for each of at most 4 * COUNTERS.
+    """
     labelled = labelled.where("text is not null and toxic is not null")
+    share = SAMPLE_DOCUMENTS / max(labelled.count(), 1)
+    if share < 1:
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     counts = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
-        _count, "label long, kind long, counter long, n long").groupBy("label", "kind", "counter").agg(F.sum("n").alias("n")).toPandas()
+        _count, "label long, kind long, counter long, n long").groupBy("label", "kind", "counter").agg(F.sum("n").alias("n"))
     totals = np.zeros((2, 2, COUNTERS))
-    totals[counts["label"], counts["kind"], counts["counter"]] = counts["n"]
+    for place, n in counts.mapInArrow(_pack, "place binary, n binary").toLocalIterator():
+        totals.reshape(-1)[np.frombuffer(place, np.uint32)] = np.frombuffer(n, np.int64)
     size = np.maximum(totals[:, 0].sum(axis=1), 1)
     prior = PRIOR_WORDS / size.sum()
     rates = totals / size[:, None, None]
@@ -87,24 +104,25 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, last, score), in order, found in linear time.
 
     None of them can be extended or shortened to score more. Only words with a
-    positive score are visited; running sums bridge the rest.
+    positive score are visited; running sums bridge the rest. Every segment
+    links to the nearest earlier one that began at a smaller sum, so none is
+    passed over twice.
     """
     total = np.cumsum(scores)
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to its end
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum up to its end, link
     for k in np.flatnonzero(scores > 0).tolist():
         first, before, upto = k, float(total[k] - scores[k]), float(total[k])
-        skipped = []
-        while found:
-            if found[-1][2] >= before:  # no gain from reaching back over this one: it is final
-                skipped.append(found.pop())
-            elif found[-1][3] >= upto:
+        link = len(found) - 1
+        while True:
+            while link >= 0 and found[link][2] >= before:
+                link = found[link][4]
+            if link < 0 or found[link][3] >= upto:
                 break
-            else:
-                first, _, before, _ = found.pop()
-                skipped.clear()
-        found += reversed(skipped)
-        found.append((first, k, before, upto))
-    return [(first, last, upto - before) for first, last, before, upto in found]
+            first, _, before, _, further = found[link]
+            del found[link:]
+            link = further
+        found.append((first, k, before, upto, link))
+    return [(first, last, upto - before) for first, last, before, upto, _ in found]
 
 
 def evidence(scores: list[float], words: int) -> float:
