@@ -6,8 +6,8 @@ dimension. Several source codes may fold into one country.
 
 Scale notes
 -----------
-The balance is the large input and one source code may hold a third of all
-rows. :func:`fact_coffee` therefore pre-aggregates staged rows per
+The balance is the large input and one source code may hold a large share of
+its rows. :func:`fact_coffee` therefore pre-aggregates staged rows per
 (source code, year) *before* any join: the partial aggregate collapses a hot
 code map-side to one row per year and task, so the shuffle and the joins see
 at most (codes x years) rows. The crosswalk and the dimension grow with the
@@ -159,37 +159,18 @@ def require_empty(violations: DataFrame, what: str) -> None:
         raise KeyViolation(f"{what}: key violated, for example {found[0].asDict()}")
 
 
-def merge_fact_increment(current_fact: DataFrame, staged_all: DataFrame, increment: DataFrame,
-                         staged_xwalk: DataFrame, dim: DataFrame) -> DataFrame:
-    """Upsert the country-years an increment touches, recomputing them from all staged rows.
+def recompute_touched(staged_all: DataFrame, increment: DataFrame, staged_xwalk: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact rows of the country-years that an increment touches, recomputed from all staged rows.
 
-    ``staged_all`` is the staged store after the increment was appended (once,
-    keyed by its batch) and ``increment`` the increment's staged rows. Only
-    touched country-years are recomputed, from the staged rows of every code
-    that folds into them; all other rows of ``current_fact`` pass through
-    unchanged. Because touched rows are recomputed rather than added to,
-    merging the same increment again changes nothing, and the result equals
-    :func:`fact_coffee` over all rows.
-    """
-    touched, recomputed = recompute_touched(staged_all, increment, staged_xwalk, dim)
-    kept = current_fact.join(touched, ["country_id", "year"], "left_anti")
-    return kept.unionByName(recomputed).select(*FACT_COFFEE_COLUMNS)
-
-
-def recompute_touched(staged_all: DataFrame, increment: DataFrame, staged_xwalk: DataFrame,
-                      dim: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The country-years an increment touches, and their fact rows recomputed from all staged rows.
-
-    Only staged rows of (code, year) pairs that fold into a touched
-    country-year are read again, through a semi join on the small key set.
+    ``staged_all`` holds the increment too. With a store partitioned by year,
+    only the years that the increment has are read; their rows are summed per
+    code before any join. Rows are recomputed rather than added to, so merging
+    an increment again changes nothing.
     """
+    years = [row.year for row in increment.select("year").distinct().collect()]  # one for each market year at most
     codes = code_to_country(staged_xwalk, dim)
-    touched = (
-        increment.select("usda_code", "year").distinct()
-        .join(codes, "usda_code")
-        .select("country_id", "year")
-        .distinct()
-    )
+    touched = increment.select("usda_code", "year").distinct().join(codes, "usda_code").select("country_id", "year").distinct()
     code_years = touched.join(codes, "country_id").select("usda_code", "year")
-    affected_rows = staged_all.join(code_years, ["usda_code", "year"], "left_semi")
-    return touched, fact_coffee(affected_rows, staged_xwalk, dim)
+    by_code = pivot_measures(staged_all.where(F.col("year").isin(years)), ["usda_code", "year"])
+    affected = by_code.join(code_years, ["usda_code", "year"], "left_semi")
+    return fold_to_countries(affected, staged_xwalk, dim).select(*FACT_COFFEE_COLUMNS)

@@ -147,24 +147,24 @@ def with_rank(df: DataFrame, value: Column | str, out: str, by: Sequence[str] =
     return with_ranks(df, [RankSpec(out, value, descending, dense, percent)], by, steps)
 
 
-def with_approx_percent_rank(df: DataFrame, value: Column | str, out: str, resolution: int = 500,
-                             accuracy: int = 100000) -> DataFrame:
-    """Approximate ``percent_rank`` of ``value`` from one quantile sketch.
-
-    A single ``percentile_approx`` pass yields ``resolution`` quantiles; a
-    row's share of smaller values is the share of quantiles below it, scaled
-    by ``n / (n - 1)``. The error stays within about
-    ``2 * (1 / resolution + 1 / accuracy)``. Only one small aggregate row is
-    broadcast; no shuffle of the rows themselves is needed.
+def with_approx_percent_ranks(df: DataFrame, values: dict[str, Column], resolution: int = 500, k: int = 2000) -> DataFrame:
+    """Approximate ``percent_rank`` of several non-NULL values, each in a column of its name.
+
+    One aggregate builds a mergeable KLL sketch of every value, which gives
+    ``resolution`` quantiles. A row's share of smaller values is the share of
+    quantiles below it, scaled by ``n / (n - 1)``: off by less than 0.3 % (the
+    sketch with ``k`` at 2000) and one step of the quantiles, at any number of
+    rows. Only one row is broadcast; the rows themselves stay in place. ``df``
+    is read twice, so pass stored rows.
     """
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    fractions = [i / resolution for i in range(1, resolution + 1)]
-    sketch = df.agg(
-        F.percentile_approx(v, fractions, accuracy).alias("_q"),
-        F.count(v).alias("_n"),
-    )
-    joined = df.crossJoin(F.broadcast(sketch))
-    below = F.size(F.filter(F.col("_q"), lambda q: q < v)).cast("double") / F.lit(float(resolution))
+    values = {out: v.cast("double") for out, v in values.items()}
+    steps = F.array(*(F.lit(i / resolution) for i in range(1, resolution + 1)))
+    sketches = df.agg(F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(v, k).alias(out) for out, v in values.items()))
+    quantiles = sketches.where("_n > 0").select("_n", *(F.kll_sketch_get_quantile_double(out, steps).alias(f"_q_{out}") for out in values))
     n = F.col("_n").cast("double")
-    est = F.when(n > 1, F.least(F.lit(1.0), below * n / (n - F.lit(1.0)))).otherwise(F.lit(0.0))
-    return joined.withColumn(out, est).drop("_q", "_n")
+
+    def rank(out: str, v: Column) -> Column:
+        below = F.size(F.filter(f"_q_{out}", lambda q: q < v)) / F.lit(float(resolution))
+        return F.when(n > 1, F.least(F.lit(1.0), below * n / (n - 1))).otherwise(F.lit(0.0))
+
+    return df.crossJoin(F.broadcast(quantiles)).select(*df.columns, *(rank(out, v).alias(out) for out, v in values.items()))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roastery.functions.measures import GROWTH_WEIGHT, MISSING_GROWTH, SIZE_WEIGHT, weighted_score
 from roastery.operators.core import code_to_country
-from roastery.operators.ranking import with_approx_percent_rank, with_rank
+from roastery.operators.ranking import with_approx_percent_ranks, with_rank
+from roastery.session import cut_lineage
 
 # Momentum bands of the five-year compound growth rate, in percent per year.
 DECLINE_BELOW = 0.0
@@ -33,14 +34,12 @@ def rank_movers(score_history: DataFrame) -> DataFrame:
 def approx_scores(candidates: DataFrame, weights: tuple[float, float] = (SIZE_WEIGHT, GROWTH_WEIGHT)) -> DataFrame:
     """Size and growth percentile scores estimated from one quantile sketch each.
 
-    Meant for millions of markets: no shuffle of the candidates, only two
-    one-row sketches broadcast to the rows. Each score lies within about
-    0.005 of the exact ``percent_rank``.
+    Meant for millions of markets: no shuffle of the candidates, only one row
+    with both sketches broadcast to them. Each score lies within 0.01 of the
+    exact ``percent_rank``.
     """
-    est = with_approx_percent_rank(candidates, "domestic_consumption_kg", "size_score")
-    est = with_approx_percent_rank(
-        est, F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH)), "growth_score"
-    )
+    est = with_approx_percent_ranks(cut_lineage(candidates), {
+        "size_score": F.col("domestic_consumption_kg"), "growth_score": F.coalesce(F.col("cagr_5y_pct"), F.lit(MISSING_GROWTH))})
     return est.select(
         "country_id", "size_score", "growth_score",
         weighted_score("size_score", "growth_score", *weights).alias("composite_score"),

@@ -17,7 +17,7 @@ from roastery.operators import (
 from roastery.plans import warehouse as wh_jobs
 from roastery.plans.tables import TableGraph
 from roastery.session import cut_lineage, run_folder, source_folder
-from roastery.sources.sinks import Warehouse, append_changes, parquet_sink, read_newest
+from roastery.sources.sinks import SavedTables, Warehouse, append_changes, read_newest
 from roastery.sources.tables import RawSources
 from roastery.streaming import balance_stream
 
@@ -34,29 +34,32 @@ def _replace(spark: SparkSession, df: DataFrame, layer: str, name: str, key: lis
     return _warehouse(spark, name).replace(df, layer, name, key=key)
 
 
-def _save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return parquet_sink(df, f"{run_folder(spark, name)}/{name}")
+def _save(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Replace a source's staged copy in the set that :func:`load_staging` reads."""
+    copies = SavedTables(spark, source_folder(spark, "staged", sf_dir))
+    copies.save({name: getattr(_graph(spark, sf_dir), name)})
+    return copies.read(name)[name]
 
 
 # staging
 def stage_coffee(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged coffee rows, saved as Parquet."""
-    return _save(spark, _graph(spark, sf_dir).stage_coffee, "stage_coffee")
+    return _save(spark, sf_dir, "stage_coffee")
 
 
 def stage_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Normalised crosswalk, saved as Parquet."""
-    return _save(spark, _graph(spark, sf_dir).stage_crosswalk, "stage_crosswalk")
+    return _save(spark, sf_dir, "stage_crosswalk")
 
 
 def stage_population(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Long population rows, saved as Parquet."""
-    return _save(spark, _graph(spark, sf_dir).stage_population, "stage_population")
+    return _save(spark, sf_dir, "stage_population")
 
 
 def stage_country_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Registry with one row per ISO3, saved as Parquet."""
-    return _save(spark, _graph(spark, sf_dir).stage_country_codes, "stage_country_codes")
+    return _save(spark, sf_dir, "stage_country_codes")
 
 
 def coffee_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,27 +122,17 @@ def fact_coffee_latest_release(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incremental_fact_coffee_merge(spark: SparkSession, sf_dir: str, split_year: int = 2015) -> DataFrame:
     """Build the coffee fact from releases before ``split_year``, then merge the later releases in.
 
-    The staged store is written per batch (batch 0: initial load, batch 1:
-    increment), so re-running a batch overwrites its own rows only. The fact
-    is stored partitioned by year; the merge recomputes the touched
-    country-years from the staged store and rewrites only the year partitions
-    they fall in. The final table equals a full build.
+    The staged store is partitioned by market year and batch, so the merge
+    reads only the years that the increment touches. It recomputes the touched
+    country-years and adds them to the fact's changes; merging again changes
+    nothing. The final table equals a full build.
     """
-    g = _graph(spark, sf_dir)
-    root = run_folder(spark, "incremental")
-    staged = g.stage_coffee_with_release.withColumn(
-        "batch", F.when(F.col("calendar_year") < split_year, F.lit(0)).otherwise(F.lit(1))
-    )
-    store = f"{root}/staged_store"
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(store))
-    stored = spark.read.parquet(store)
-    base = stored.where(F.col("batch") == 0)
-    increment = stored.where(F.col("batch") == 1)
-    fact_path = f"{root}/fact_coffee"
-    append_changes(core.fact_coffee(base, g.stage_crosswalk, g.dim_country), fact_path, 0)
-    _, recomputed = core.recompute_touched(stored, increment, g.stage_crosswalk, g.dim_country)
-    append_changes(recomputed.select(*core.FACT_COFFEE_COLUMNS), fact_path, 1)
+    g, root = _graph(spark, sf_dir), run_folder(spark, "incremental")
+    staged = g.stage_coffee_with_release.withColumn("batch", F.when(F.col("calendar_year") < split_year, 0).otherwise(1))
+    staged.hint("rebalance", "year").write.partitionBy("year", "batch").parquet(f"{root}/staged_store")
+    stored, fact_path = spark.read.schema(staged.schema).parquet(f"{root}/staged_store"), f"{root}/fact_coffee"
+    append_changes(core.fact_coffee(stored.where("batch = 0"), g.stage_crosswalk, g.dim_country), fact_path, 0)
+    append_changes(core.recompute_touched(stored, stored.where("batch = 1"), g.stage_crosswalk, g.dim_country), fact_path, 1)
     return read_newest(spark, fact_path, ["country_id", "year"], list(core.FACT_COFFEE_COLUMNS))
 
 
@@ -262,7 +255,7 @@ def code_clash_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def staged_kg_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged kg split into matched and unmatched kg per attribute."""
-    g = TableGraph(RawSources(spark, sf_dir), store_balance_pass=True)
+    g = TableGraph(RawSources(spark, sf_dir), store_shared=True)
     return quality.staged_kg_reconciliation(g.coffee_by_code, g.stage_crosswalk, g.dim_country, g.fact_coffee)
 
 
@@ -306,7 +299,7 @@ def release_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve-row validation report, replaced in the analytics layer."""
-    g = TableGraph(RawSources(spark, sf_dir), store_balance_pass=True)
+    g = TableGraph(RawSources(spark, sf_dir), store_shared=True)
     counts = dict(
         zip(
             [c for c, _ in wh_jobs.REPORT_COUNTS],
@@ -420,14 +413,14 @@ def warehouse_snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the warehouse and export every table to a snapshot folder."""
     wh = _warehouse(spark, "warehouse")
     wh_jobs.build_warehouse(RawSources(spark, sf_dir), wh)
-    return wh_jobs.snapshot_export(wh, run_folder(spark, "snapshot"))
+    return wh_jobs.snapshot_export(wh, source_folder(spark, "snapshot", sf_dir))
 
 
 def warehouse_snapshot_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build, export, and restore the snapshot into a second set of layers."""
     wh = _warehouse(spark, "warehouse")
     wh_jobs.build_warehouse(RawSources(spark, sf_dir), wh)
-    target = run_folder(spark, "snapshot")
+    target = source_folder(spark, "snapshot", sf_dir)
     wh_jobs.snapshot_export(wh, target)
     restored = _warehouse(spark, "restored", prefix="restored_")
     return wh_jobs.snapshot_restore(spark, target, restored)

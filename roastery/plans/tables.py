@@ -5,7 +5,8 @@ or from other tables, and hands the same DataFrame object to every consumer.
 Sharing the objects lets Spark reuse identical shuffle stages inside one
 plan. The joined panel rows are stored with a reliable checkpoint when first
 used; the balance summed per (code, name, year), the only pass over the
-largest input, is stored too when a job reads it several times.
+largest input, and the long population are stored too for jobs that read them
+several times.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ class TableGraph:
 
     def __init__(self, raw: RawSources | None = None, *, staged_coffee: DataFrame | None = None,
                  staged_crosswalk: DataFrame | None = None, staged_population: DataFrame | None = None,
-                 staged_country_codes: DataFrame | None = None, store_balance_pass: bool = False):
+                 staged_country_codes: DataFrame | None = None, store_shared: bool = False):
         self.raw = raw
-        self.store_balance_pass = store_balance_pass
+        self.store_shared = store_shared
         self._overrides = {
             "stage_coffee": staged_coffee,
             "stage_crosswalk": staged_crosswalk,
@@ -61,7 +62,8 @@ class TableGraph:
 
     @cached_property
     def stage_population(self) -> DataFrame:
-        return self._staged("stage_population", lambda: staging.stage_population(self.raw.population_wide))
+        rows = self._staged("stage_population", lambda: staging.stage_population(self.raw.population_wide))
+        return cut_lineage(rows) if self.store_shared else rows
 
     @cached_property
     def stage_country_codes(self) -> DataFrame:
@@ -76,12 +78,12 @@ class TableGraph:
     def coffee_by_code(self) -> DataFrame:
         """The balance's single pass: staged rows summed per code, name and year.
 
-        Stored with a checkpoint when ``store_balance_pass`` is set, for jobs
+        Stored with a checkpoint when ``store_shared`` is set, for jobs
         that read it several times (the validation report); otherwise the
         panel's own checkpoint materialises it once.
         """
         by_code = core.coffee_by_code(self.stage_coffee)
-        return cut_lineage(by_code) if self.store_balance_pass else by_code
+        return cut_lineage(by_code) if self.store_shared else by_code
 
     @cached_property
     def fact_coffee(self) -> DataFrame:

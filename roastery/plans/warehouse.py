@@ -12,19 +12,16 @@ is built.
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import analytics, core, quality, staging
 from roastery.session import cut_lineage
-from roastery.sources.sinks import Warehouse, jdbc_scan, jdbc_sink, parquet_sink
+from roastery.sources.sinks import SavedTables, Warehouse, jdbc_scan, jdbc_sink
 from roastery.sources.tables import RawSources
 
 _LOG = logging.getLogger(__name__)
@@ -93,26 +90,26 @@ def table_counts(spark: SparkSession, named: list[tuple[str, DataFrame]], name_c
     return out
 
 
+def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
+
+
 def stage_sources(raw: RawSources, staged_root: str) -> tuple[DataFrame, DataFrame]:
-    """Clean the four sources, save their staged copies as a new set under ``staged_root``, report unmatched codes.
+    """Clean the four sources, save their staged copies under ``staged_root``, report unmatched codes.
 
     Returns ``(counts, unmatched_by_reason)``: one row per staged table with
-    its row count, and the audit of unmatched codes by reason. The set takes
-    the place of earlier ones when its list of row counts is written, which
-    happens last. No catalog or database is touched.
+    its row count, and the audit of unmatched codes by reason. The four copies
+    replace earlier ones together. No catalog or database is touched.
     """
-    spark, root = raw.spark, staged_root.rstrip("/")
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    written = {name: parquet_sink(df, f"{root}/sets/{version}/{name}") for name, df in stage_all(raw).items()}
-    dim = core.dim_country(written["stage_country_codes"])
-    reasons = quality.unmatched_by_reason(
-        written["stage_coffee"], written["stage_population"], written["stage_crosswalk"], dim
-    )
-    reasons = parquet_sink(reasons, f"{root}/sets/{version}/unmatched_by_reason")
+    copies = SavedTables(raw.spark, staged_root)
+    counts = copies.save(stage_all(raw))
+    staged = copies.read(*counts)
+    reasons = quality.unmatched_by_reason(staged["stage_coffee"], staged["stage_population"], staged["stage_crosswalk"],
+                                          core.dim_country(staged["stage_country_codes"]))
+    copies.save({"unmatched_by_reason": reasons})
+    reasons = copies.read("unmatched_by_reason")["unmatched_by_reason"]
     log_unmatched(reasons)
-    counts = cut_lineage(table_counts(spark, [(f"staging.{layer_name}", written[src]) for layer_name, src in STAGED_SETS]))
-    counts.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}/finished")
-    return counts, reasons
+    return _counts(raw.spark, {f"staging.{name}": counts[src] for name, src in STAGED_SETS}), reasons
 
 
 def log_unmatched(reasons: DataFrame) -> None:
@@ -121,38 +118,20 @@ def log_unmatched(reasons: DataFrame) -> None:
         _LOG.warning("unmatched (%s): %s", row["reason"], row["code"])
 
 
-def staged_set(spark: SparkSession, staged_root: str) -> dict[str, DataFrame] | None:
-    """The latest finished set of staged copies; None if there is none or if a table has lost or gained rows."""
-    root = staged_root.rstrip("/")
-    try:
-        finished = spark.read.parquet(f"{root}/finished")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    latest = finished.where(F.col("version") == finished.agg(F.max("version")).first()[0]).collect()
-    expected = {row["table_name"]: row["row_count"] for row in latest}
-    try:
-        found = {src: spark.read.parquet(f"{root}/sets/{latest[0]['version']}/{src}") for _, src in STAGED_SETS}
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-    return found if all(found[src].count() == expected[f"staging.{name}"] for name, src in STAGED_SETS) else None
-
-
 def load_staging(raw: RawSources, staged_root: str, wh: Warehouse) -> DataFrame:
     """Load the staged copies into the staging layer, rebuilding all four only when the set is incomplete.
 
     There is no freshness check: a complete saved set is reused as it is.
     Returns (table_name, row_count) of the four staging tables as read.
     """
-    spark = raw.spark
-    staged = staged_set(spark, staged_root)
+    copies, names = SavedTables(raw.spark, staged_root), [src for _, src in STAGED_SETS]
+    staged = copies.read(*names)
     if staged is None:
         stage_sources(raw, staged_root)
-        staged = staged_set(spark, staged_root)
-    return table_counts(spark, [(f"staging.{name}", wh.replace(staged[src], "staging", name)) for name, src in STAGED_SETS])
+        staged = copies.read(*names)
+    for name, src in STAGED_SETS:
+        wh.replace(staged[src], "staging", name)
+    return _counts(raw.spark, {f"staging.{name}": wh.measured["staging", name]["rows"] for name, _ in STAGED_SETS})
 
 
 @dataclass
@@ -180,11 +159,11 @@ def rebuild_core_and_analytics(wh: Warehouse, steps: int | None = None,
     out: dict[tuple[str, str], DataFrame] = {}
     budget = [steps if steps is not None else 1 << 30]
 
-    def write(df: DataFrame, layer: str, name: str, key: list[str] | None = None) -> DataFrame | None:
+    def write(df: DataFrame, layer: str, name: str, key: list[str] | None = None, **measures: Column) -> DataFrame | None:
         if budget[0] <= 0:
             return None
         budget[0] -= 1
-        out[(layer, name)] = wh.replace(df, layer, name, key=key)
+        out[(layer, name)] = wh.replace(df, layer, name, key=key, **measures)
         return out[(layer, name)]
 
     dim = write(core.dim_country(s["stage_country_codes"]), "core", "dim_country", key=["country_id"])
@@ -192,8 +171,9 @@ def rebuild_core_and_analytics(wh: Warehouse, steps: int | None = None,
         return BuildResult(out, None)
 
     core.require_empty(core.crosswalk_code_violations(s["stage_crosswalk"]), "staging.coffee_crosswalk")
-    fc = write(core.fact_coffee(s["stage_coffee"], s["stage_crosswalk"], dim), "core", "fact_coffee",
-               key=["country_id", "year"])
+    by_code = cut_lineage(core.coffee_by_code(s["stage_coffee"]))  # the only pass over the staged balance
+    fact = core.fold_to_countries(by_code, s["stage_crosswalk"], dim).select(*core.FACT_COFFEE_COLUMNS)
+    fc = write(fact, "core", "fact_coffee", key=["country_id", "year"])
     if fc is None:
         return BuildResult(out, None)
 
@@ -202,7 +182,8 @@ def rebuild_core_and_analytics(wh: Warehouse, steps: int | None = None,
     if fp is None:
         return BuildResult(out, None)
 
-    panel = write(analytics.consumption_per_capita(fc, fp, dim), "analytics", "consumption_per_capita")
+    panel = write(analytics.consumption_per_capita(fc, fp, dim), "analytics", "consumption_per_capita",
+                  latest=F.max(F.when(F.col("is_latest_year"), F.col("year"))))
     if panel is None:
         return BuildResult(out, None)
     if write(analytics.global_trend(panel), "analytics", "global_trend") is None:
@@ -213,18 +194,21 @@ def rebuild_core_and_analytics(wh: Warehouse, steps: int | None = None,
     score = write(analytics.market_score(panel, growth), "analytics", "market_score")
     if score is None:
         return BuildResult(out, None)
-    if score.limit(1).count() == 0:
+    if not wh.measured["analytics", "market_score"]["rows"]:
         raise NoScoredMarkets("no market was scored")
     unmatched = write(
-        quality.unmatched_codes(s["stage_coffee"], s["stage_population"], s["stage_crosswalk"], dim),
-        "analytics", "unmatched_codes",
+        quality.unmatched_codes(by_code, s["stage_population"], s["stage_crosswalk"], dim), "analytics", "unmatched_codes",
+        **{source: F.count_if(F.col("source") == source) for source in quality.UNMATCHED_SOURCES},
     )
     if unmatched is None:
         return BuildResult(out, None)
 
-    tables = {**{("staging", n): wh.read("staging", n) for n, _ in STAGED_SETS}, **out}
-    counts = {check: tables[key] for check, key in REPORT_COUNTS}
-    report = write(quality.validation_report(counts, panel, unmatched), "analytics", "validation_report")
+    measured = wh.measured
+    values = {check: measured[table]["rows"] if table in measured else wh.read(*table).count() for check, table in REPORT_COUNTS}
+    values["latest data year"] = measured["analytics", "consumption_per_capita"]["latest"]
+    values |= {f"unmatched {source} codes": measured["analytics", "unmatched_codes"][source] for source in quality.UNMATCHED_SOURCES}
+    rows = [(check, None if value is None else str(value)) for check, value in values.items()]
+    report = write(wh.spark.createDataFrame(rows, "check_name string, value string"), "analytics", "validation_report")
     return BuildResult(out, report)
 
 
@@ -297,22 +281,22 @@ def refresh_warehouse(raw: RawSources, wh: Warehouse) -> DataFrame:
 
 
 def snapshot_export(wh: Warehouse, target: str) -> DataFrame:
-    """Write every warehouse table to ``target/layer.table`` as Parquet; return names and row counts."""
-    spark = wh.spark
-    exported = []
-    for layer, name in WAREHOUSE_TABLES:
-        df = wh.read(layer, name)
-        exported.append((f"{layer}.{name}", parquet_sink(df, f"{target.rstrip('/')}/{layer}.{name}")))
-    return table_counts(spark, exported)
+    """Save every warehouse table as ``layer.table`` under ``target``, replacing an older snapshot; return names and row counts."""
+    tables = {f"{layer}.{name}": wh.read(layer, name) for layer, name in WAREHOUSE_TABLES}
+    return _counts(wh.spark, SavedTables(wh.spark, target).save(tables))
 
 
 def snapshot_restore(spark: SparkSession, source: str, wh: Warehouse) -> DataFrame:
-    """Recreate all 13 tables in ``wh`` from an exported snapshot; return names and row counts."""
-    restored = []
+    """Recreate all 13 tables in ``wh`` from the latest snapshot under ``source``; return names and row counts.
+
+    ``wh`` may belong to another application with a catalog of its own.
+    """
+    saved = SavedTables(spark, source).read(*(f"{layer}.{name}" for layer, name in WAREHOUSE_TABLES))
+    if saved is None:
+        raise ValueError(f"{source} has no complete snapshot")
     for layer, name in WAREHOUSE_TABLES:
-        df = spark.read.parquet(f"{source.rstrip('/')}/{layer}.{name}")
-        restored.append((f"{layer}.{name}", wh.replace(df, layer, name)))
-    return table_counts(spark, restored)
+        wh.replace(saved[f"{layer}.{name}"], layer, name)
+    return _counts(spark, {f"{layer}.{name}": wh.measured[layer, name]["rows"] for layer, name in WAREHOUSE_TABLES})
 
 
 # Tables the dashboard reads, published to the serving database.

@@ -11,19 +11,60 @@ upstream computation.
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators.core import check_primary_key, require_empty
 
 
-def parquet_sink(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to the new folder ``path`` and return the read-back."""
-    schema = df.schema
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+def write_measured(df: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Write ``df`` as Parquet to the new folder ``path``; return it as read back and what was measured meanwhile.
+
+    ``rows`` is always counted; ``measures`` are further aggregates. Nothing is read again for them.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in measures.items())).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), seen.get
+
+
+class SavedTables:
+    """Named tables under one folder that are replaced by saving them again.
+
+    Tables saved together take effect together, when one file that lists them
+    with their row counts appears in ``finished``. Whatever a stopped run left
+    behind, that file's leftovers included, is never read. Older versions stay.
+    """
+
+    LOG = "version string, table_name string, row_count long"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def save(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write new versions of ``tables`` and return their row counts."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        counts = {name: write_measured(df, f"{self.root}/{name}/{version}")[1]["rows"] for name, df in tables.items()}
+        log = self.spark.createDataFrame([(version, name, n) for name, n in counts.items()], self.LOG)
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+        return counts
+
+    def read(self, *names: str) -> dict[str, DataFrame] | None:
+        """The latest versions of the named tables; None if one was never finished or has lost or gained rows."""
+        newest = F.max(F.struct("version", "row_count")).alias("newest")
+        try:
+            log = self.spark.read.schema(self.LOG).parquet(f"{self.root}/finished")
+            latest = log.where(F.col("table_name").isin(*names)).groupBy("table_name").agg(newest).collect()
+            found = {r.table_name: self.spark.read.parquet(f"{self.root}/{r.table_name}/{r.newest.version}") for r in latest}
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+        whole = len(found) == len(names) and all(found[r.table_name].count() == r.newest.row_count for r in latest)
+        return {name: found[name] for name in names} if whole else None
 
 
 def append_changes(changes: DataFrame, table_path: str, batch_id: int) -> None:
@@ -62,6 +103,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._created: set[str] = set()
+        #: What was measured while each table was last written here: its ``rows`` and more.
+        self.measured: dict[tuple[str, str], dict] = {}
 
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -76,20 +119,20 @@ class Warehouse:
     def table_name(self, layer: str, name: str) -> str:
         return f"`{self.namespace(layer)}`.`{name}`"
 
-    def replace(self, df: DataFrame, layer: str, name: str, key: list[str] | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, key: list[str] | None = None, **measures: Column) -> DataFrame:
         """Write ``df`` as a new version of ``layer.name`` and point the catalog table at it.
 
         With ``key``, the new version is checked for NULL or repeated keys
         before the table is pointed at it; a violation raises
         :class:`KeyViolation` and the table keeps its previous version. The
         check reads the written files, so the upstream plan runs only once.
+        ``measures`` are aggregates taken while writing, kept in ``measured``.
         Returns the table as read back from the new version.
         """
         self.ensure_layer(layer)
         path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex}"
         schema = df.schema
-        df.write.parquet(path)
-        written = self.spark.read.schema(schema).parquet(path)
+        written, self.measured[layer, name] = write_measured(df, path, **measures)
         if key:
             require_empty(check_primary_key(written, key), f"{layer}.{name}")
         qualified = self.table_name(layer, name)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roastery.operators import analytics
-from roastery.operators.ranking import RankSpec, with_approx_percent_rank, with_ranks
+from roastery.operators.ranking import RankSpec, with_approx_percent_ranks, with_ranks
 
 # Consumption in thousands of bags per year; population is 6,000,000 everywhere.
 SERIES = {
@@ -141,13 +141,14 @@ def test_cagr_rules(spark):
     assert got[4] == pytest.approx(100.0)
 
 
-def test_approx_percent_rank_is_close(spark):
-    df = spark.range(5000).select(F.col("id").alias("i"), ((F.col("id") * 7919) % 1301).cast("double").alias("v"))
-    exact = {r.i: r.pr for r in with_ranks(df, [RankSpec("pr", "v", percent=True)]).collect()}
-    approx = {r.i: r.a for r in with_approx_percent_rank(df, "v", "a").collect()}
-    worst = max(abs(exact[i] - approx[i]) for i in exact)
-    assert worst <= 0.01
-    assert all(0.0 <= v <= 1.0 and not math.isnan(v) for v in approx.values())
+def test_approx_percent_ranks_are_close(spark):
+    df = spark.range(50_000).select(F.col("id").alias("i"), ((F.col("id") * 7919) % 13_001).cast("double").alias("v"),
+                                    F.when(F.col("id") % 3 == 0, -999.0).otherwise(-F.col("id") / 7).alias("w"))
+    exact = {r.i: (r.pv, r.pw) for r in with_ranks(df, [RankSpec("pv", "v", percent=True), RankSpec("pw", "w", percent=True)]).collect()}
+    found = with_approx_percent_ranks(df, {"a": F.col("v"), "b": F.col("w")}).collect()
+    assert len(found) == 50_000 and all(0 <= r.a <= 1 and 0 <= r.b <= 1 for r in found)
+    assert max(max(abs(exact[r.i][0] - r.a), abs(exact[r.i][1] - r.b)) for r in found) <= 0.01
+    assert [r.a for r in with_approx_percent_ranks(df.limit(1), {"a": F.col("v")}).collect()] == [0.0]
 
 
 def test_metric_text_rounds_and_signs(spark):

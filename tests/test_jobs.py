@@ -1,6 +1,9 @@
 """Warehouse jobs, incremental merge, streaming restarts, CSV scans and plan shape."""
 
+import json
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -67,19 +70,19 @@ def test_repeated_population_key_fails_before_the_table_is_replaced(spark):
     assert _rows(wh.read("core", "fact_population")) == _rows(good)
 
 
-def test_incremental_merge_equals_full_build_and_is_idempotent(spark):
+def test_incremental_merge_equals_full_build(spark):
     folder = data_dir("sf0.001")
-    g = TableGraph(RawSources(spark, folder))
-    full = _rows(g.fact_coffee)
-    staged = g.stage_coffee_with_release
-    base = staged.where(F.col("calendar_year") < 2015)
-    inc = staged.where(F.col("calendar_year") >= 2015)
-    current = core.fact_coffee(base, g.stage_crosswalk, g.dim_country)
-    once = core.merge_fact_increment(current, staged, inc, g.stage_crosswalk, g.dim_country).checkpoint()
-    twice = core.merge_fact_increment(once, staged, inc, g.stage_crosswalk, g.dim_country)
-    assert _rows(once) == full
-    assert _rows(twice) == full
-    assert _rows(queries.incremental_fact_coffee_merge(spark, folder)) == full
+    assert _rows(queries.incremental_fact_coffee_merge(spark, folder)) == _rows(TableGraph(RawSources(spark, folder)).fact_coffee)
+
+
+def test_merge_reads_only_the_years_it_touches(spark):
+    g, store = TableGraph(RawSources(spark, data_dir("sf0.001"))), run_folder(spark, "by-year")
+    g.stage_coffee.write.partitionBy("year").parquet(store)
+    stored = spark.read.schema(g.stage_coffee.schema).parquet(store)
+    again = core.recompute_touched(stored, stored.where("year in (2001, 2003)"), g.stage_crosswalk, g.dim_country)
+    assert _rows(again) == _rows(g.fact_coffee.where("year in (2001, 2003)"))
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [year#" in plan and "IN (2001,2003)" in plan.replace(", ", ",") + plan
 
 
 def test_streams_survive_restarts_over_many_files(spark):
@@ -258,3 +261,36 @@ def test_an_added_population_year_keeps_every_figure_in_its_year(spark, tmp_path
     (tmp_path / "new.csv").write_text(f'{head}"Country Name","Country Code","2025","2023","2024",\n"Bland","BBB","5","3","4",\n')
     rows = {r["Country Code"]: (r["2023"], r["2024"], r["2025"]) for r in csv_scan_preamble(spark, str(tmp_path)).collect()}
     assert rows == {"AAA": ("23", "24", None), "BBB": ("3", "4", "5")}
+
+
+RESTORE = """
+import json, sys
+from pyspark.sql import SparkSession
+from roastery.plans.warehouse import WAREHOUSE_TABLES, snapshot_restore
+from roastery.sources.sinks import Warehouse
+source, home = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
+         .config("spark.sql.warehouse.dir", home + "/catalog").getOrCreate())
+wh = Warehouse(spark, home + "/tables")
+assert not wh.tables()
+counts = {r.table_name: r.row_count for r in snapshot_restore(spark, source, wh).collect()}
+found = {f"{l}.{n}": [wh.read(l, n).schema.json(), wh.read(l, n).selectExpr("count(*)", "sum(cast(xxhash64(*) as decimal(38)))").first()[1]] for l, n in WAREHOUSE_TABLES}
+print("RESTORED", json.dumps([counts, {k: [s, str(h)] for k, (s, h) in found.items()}]))
+"""
+
+
+def test_snapshot_is_restored_in_another_application(spark):
+    wh = Warehouse(spark, run_folder(spark, "wh-snapshot"), prefix="snapshot_")
+    jobs.build_warehouse(RawSources(spark, data_dir("sf0.001")), wh)
+    target = run_folder(spark, "snapshot")
+    jobs.snapshot_export(wh, target)
+    counts = {r.table_name: r.row_count for r in jobs.snapshot_export(wh, target).collect()}
+    env = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run([sys.executable, "-c", RESTORE, target, tempfile.mkdtemp(prefix="roastery-restored-")],
+                         capture_output=True, text=True, env=env, timeout=600)
+    assert run.returncode == 0, run.stderr[-3000:]
+    restored, tables = json.loads(next(x for x in run.stdout.splitlines() if x.startswith("RESTORED")).removeprefix("RESTORED"))
+    assert restored == counts and len(counts) == 13
+    for layer, name in jobs.WAREHOUSE_TABLES:
+        table = wh.read(layer, name)
+        assert tables[f"{layer}.{name}"] == [table.schema.json(), str(table.selectExpr("sum(cast(xxhash64(*) as decimal(38)))").first()[0])]

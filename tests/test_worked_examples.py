@@ -10,9 +10,10 @@ import shutil
 
 import pytest
 
+from roastery.operators import staging
 from roastery.plans import queries, warehouse
-from roastery.session import run_folder, shared_dir
-from roastery.sources.sinks import Warehouse, append_changes, read_newest
+from roastery.session import run_folder
+from roastery.sources.sinks import SavedTables, Warehouse, append_changes, read_newest
 from roastery.sources.tables import COFFEE_BALANCE, SCHEMAS, RawSources
 
 BAGS = [  # code, market year, thousand bags, release year, release month
@@ -90,14 +91,16 @@ def test_repeated_batch_loses_no_row(spark):
     assert rows(read_newest(spark, path, ["country_id", "year"], ["country_id", "year", "kg"]), "*") == [("A", 2020, 5.0), ("B", 2020, 2.0)]
 
 
-def test_staged_set_is_reused_and_a_torn_one_rebuilt(spark, folder):
+def test_staged_copies_are_reused_and_torn_ones_rebuilt(spark, folder):
     raw, root = RawSources(spark, folder), run_folder(spark, "staged-test")
-    wh = Warehouse(spark, run_folder(spark, "staged-wh"), prefix="staged_test_")
+    local, wh = root.removeprefix("file:"), Warehouse(spark, run_folder(spark, "staged-wh"), prefix="staged_test_")
+    versions = lambda: len(os.listdir(f"{local}/stage_coffee"))
+    os.makedirs(f"{local}/finished/_temporary/0")  # as after a stop while the first list was being written
     counts = rows(warehouse.load_staging(raw, root, wh), "*")
-    local = root.removeprefix("file:")
-    assert rows(warehouse.load_staging(raw, root, wh), "*") == counts and len(os.listdir(f"{local}/sets")) == 1
-    (version,) = os.listdir(f"{local}/sets")
-    shutil.move(f"{local}/sets/{version}/stage_coffee", f"{local}/moved")
-    assert warehouse.staged_set(spark, root) is None
-    assert rows(warehouse.load_staging(raw, root, wh), "*") == counts and len(os.listdir(f"{local}/sets")) == 2
-    assert shared_dir(spark) in root
+    assert counts == [("staging.coffee", 8), ("staging.coffee_crosswalk", 4), ("staging.country_codes", 2), ("staging.population", 7)]
+    assert rows(warehouse.load_staging(raw, root, wh), "*") == counts and versions() == 1
+    SavedTables(spark, root).save({"stage_coffee": staging.stage_coffee(raw.coffee_balance).limit(3)})
+    assert rows(warehouse.load_staging(raw, root, wh), "*")[0] == ("staging.coffee", 3) and versions() == 2
+    newest = max(os.listdir(f"{local}/stage_coffee"))
+    shutil.move(f"{local}/stage_coffee/{newest}", f"{local}/moved")
+    assert rows(warehouse.load_staging(raw, root, wh), "*") == counts and versions() == 2
