@@ -11,6 +11,8 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,15 @@ def _kept(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("attribute_description").isin(*KEPT_ATTRIBUTES))
 
 
-def stage_coffee(raw: DataFrame, keep_release: bool = False) -> DataFrame:
+def stage_coffee(raw: DataFrame, keep_release: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Staged coffee rows: four kept attributes, parsed year and value, kilograms, normalised code.
 
     Rows without a code or with a year that is not a whole number are
     dropped; an unreadable value becomes NULL and the row stays. Repeats and
     revisions all stay. ``keep_release`` also keeps ``calendar_year`` and
-    ``month`` of the release that reported the figure.
+    ``month`` of the release that reported the figure, ``keep`` further columns.
     """
-    release = ["calendar_year", "month"] if keep_release else []
+    release = [*(["calendar_year", "month"] if keep_release else []), *keep]
     parsed = _parsed_balance(raw, release)
     return parsed.where(_parsed_once(F.col("usda_code").isNotNull() & F.col("year").isNotNull())).select(
         "usda_code", "usda_name", "year", "attribute", "value", bags_to_kg("value").alias("value_kg"), *release
@@ -82,6 +84,15 @@ def _parsed_balance(raw: DataFrame, extra: list[str], keep_raw: bool = False) ->
     return numbers.select("*", whole_year_of("_year_number").alias("year"))
 
 
+def stage_figures(raw: DataFrame) -> DataFrame:
+    """Staged code, year, attribute and kilograms beside the texts that were delivered (``delivered_value`` for the value)."""
+    delivered = ["country_code", "country_name", "calendar_year", "month", F.col("value").alias("delivered_value")]
+    parsed = _parsed_balance(raw, delivered)
+    return parsed.where(_parsed_once(F.col("usda_code").isNotNull() & F.col("year").isNotNull())).select(
+        "usda_code", "year", "attribute", bags_to_kg("value").alias("value_kg"), *delivered[:-1], "delivered_value"
+    )
+
+
 def coffee_rejected_rows(raw: DataFrame) -> DataFrame:
     """Kept-attribute balance rows that staging drops or whose value it nulls, with the reason.
 

@@ -53,3 +53,25 @@ def crosswalk_suggestions(staged: DataFrame, staged_xwalk: DataFrame, dim: DataF
         "usda_code", "usda_name", F.coalesce("found", F.lit(0)).cast("bigint").alias("n_countries"),
         F.when(F.col("found") == 1, F.col("country")).alias("country_id"),
     )
+
+
+def accepted_suggestions(suggested: DataFrame) -> DataFrame:
+    """(usda_code, country_id) of the codes for which all suggestions that name a country name the same one."""
+    named = suggested.where("country_id is not null").groupBy("usda_code").agg(F.min("country_id").alias("country_id"), F.max("country_id").alias("other"))
+    return named.where("country_id = other").drop("other")
+
+
+def corrected_crosswalk(staged_xwalk: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The crosswalk with the accepted countries; a code without a row gets one, nothing else changes."""
+    iso3 = {"iso3": F.coalesce("country_id", "iso3")}
+    return staged_xwalk.join(accepted, "usda_code", "full_outer").withColumns(iso3).select(*staged_xwalk.columns)
+
+
+def suggestion_impact(before: DataFrame, after: DataFrame, accepted: DataFrame, dim: DataFrame) -> DataFrame:
+    """Rank and consumption of every market in either score, with the accepted codes of its country."""
+    ranked = [score.select("country_id", F.col("market_rank").alias(f"rank_{when}"), F.col("domestic_consumption_kg").alias(f"consumption_{when}_kg"))
+              for when, score in (("before", before), ("after", after))]
+    codes = accepted.groupBy("country_id").agg(F.array_sort(F.collect_list("usda_code")).alias("codes"))
+    both = ranked[0].join(ranked[1], "country_id", "full_outer").join(codes, "country_id", "left").join(dim.select("country_id", "country_name"), "country_id", "left")
+    return both.select("country_id", "country_name", "rank_before", "rank_after", "consumption_before_kg", "consumption_after_kg",
+                       F.coalesce("codes", F.array().cast("array<string>")).alias("accepted_codes"))

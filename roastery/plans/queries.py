@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import (
-    analytics, core, growth_checks, quality, regions, reporting, segments, staging, suggestions,
+    analytics, core, delivery_states, evidence, growth_checks, quality, regions, reporting, second_source, segments, sites, staging, suggestions,
 )
 from roastery.plans import warehouse as wh_jobs
 from roastery.plans.tables import TableGraph
 from roastery.session import cut_lineage, run_folder, source_folder
 from roastery.sources.sinks import SavedTables, Warehouse, append_changes, read_newest
-from roastery.sources.tables import RawSources
+from roastery.sources.tables import BALANCE_DELIVERIES, CAFES, MEMBER_CONSUMPTION, TOWNS, RawSources, read_raw
 from roastery.streaming import balance_stream
 
 
@@ -494,3 +494,46 @@ def crosswalk_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     g, raw = _graph(spark, sf_dir), RawSources(spark, sf_dir)
     labels = staging.registry_labels(raw.country_registry)
     return suggestions.crosswalk_suggestions(g.stage_coffee, g.stage_crosswalk, g.dim_country, labels)
+
+
+def crosswalk_suggestion_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank and consumption of every market with the present crosswalk and with all suggestions accepted."""
+    g, raw = TableGraph(RawSources(spark, sf_dir), store_shared=True), RawSources(spark, sf_dir)
+    suggested = suggestions.crosswalk_suggestions(g.coffee_by_code, g.stage_crosswalk, g.dim_country, staging.registry_labels(raw.country_registry))
+    accepted = cut_lineage(suggestions.accepted_suggestions(suggested))
+    after = g.replacing(stage_crosswalk=suggestions.corrected_crosswalk(g.stage_crosswalk, accepted), coffee_by_code=g.coffee_by_code,
+                        dim_country=g.dim_country, fact_population=g.fact_population)
+    return suggestions.suggestion_impact(g.market_score, after.market_score, accepted, g.dim_country)
+
+
+def market_score_with_bloc_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Market score that includes countries which the balance reports only within a bloc."""
+    g = _graph(spark, sf_dir)
+    fact = cut_lineage(g.fact_coffee)
+    members = cut_lineage(second_source.bloc_member_consumption(fact, g.dim_country, read_raw(spark, sf_dir, MEMBER_CONSUMPTION)))
+    score = g.replacing(fact_coffee=second_source.with_bloc_members(fact, members)).market_score
+    added = members.select("country_id").distinct().withColumn("added", F.lit(True))
+    return score.join(added, "country_id", "left").select(
+        "country_id", "country_name", "year", "domestic_consumption_kg", "per_capita_kg", "cagr_5y_pct", "size_score", "growth_score",
+        "composite_score", "supply_position", "market_rank", F.coalesce("added", F.lit(False)).alias("from_second_source"))
+
+
+def recommendation_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every delivered balance row behind the size and growth of the three recommended markets."""
+    g, raw = _graph(spark, sf_dir), RawSources(spark, sf_dir)
+    picked = reporting.recommended_markets(g.market_score, 3).select("country_id")
+    years = evidence.growth_years(g.consumption_per_capita, g.market_growth).join(picked, "country_id", "left_semi")
+    return evidence.consumption_evidence(raw.coffee_balance, g.stage_crosswalk, g.dim_country, cut_lineage(years))
+
+
+def recommendations_by_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three recommended markets after each arrival of a balance delivery."""
+    g, deliveries = _graph(spark, sf_dir), read_raw(spark, sf_dir, BALANCE_DELIVERIES)
+    delivered = delivery_states.delivered_facts(deliveries, g.stage_crosswalk, g.dim_country)
+    states = cut_lineage(delivery_states.version_states(deliveries))
+    return delivery_states.recommendations_by_delivery(g.fact_coffee, g.fact_population, g.dim_country, delivered, states)
+
+
+def opening_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Towns of every scored market, ranked by residents per cafe once one more has opened."""
+    return sites.opening_sites(_graph(spark, sf_dir).market_score, read_raw(spark, sf_dir, TOWNS), read_raw(spark, sf_dir, CAFES))

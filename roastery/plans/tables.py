@@ -39,6 +39,13 @@ class TableGraph:
             "stage_country_codes": staged_country_codes,
         }
 
+    def replacing(self, **tables: DataFrame) -> TableGraph:
+        """A graph over the same sources in which the given tables take the place of those it would derive."""
+        other = TableGraph(self.raw, store_shared=self.store_shared)
+        other._overrides = self._overrides
+        vars(other).update(tables)
+        return other
+
     def _staged(self, name: str, build) -> DataFrame:
         given = self._overrides.get(name)
         if given is not None:

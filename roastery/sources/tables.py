@@ -17,9 +17,14 @@ CODE_CROSSWALK = "code_crosswalk"
 POPULATION_WIDE = "population_wide"
 COUNTRY_REGISTRY = "country_registry"
 AREA_GROUPS = "area_groups"
+BALANCE_DELIVERIES = "balance_deliveries"
+MEMBER_CONSUMPTION = "member_consumption"
+TOWNS = "towns"
+CAFES = "cafes"
 
 _S = T.StringType()
 _L = T.LongType()
+_D = T.DoubleType()
 
 SCHEMAS: dict[str, T.StructType] = {
     COFFEE_BALANCE: T.StructType(
@@ -76,6 +81,12 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS[BALANCE_DELIVERIES] = T.StructType([T.StructField("arrival_no", _L), T.StructField("delivery_id", _S), *SCHEMAS[COFFEE_BALANCE]])
+SCHEMAS[MEMBER_CONSUMPTION] = T.StructType([T.StructField("area_code", _S), T.StructField("year", _L), T.StructField("consumption_t", _D)])
+SCHEMAS[TOWNS] = T.StructType([T.StructField("town_id", _L), T.StructField("area_code", _S), T.StructField("town_name", _S),
+                               T.StructField("lat", _D), T.StructField("lon", _D), T.StructField("population", _L)])
+SCHEMAS[CAFES] = T.StructType([T.StructField("cafe_id", _L), T.StructField("lat", _D), T.StructField("lon", _D)])
+
 # Columns that carry the input order of a row: file, then position in the file.
 INPUT_FILE = "_input_file"
 INPUT_ROW = "_input_row"
