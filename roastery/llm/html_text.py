@@ -33,6 +33,15 @@ FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
 FURNITURE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
                             "masthead menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor "
                             "sponsored subscribe toolbar widget".split())
+#: Those of them that mark text beside the article, so that an article inside is none of the page's own.
+ASIDE_WORDS = frozenset("ad ads advert advertisement comment comments newsletter promo related share sidebar social sponsor sponsored".split())
+ASIDE = frozenset("aside nav footer form".split())
+#: Words that only tell where a page's title stands, and words that make such a place part of the article.
+TITLE_WORDS, ARTICLE_WORDS = frozenset("header masthead banner".split()), frozenset("article entry post story".split())
+#: Words before the name of furniture that a page has or lacks elsewhere, as in has-sidebar.
+ABOUT_WORDS = frozenset("has no with without".split())
+#: Elements that end an open paragraph; a list item ends the one before.
+ENDS_PARAGRAPH = FURNITURE | ARTICLE | frozenset("address blockquote details div dl fieldset figure h1 h2 h3 h4 h5 h6 hr ol p pre section table ul".split())
 
 #: Labelled blocks: in an article, in furniture, outside the page's article, then words and linked share
 #: of the block, of the one before and of the one after; last, whether it is main text.
@@ -58,19 +67,26 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _role(tag: str, attributes: str, in_article: bool) -> str | None:
-    if tag in ARTICLE:
-        return "article"
+def _role(tag: str, attributes: str, in_article: bool, beside: bool) -> str | None:
+    """What an element makes of its content; ``beside`` tells that it stands in text beside the article."""
+    if tag in ("html", "body", "main"):
+        return "article" if tag == "main" else None
     words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())} if attributes else set()
-    if tag in FURNITURE and not (tag == "header" and in_article) or words & FURNITURE_WORDS:
-        return "furniture"
-    return None
+    marks = words & FURNITURE_WORDS if not words & ABOUT_WORDS else set()
+    titled = in_article or words & ARTICLE_WORDS
+    if titled:
+        marks = marks - TITLE_WORDS
+    if tag == "article":
+        return "beside" if beside or marks & ASIDE_WORDS else "article"
+    if tag in ASIDE or marks & ASIDE_WORDS:
+        return "beside"
+    return "furniture" if marks or tag in FURNITURE and not (tag == "header" and titled) else None
 
 
 def text_blocks(html: str) -> list[tuple[str, str | None, int, float]]:
     """The text blocks of a page in order: text, nearest role (article, furniture or None), words and linked share."""
     blocks, text, linked, in_link = [], [], 0, False
-    opened = [("", None, False)]  # open elements: name, nearest role, inside an article
+    opened = [("", None, False, False)]  # open elements: name, nearest role, inside an article, beside it
     names: Counter[str] = Counter()
 
     def close_block() -> None:
@@ -94,7 +110,12 @@ def text_blocks(html: str) -> list[tuple[str, str | None, int, float]]:
             in_link = not ends
         if tag in ("br", "mtd"):
             text.append(" ")
-        role = None if ends or tag in VOID else _role(tag, attributes, opened[-1][2])
+        over = None if ends else "p" if tag in ENDS_PARAGRAPH else "li" if tag == "li" else None
+        if over and names[over] and opened[-1][0] == over:
+            close_block()
+            opened.pop()
+            names[over] -= 1
+        role = None if ends or tag in VOID else _role(tag, attributes, *opened[-1][2:])
         if tag in INLINE and not role:
             continue
         close_block()
@@ -105,7 +126,8 @@ def text_blocks(html: str) -> list[tuple[str, str | None, int, float]]:
                 names[name] -= 1
                 closing = name != tag
         elif role or tag in ("div", "section", "ul", "ol", "table", "body", "span"):
-            opened.append((tag, role or opened[-1][1], opened[-1][2] or role == "article"))
+            beside, role = role == "beside", "furniture" if role == "beside" else role
+            opened.append((tag, role or opened[-1][1], opened[-1][2] or role == "article", opened[-1][3] or beside))
             names[tag] += 1
     close_block()
     return blocks

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ SCRIPT_STARTS = {
 #: A language uses a script if this share of its words does.
 SCRIPT_SHARE = 0.001
 
+#: Characters outside ASCII that are no letters or their marks: they part words, as ASCII signs do.
+SIGNS = r"[^\p{L}\p{M}\x00-\x7F]+"
+
 _LETTERS = letters_only()
 _STARTS = np.array([*SCRIPT_STARTS.values()])
 SPANS = "array<struct<first_word: int, words: int, lang: string>>"
@@ -49,6 +53,7 @@ class _Scan:
 
 
 def _scan(texts: pa.Array) -> _Scan:
+    texts = pc.replace_substring_regex(texts, SIGNS, " ")
     words = words_of(texts, _LETTERS)
     data, starts = text_buffers(texts)
     low, high = int(starts[0]), int(starts[-1])
@@ -145,7 +150,7 @@ def _identify(model: Languages, names: list[str]):
             for low, high in text_slices(batch["text"]):
                 part = batch.slice(low, high - low)
                 scan, n = _scan(part["text"]), len(part)
-                lettered = part["has_letter"].to_numpy(zero_copy_only=False).astype(bool)
+                lettered = pc.match_substring_regex(part["text"], r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
                 if len(scan.row) and model.names:
                     scores = np.stack([np.add.reduceat(w[scan.groups], scan.begin) for w in model.weights], axis=1)
                     fits = model.scripts.T[scan.script]
@@ -183,6 +188,6 @@ def identify_languages(docs: DataFrame, model: Languages, *keys: str) -> DataFra
     a result are replaced by it.
     """
     keys = [k for k in keys if k not in ("language", "language_share", "language_fit", "spans")]
-    kept = docs.select(*dict.fromkeys((*keys, "text")), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    kept = docs.select(*dict.fromkeys((*keys, "text")))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keys).schema.fields)
     return kept.mapInArrow(_identify(model, keys), f"{kinds}, language string, language_share double, language_fit double, spans {SPANS}")

@@ -153,13 +153,16 @@ def mix_documents(docs: DataFrame, axes: dict[str, float], keep: float = 0.5, se
     does, unless ``docs`` has been through it, and share_drawn, the probability with which the document was
     drawn; its inverse weighs it back to the whole. The draw is a hash of
     doc_id, so repeated runs and repeated rows agree. Nulls form a group of
-    their own. Documents without a word are not drawn.
+    their own; rows without an id are drawn by their text. Documents without a
+    word are not drawn. A column share_drawn that ``docs`` has is replaced.
     """
+    docs = docs.drop("share_drawn")
     if not {"n_words", "topic"} <= {*docs.columns}:
         docs = _stored(describe_documents(docs))  # texts are read once for the sums and the draw
     keys = {f"_axis{k}": F.coalesce(F.concat(F.lit("="), F.col(axis).cast("string")), F.lit("none")) for k, axis in enumerate(axes)}
     docs = docs.withColumns(keys)
     cells = docs.where("n_words > 0").groupBy(*keys).agg(F.sum("n_words").cast("double").alias("words"))
     shares = rake(cells, dict(zip(keys, axes.values())), keep).select(*keys, (F.col("weight") / F.col("words")).alias("share_drawn"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
+    other = F.when(F.col("doc_id").isNull(), F.xxhash64("text" if "text" in docs.columns else "n_words"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), *([other] if docs.schema["doc_id"].nullable else [])), 11) / F.lit(2.0**53)
     return docs.join(shares, [*keys]).where((F.col("n_words") > 0) & (draw < F.col("share_drawn"))).drop(*keys)

@@ -102,6 +102,23 @@ def test_pages_without_a_head_end_and_with_formulas():
     assert main_text(f"<article><p>Here {formula} holds.</p></article>") == "Here E=m holds."
 
 
+LONG = "This paragraph of the article is long enough to be read as its text by anyone who looks."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<article><h1>Title</h1><p>{LONG}</p></article><div id="comments"><article class="comment-body"><p>{LONG}</p></article></div>', f"Title\n{LONG}"),
+    (f'<article><p>{LONG}</p></article><section class="related"><article><h3>Teaser</h3><p>{LONG}</p></article></section>', LONG),
+    (f"<main><p>{LONG}</p><aside><article><p>{LONG}</p></article></aside></main>", LONG),
+    (f'<body class="has-sidebar"><p>{LONG}</p><p>{LONG}</p></body>', f"{LONG}\n{LONG}"),
+    (f'<article><div class="entry-header"><h1>Title</h1></div><p>{LONG}</p></article>', f"Title\n{LONG}"),
+    (f'<header class="article-header"><h1>Title</h1></header><p>{LONG}</p>', f"Title\n{LONG}"),
+    (f'<article><p class="notice">We use cookies.<p>{LONG}</article>', LONG),
+    (f'<article><p>{LONG}</p><ul><li class="share">Share this<li>A point of the text</ul></article>', f"{LONG}\nA point of the text"),
+])
+def test_surrounding_elements_decide(page, text):
+    assert main_text(page) == text
+
+
 def test_main_text_of_pages(spark):
     assert main_text(PAGE) == "Title & more\nFirst line goes on é\nYes.\nLast link."
     assert main_text("<nav><a>Home</a></nav><p>A page without an article element still has its text found by density.</p>").startswith("A page")
@@ -195,6 +212,14 @@ def test_best_labels_equal_every_path():
         assert worth(labels[low:high]) == pytest.approx(max(map(worth, itertools.product(range(3), repeat=high - low))))
 
 
+def test_quotation_marks_change_no_language(spark):
+    quoted = "“the” — ‘house’ «of» “the” … “king” " * 40
+    model = learn_languages(spark.createDataFrame([(quoted, "en"), ("der könig und sein garten mit haus " * 40, "de")], "text string, lang string"))
+    docs = spark.createDataFrame([(1, "“König” “Garten” “Haus”", True), (2, "König Garten Haus", True), (3, "“…” — 「」", True)], "doc_id long, text string, has_letter boolean")
+    found = {r.doc_id: (r.language, r.language_share, len(r.spans)) for r in identify_languages(docs, model, "doc_id", "has_letter").collect()}
+    assert found == {1: ("de", 1.0, 1), 2: ("de", 1.0, 1), 3: ("und", 0.0, 0)}
+
+
 def test_language_spans(spark):
     one, two, greek = "the house of the king " * 30, "der könig und sein haus " * 30, "το σπίτι του βασιλιά " * 30
     train = spark.createDataFrame([(one, "en"), (two, "de"), (greek, "el"), (None, "fr"), ("x", None)], "text string, lang string")
