@@ -1,7 +1,7 @@
 """Quality rules on text statistics and on lines that repeat across a host's documents.
 
-Everything is a DataFrame expression. Lines travel as hashes; only counts per
-host and line are shuffled, combined before the shuffle.
+Everything is a DataFrame expression. Lines travel as hashes, taken once and
+stored; counts per host and line are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastery.session import cut_lineage
+
 WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -77,6 +79,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     lines = (texts.select("_host", "_text", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(WORD))
              .select("_host", "_text", "at", _line_hash(F.col("line")).alias("line"), F.regexp_count("line", F.lit(WORD)).alias("words"))
              .distinct())
+    lines = cut_lineage(lines)  # counted per host and joined with the counts, from one pass over the texts
     often = (lines.select("_host", "line", "_text").distinct().groupBy("_host", "line").agg(F.count("*").alias("n"))
              .where(F.col("n") > LINE_TEXTS).select("_host", "line"))
     return (lines.join(often, ["_host", "line"]).groupBy("_host", "_text")
