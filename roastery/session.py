@@ -74,3 +74,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_rows(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back.
+
+    A checkpoint keeps the size that was estimated for its plan, which every
+    join multiplies. Files have their true size, so Spark broadcasts them in
+    later joins only if they are small enough.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
