@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.session import run_folder
+from roastery.session import store_rows
 
 #: Rounds of raking over all axes.
 SWEEPS = 8
@@ -102,16 +102,6 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_words", F.when(unspaced, single).otherwise(F.greatest(F.size(words) - ends, F.lit(0)))).drop("_words")
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    A checkpoint would keep the size that was estimated for the plan, which every join squares; files have their true size.
-    """
-    folder = run_folder(df.sparkSession, "mix")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _with_sum(cells: DataFrame, axis: str, of: str, name: str) -> DataFrame:
     """``cells`` with the sum of column ``of`` over all cells that share their value of ``axis``."""
     sums = cells.groupBy(axis, "_part").agg(F.sum(of).alias("_own"))
@@ -128,10 +118,10 @@ def rake(cells: DataFrame, axes: dict[str, float], keep: float) -> DataFrame:
     has its own target, however few words it has.
     """
     names = cells.columns
-    cells = _stored(cells.withColumn("_part", F.pmod(F.xxhash64(*axes), F.lit(PARTS))))
+    cells = store_rows(cells.withColumn("_part", F.pmod(F.xxhash64(*axes), F.lit(PARTS))), "mix")
     for axis in axes:
         cells = _with_sum(cells, axis, "words", f"_held_{axis}")
-    cells = _stored(cells)
+    cells = store_rows(cells, "mix")
     sizes = [F.sum(F.pow(f"_held_{axis}", F.lit(smoothing)) * F.col("words") / F.col(f"_held_{axis}")).alias(f"_sizes_{axis}")
              for axis, smoothing in axes.items()]
     cells = cells.crossJoin(F.broadcast(cells.agg(F.sum("words").alias("_all"), *sizes)))
@@ -142,7 +132,7 @@ def rake(cells: DataFrame, axes: dict[str, float], keep: float) -> DataFrame:
         for axis in axes:
             cells = _with_sum(cells, axis, "weight", "_now")
             cells = cells.withColumn("weight", F.least("words", F.col("weight") * F.col(f"_want_{axis}") / F.col("_now"))).drop("_now")
-        cells = _stored(cells)
+        cells = store_rows(cells, "mix")
     return cells.select(*names, "weight")
 
 
@@ -158,7 +148,7 @@ def mix_documents(docs: DataFrame, axes: dict[str, float], keep: float = 0.5, se
     """
     docs = docs.drop("share_drawn")
     if not {"n_words", "topic"} <= {*docs.columns}:
-        docs = _stored(describe_documents(docs))  # texts are read once for the sums and the draw
+        docs = store_rows(describe_documents(docs), "mix")  # texts are read once for the sums and the draw
     keys = {f"_axis{k}": F.coalesce(F.concat(F.lit("="), F.col(axis).cast("string")), F.lit("none")) for k, axis in enumerate(axes)}
     docs = docs.withColumns(keys)
     cells = docs.where("n_words > 0").groupBy(*keys).agg(F.sum("n_words").cast("double").alias("words"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roastery.llm.components import connected_components
 from roastery.llm.textscan import mix, run_positions, space_separated, text_slices, words_of
-from roastery.session import cut_lineage
+from roastery.session import cut_lineage, store_rows
 
 #: Two sets at the threshold of 80 % share no band once in 57,000 times.
 BANDS, ROWS = 36, 6
@@ -211,8 +211,9 @@ def near_duplicates(docs: DataFrame, text: Column | str = "text", doc_id: Column
                           .select(*one_set, F.col("first.doc_id").alias("node"), "first.text_key", "first.n_bytes", "first.bands"))
     firsts = cut_lineage(_band_firsts(classes))
     clusters = connected_components(firsts.select("node", "first")).withColumnRenamed("component", "cluster")
-    members = cut_lineage(classes.select("node", "text_key", "n_bytes").join(clusters, "node"))
-    texts = docs.dropna(subset=["doc_id"]).withColumnRenamed("doc_id", "node")
+    members = store_rows(classes.select("node", "text_key", "n_bytes").join(clusters, "node"), "near-members")
+    # Both comparisons read the texts of cluster members only; all others are passed over once.
+    texts = store_rows(docs.withColumnRenamed("doc_id", "node").join(members.select("node", "text_key"), ["node", "text_key"], "left_semi"), "near-texts")
 
     def compare(meetings: DataFrame) -> DataFrame:
         met = _blocks(meetings).join(texts, ["node", "text_key"])
