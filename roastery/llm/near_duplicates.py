@@ -211,8 +211,8 @@ def near_duplicates(docs: DataFrame, text: Column | str = "text", doc_id: Column
                           .select(*one_set, F.col("first.doc_id").alias("node"), "first.text_key", "first.n_bytes", "first.bands"))
     firsts = cut_lineage(_band_firsts(classes))
     clusters = connected_components(firsts.select("node", "first")).withColumnRenamed("component", "cluster")
-    members = store_rows(classes.select("node", "text_key", "n_bytes").join(clusters, "node"), "near-members")
-    # Both comparisons read the texts of cluster members only; all others are passed over once.
+    members = cut_lineage(classes.select("node", "text_key", "n_bytes").join(clusters, "node"))
+    # All texts are shuffled once here, whatever their size; both comparisons then read those of cluster members only.
     texts = store_rows(docs.withColumnRenamed("doc_id", "node").join(members.select("node", "text_key"), ["node", "text_key"], "left_semi"), "near-texts")
 
     def compare(meetings: DataFrame) -> DataFrame:
