@@ -16,7 +16,7 @@ from roastery.operators import (
 )
 from roastery.plans import warehouse as wh_jobs
 from roastery.plans.tables import TableGraph
-from roastery.session import cut_lineage, run_folder, source_folder
+from roastery.session import cut_lineage, run_folder, source_folder, store_rows
 from roastery.sources.sinks import SavedTables, Warehouse, append_changes, read_newest
 from roastery.sources.tables import BALANCE_DELIVERIES, CAFES, MEMBER_CONSUMPTION, TOWNS, RawSources, read_raw
 from roastery.streaming import balance_stream
@@ -531,7 +531,8 @@ def recommendations_by_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     g, deliveries = _graph(spark, sf_dir), read_raw(spark, sf_dir, BALANCE_DELIVERIES)
     delivered = delivery_states.delivered_facts(deliveries, g.stage_crosswalk, g.dim_country)
     states = cut_lineage(delivery_states.version_states(deliveries))
-    return delivery_states.recommendations_by_delivery(g.fact_coffee, g.fact_population, g.dim_country, delivered, states)
+    fact_c, fact_p = store_rows(g.fact_coffee, "fact-coffee"), store_rows(g.fact_population, "fact-population")
+    return delivery_states.recommendations_by_delivery(fact_c, fact_p, g.dim_country, delivered, states)
 
 
 def opening_sites(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from math import asin, cos, radians, sin, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from roastery.operators import core, reporting, second_source, sites, staging, suggestions
+from roastery.operators import core, delivery_states, reporting, second_source, sites, staging, suggestions
 from roastery.plans import queries
 from roastery.plans.tables import TableGraph
 from roastery.session import run_folder
@@ -56,6 +56,15 @@ def test_recommendations_after_every_third_delivery(spark, graph, deliveries):
             assert [r.consumption_m_bags for r in best] == pytest.approx([r.consumption_m_bags for r in expected])
 
 
+def test_only_years_that_growth_can_reach_are_repeated(spark):
+    """Made-up figures: AAA has seven years with consumption and population, BBB has two."""
+    fact = [("AAA", y, None if y == 2013 else 1.0) for y in range(2009, 2018)] + [("BBB", 2016, 1.0), ("BBB", 2017, 1.0)]
+    fact_c = spark.createDataFrame(fact, "country_id string, year long, domestic_consumption_kg double")
+    people = [(c, y, 5) for c, y, _ in fact if y != 2009] + [("AAA", 2017, 6)]
+    fact_p = spark.createDataFrame(people, "country_id string, year long, population long")
+    assert rows(delivery_states.growth_years_start(fact_c, fact_p)) == [("AAA", 2011)]
+
+
 def test_streamed_deliveries_replace_their_versions(spark, graph, deliveries):
     inbox, root = run_folder(spark, "inbox"), run_folder(spark, "delivery-stream")
     codes, dim = graph.stage_crosswalk.checkpoint(), graph.dim_country.checkpoint()
