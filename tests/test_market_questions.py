@@ -9,7 +9,8 @@ from roastery.operators import core, delivery_states, reporting, second_source,
 from roastery.plans import queries
 from roastery.plans.tables import TableGraph
 from roastery.session import run_folder
-from roastery.sources.tables import BALANCE_DELIVERIES, RawSources, read_raw
+from roastery.sources.sinks import SavedTables
+from roastery.sources.tables import BALANCE_DELIVERIES, SCHEMAS, RawSources, read_raw
 from roastery.streaming.delivery_stream import read_delivery_stream, stream_deliveries
 
 from conftest import data_dir, rows_of
@@ -65,6 +66,22 @@ def test_only_years_that_growth_can_reach_are_repeated(spark):
     assert rows(delivery_states.growth_years_start(fact_c, fact_p)) == [("AAA", 2011)]
 
 
+def test_a_delivery_saves_only_its_own_years(spark):
+    """Made-up deliveries: the second version of D1 no longer reports 2021, which the first load lacks."""
+    inbox, root = run_folder(spark, "inbox"), run_folder(spark, "delivery-stream")
+    codes = spark.createDataFrame([("Q1", "AAA")], "usda_code string, iso3 string")
+    dim = spark.createDataFrame([("AAA", "AAA")], "country_id string, iso3 string")
+    first = spark.createDataFrame([("AAA", y, 60.0, None, None, None) for y in (1990, 2020)],
+                                  ", ".join(["country_id string", "year long", *(f"{c} double" for c in core.MEASURE_COLUMNS)]))
+    for arrival, years in ((1, ("2020", "2021")), (2, ("2020",))):
+        made = [(arrival, "D1", "", "", "Q1", "Q", y, 2025, 1, 1, "Domestic Consumption", 7, "", "1") for y in years]
+        spark.createDataFrame(made, SCHEMAS[BALANCE_DELIVERIES]).coalesce(1).write.parquet(f"{inbox}/{arrival}")
+    fact = stream_deliveries(read_delivery_stream(spark, f"{inbox}/*"), first, codes, dim, root)
+    assert rows(fact.select("year", "domestic_consumption_kg")) == [(1990, 60.0), (2020, 60060.0)]
+    saved = SavedTables(spark, f"{root}/tables").read("delivered_years")["delivered_years"]
+    assert rows(saved.select("year").distinct()) == [(2020,), (2021,)]
+
+
 def test_streamed_deliveries_replace_their_versions(spark, graph, deliveries):
     inbox, root = run_folder(spark, "inbox"), run_folder(spark, "delivery-stream")
     codes, dim = graph.stage_crosswalk.checkpoint(), graph.dim_country.checkpoint()
